@@ -1,0 +1,113 @@
+"""Live high-water-mark leader over the stream of stored pairs.
+
+Two stateful steps, as in the batch ``top_*_peak`` queries:
+
+1. per key (sock type or supplier id), ``applyInPandasWithState`` keeps the
+   running profit and the highest value it has reached, in integer cents; when
+   a micro-batch lifts that peak above both its previous value and 0, the pair
+   that reached it is emitted;
+2. per micro-batch, the emitted peaks are merged with the previous leader into
+   the new leader (a top-1, so only the handful of changed keys move).
+
+Within a micro-batch each key's pairs are folded in pair order.  The group a
+state function sees is bounded by the micro-batch, not by the stream.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sockledger.schemas import MONEY, PAIR_KEY, PAIR_ORDER
+from sockledger.streaming.sinks import epoch_path, start
+from sockledger.streaming.versions import latest_version_before, version_path, write_initial
+
+STATE_SCHEMA = "total long, peak long"
+
+# The state function runs in executor Python workers; ship it by value so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _peak_schema(key: str, key_type: str, label: str | None) -> str:
+    fields = [f"{key} {key_type}"]
+    if label:
+        fields.append(f"{label} string")
+    fields += ["peak_cents long", "ts timestamp"] + [f"{c} {t}" for c, t in
+                                                     zip(PAIR_KEY, ["int", "bigint", "int", "bigint"])]
+    return ", ".join(fields)
+
+
+def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        total, peak = state.get
+    else:
+        total, peak = 0, None
+    pdf = pdf.sort_values(PAIR_ORDER, kind="mergesort").reset_index(drop=True)
+    running = total + pdf["cents"].astype("int64").cumsum()
+    best = int(running.max())
+    floor = max(peak, 0) if peak is not None else 0
+    new_total = int(running.iloc[-1])
+    new_peak = best if peak is None else max(peak, best)
+    state.update((new_total, new_peak))
+    if best > floor:
+        first = int((running == best).idxmax())
+        row = pdf.iloc[[first]].drop(columns=["cents"]).copy()
+        row["peak_cents"] = best
+        yield row
+    else:
+        yield pdf.iloc[0:0].drop(columns=["cents"]).assign(peak_cents=pd.Series(dtype="int64"))
+
+
+def peaks(pairs: DataFrame, key: str, key_type: str, label: str | None = None) -> DataFrame:
+    """Streaming new peaks per key: key, label, peak_cents and the reaching pair."""
+    cols = [key] + ([label] if label else []) + ["ts"] + PAIR_KEY
+    prepared = pairs.select(*cols, (F.col("profit") * 100).cast("long").alias("cents"))
+    schema = _peak_schema(key, key_type, label)
+    out_cols = [f.split(" ")[0] for f in schema.split(", ")]
+
+    def fold(k, batches, state):
+        for frame in _fold(k, batches, state):
+            yield frame[out_cols]
+
+    return prepared.groupBy(key).applyInPandasWithState(
+        fold, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def best_peak(rows: DataFrame) -> DataFrame:
+    """Top-1 over peak rows: highest peak, earliest pair order on ties."""
+    return (rows.where(F.col("peak_cents") > 0)
+            .orderBy(F.col("peak_cents").desc(), *[F.col(c).asc() for c in PAIR_ORDER])
+            .limit(1))
+
+
+def leader(spark: SparkSession, pairs: DataFrame, key: str, key_type: str, label: str | None,
+           path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Maintain the leader table under ``path/leader`` and the peaks under ``path/peaks``."""
+    stream = peaks(pairs, key, key_type, label)
+    leader_path = f"{path}/leader"
+    write_initial(spark, spark.createDataFrame([], _peak_schema(key, key_type, label)), leader_path)
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(epoch_path(f"{path}/peaks", epoch_id))
+        target = epoch_id + 1
+        base = latest_version_before(spark, leader_path, target)
+        previous = spark.read.parquet(version_path(leader_path, base))
+        new = best_peak(previous.unionByName(spark.read.parquet(epoch_path(f"{path}/peaks", epoch_id))))
+        new.write.mode("overwrite").parquet(version_path(leader_path, target))
+
+    return start(stream.writeStream.outputMode("append").foreachBatch(merge), checkpoint, trigger)
+
+
+def leader_result(table: DataFrame, key: str, label: str | None) -> DataFrame:
+    """The leader row as reported: key, label and profit in cents as a decimal."""
+    cols = [key] + ([label] if label else [])
+    return table.select(*cols, (F.col("peak_cents").cast("decimal(38,0)") / 100).cast(MONEY).alias("profit"))

@@ -1,0 +1,56 @@
+"""A table kept as numbered versions, one folder per version.
+
+Used for small keyed tables that a streaming job rewrites per micro-batch (the
+serving table, a leader): writing version ``n`` replaces only that folder, so
+replaying the batch that produced it is harmless, and readers pick the newest
+complete version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "version="
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{PREFIX}{version}"
+
+
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete versions (those with a success marker), ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[len(PREFIX):]))
+    return sorted(versions)
+
+
+def latest_version_before(spark: SparkSession, path: str, version: int) -> int:
+    """The newest complete version lower than ``version``."""
+    older = [v for v in list_versions(spark, path) if v < version]
+    if not older:
+        raise FileNotFoundError(f"no version of {path} before {version}")
+    return older[-1]
+
+
+def write_initial(spark: SparkSession, initial: DataFrame, path: str) -> None:
+    """Write ``initial`` as version 0 unless the table already has versions."""
+    if not list_versions(spark, path):
+        initial.write.mode("overwrite").parquet(version_path(path, 0))
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table."""
+    versions = list_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"{path} has no complete version")
+    return spark.read.parquet(version_path(path, versions[-1]))
