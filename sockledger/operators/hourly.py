@@ -26,21 +26,18 @@ def hourly_sum(df: DataFrame, amount: Column, name: str, count_name: str,
                     F.col("_w.end").alias("window_end"), name, count_name))
 
 
-def flag_late(orders: DataFrame, offset_bounds: list[int],
-              distinct: bool = False) -> DataFrame:
+def flag_late(orders: DataFrame, offset_bounds: list[int]) -> DataFrame:
     """Orders plus ``window_start``, ``window_end``, ``stream_ts`` and ``late``.
 
     ``stream_ts`` is the greatest timestamp among earlier records (lower offset)
     of the same partition; a record is late when it is at or past the end of the
     record's hour.  ``offset_bounds`` split the offsets into balanced ranges (see
-    ``operators.prefix.range_bounds``).  Unless ``distinct``, re-delivered copies
-    are dropped within the same shuffle.
+    ``operators.prefix.range_bounds``).  Re-delivered copies count once.
     """
     window = F.window("ts", HOUR)
     flagged = running(
         orders, order=["offset"], bucket_key=F.col("offset"), bounds=offset_bounds,
         maxes={"stream_ts": "ts"}, by=["partition"], exclusive=True,
-        distinct_on=None if distinct else ["offset"],
     )
     return (flagged
             .withColumn("window_start", window.start)

@@ -14,9 +14,9 @@ Hot items are therefore spread over time and every task compares only rows that
 are close in time.
 
 Re-delivered copies are removed inside the same shuffle: copies share every
-column, so keeping one row per ``(item, bucket, partition, offset)`` after
-hash-partitioning on ``(item, bucket)`` is the same as keeping one per record,
-and the join reuses that partitioning instead of shuffling again.
+column, so after hash-partitioning on ``(item, bucket)`` the whole-row
+duplicates of a record sit in one task and a hash aggregate drops them; the
+join then reuses that partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -71,10 +71,8 @@ def match_orders(sales: DataFrame, purchases: DataFrame,
         F.col("qty").alias("purchase_qty"),
     )
     if not distinct:
-        s = (s.repartition("item_id", "_tb")
-             .dropDuplicates(["item_id", "_tb", "sale_partition", "sale_offset"]))
-        p = (p.repartition("_p_item", "_p_tb")
-             .dropDuplicates(["_p_item", "_p_tb", "purchase_partition", "purchase_offset"]))
+        s = s.repartition("item_id", "_tb").distinct()
+        p = p.repartition("_p_item", "_p_tb").distinct()
 
     within = F.expr(f"INTERVAL {within_us} MICROSECONDS")
     cond = ((s["item_id"] == p["_p_item"]) & (s["_tb"] == p["_p_tb"])

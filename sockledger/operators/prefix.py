@@ -9,8 +9,12 @@ window, the small table of per-bucket totals gets a running value of its own,
 and each row adds the totals of all earlier buckets of its key.  Sums and maxima
 combine this way because they are associative.
 
-Only one full shuffle happens (hash on key plus bucket).  Re-delivered copies
-can be removed inside it, since copies share the bucket and the key.
+Only one full shuffle happens (hash on key plus bucket).  The rows are made
+distinct right after it: that drops re-delivered copies (they share the bucket
+and the key, so they meet in one task) and, because a distinct needs every
+column, it keeps Catalyst from pruning the running-value branch and the
+bucket-total branch differently, so both read the same shuffle and the input
+(for example a join) is computed once.  Pass only the columns the result needs.
 """
 
 from __future__ import annotations
@@ -63,44 +67,53 @@ def _window(by: list[str], order: list[str | Column], end) -> Window:
 
 def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: list[int],
             sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
-            by: list[str] | None = None, exclusive: bool = False,
-            distinct_on: list[str] | None = None) -> DataFrame:
+            by: list[str] | None = None, exclusive: bool = False) -> DataFrame:
     """Add running sums and maxima in ``order`` within each ``by`` group.
 
     ``bucket_key`` is an integer column that is non-decreasing in ``order``
     (for example the timestamp in microseconds when ``order`` starts with it);
     ``bounds`` come from :func:`range_bounds`.  With ``exclusive`` each row sees
     only the rows before it (null when there are none); otherwise itself too.
-    ``distinct_on`` lists columns that, with ``by``, identify a row: repeated
-    rows are dropped inside the same shuffle.
+    Whole-row copies are counted once.
     """
     sums = sums or {}
     maxes = maxes or {}
     by = list(by or [])
-    part = by + ["_bucket"]
     frame_end = -1 if exclusive else Window.currentRow
 
-    data = df.withColumn("_bucket", bucket_of(bucket_key, bounds)).repartition(*part)
-    if distinct_on:
-        data = data.dropDuplicates(part + list(distinct_on))
+    # One segment per (key, bucket), held in a single never-null struct column:
+    # the shuffle, both windows and the final equi-join all use it, so the join
+    # reuses the shuffle's partitioning and infers no not-null filter that would
+    # make the two branches differ.
+    bucket = bucket_of(bucket_key, bounds).alias("_bucket")
+    data = (df.withColumn("_seg", F.struct(*[F.col(c) for c in by], bucket))
+            .repartition("_seg").distinct())
 
-    within_w = _window(part, order, frame_end)
+    within_w = _window(["_seg"], order, frame_end)
     within = data.select(
         "*",
         *[F.sum(c).over(within_w).alias(f"_w_{n}") for n, c in sums.items()],
         *[F.max(c).over(within_w).alias(f"_w_{n}") for n, c in maxes.items()],
     )
-    totals = data.groupBy(*part).agg(
+    totals = data.groupBy("_seg").agg(
+        F.count(F.lit(1)).alias("_t_rows"),
         *[F.sum(c).alias(f"_t_{n}") for n, c in sums.items()],
         *[F.max(c).alias(f"_t_{n}") for n, c in maxes.items()],
     )
-    before_w = _window(by, ["_bucket"], -1)
+    before_w = _window([f"_seg.{c}" for c in by], ["_seg._bucket"], -1)
     offsets = totals.select(
-        *part,
+        "_seg",
+        F.sum("_t_rows").over(before_w).alias("_o_rows"),
         *[F.sum(f"_t_{n}").over(before_w).alias(f"_o_{n}") for n in sums],
         *[F.max(f"_t_{n}").over(before_w).alias(f"_o_{n}") for n in maxes],
     )
-    joined = within.join(offsets, part, "left")
+    # Rows in earlier buckets are never negative, so this filter keeps every row.
+    # It keeps the row count alive: with only maxima to compute, the optimizer
+    # would otherwise drop the distinct from the totals branch (a maximum does not
+    # care about copies) and shuffle a second, narrower copy of the input instead
+    # of reusing the one shuffle.
+    joined = (within.join(offsets, "_seg", "left")
+              .where(F.coalesce(F.col("_o_rows"), F.lit(0)) >= 0))
     outputs = {}
     for n in sums:
         kind = joined.schema[f"_w_{n}"].dataType

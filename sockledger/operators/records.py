@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sockledger.functions.money import text_to_cents
 from sockledger.functions.text import is_integer_text, is_price_text, record_fields
-from sockledger.schemas import ORDER_COLUMNS, RECORD_KEY
+from sockledger.schemas import ORDER_COLUMNS
 
 FIELD_COUNT = 6
 
@@ -46,9 +46,17 @@ def reject_reason(value: Column) -> Column:
     )
 
 
-def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per landed record: re-deliveries share ``(partition, offset)``."""
-    return df.dropDuplicates(keys or RECORD_KEY)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per landed record.
+
+    Re-delivered copies share ``(partition, offset)`` and are identical in every
+    column, so removing whole-row duplicates keeps exactly one row per record.
+    Grouping on all columns lets Spark use a hash aggregate with a map-side
+    partial (a key subset with ``first()`` over strings would sort instead), and
+    the caller's projection decides how wide the shuffle is: select the columns
+    a query needs, and the record key, before calling this.
+    """
+    return df.distinct()
 
 
 def six_field_records_landed(raw: DataFrame) -> DataFrame:
@@ -93,4 +101,4 @@ def rejects_landed(raw: DataFrame, stream: str) -> DataFrame:
 
 def record_rejects(raw: DataFrame, stream: str) -> DataFrame:
     """One row per distinct invalid record of a stream, with its reason."""
-    return distinct_records(rejects_landed(raw, stream), ["stream"] + RECORD_KEY)
+    return distinct_records(rejects_landed(raw, stream))

@@ -27,9 +27,14 @@ def landed_orders(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return orders_landed(read_table(spark, folder, table))
 
 
-def distinct_orders(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One typed order per distinct valid record of a record table."""
-    return distinct_records(landed_orders(spark, folder, table))
+def distinct_orders(spark: SparkSession, folder: str, table: str,
+                    columns: list[str] | None = None) -> DataFrame:
+    """One typed order per distinct valid record, with ``columns`` and the record key."""
+    orders = landed_orders(spark, folder, table)
+    if columns:
+        keep = ["partition", "offset"] + [c for c in columns if c not in ("partition", "offset")]
+        orders = orders.select(*keep)
+    return distinct_records(orders)
 
 
 def profit_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from sockledger.plans.common import (
     landed_orders,
     profit_pairs,
 )
-from sockledger.schemas import MONEY, PAIR_KEY, PAIR_ORDER, RECORD_KEY, RECORD_ORDER
+from sockledger.schemas import MONEY, PAIR_KEY, PAIR_ORDER, RECORD_ORDER
 from sockledger.sources.tables import read_table
 
 
@@ -46,19 +46,26 @@ def offset_bounds(spark: SparkSession, folder: str, table: str) -> list[int]:
 
 
 def record_history(spark: SparkSession, folder: str, table: str,
-                   by: list[str] | None = None) -> DataFrame:
-    """Orders of a record table with running ``spend`` and ``units`` in record order."""
-    orders = (order_amount(landed_orders(spark, folder, table), "_amount")
-              .withColumn("_units", F.col("qty").cast("bigint")))
-    return running(orders, order=RECORD_ORDER, bucket_key=ts_key(),
-                   bounds=time_bounds(spark, folder, table),
-                   sums={"spend": "_amount", "units": "_units"}, by=by,
-                   distinct_on=RECORD_KEY)
-
-
-def pair_history(spark: SparkSession, folder: str, by: list[str] | None = None) -> DataFrame:
+                   by: list[str] | None = None, units: bool = False) -> DataFrame:
+    """Valid records with running ``spend`` (and ``units``) in record order."""
+    by = list(by or [])
+    orders = order_amount(landed_orders(spark, folder, table), "_amount")
+    cols = RECORD_ORDER + by + ["_amount"]
+    sums = {"spend": "_amount"}
+    if units:
+        orders = orders.withColumn("_units", F.col("qty").cast("bigint"))
+        cols.append("_units")
+        sums["units"] = "_units"
+    return running(orders.select(*cols), order=RECORD_ORDER, bucket_key=ts_key(),
+                   bounds=time_bounds(spark, folder, table), sums=sums, by=by)
+
+
+def pair_history(spark: SparkSession, folder: str, by: list[str] | None = None,
+                 labels: list[str] | None = None) -> DataFrame:
     """Pairs with ``running_profit`` in pair order, overall or per ``by`` key."""
-    return running(profit_pairs(spark, folder), order=PAIR_ORDER, bucket_key=ts_key(),
+    by = list(by or [])
+    cols = PAIR_ORDER + by + list(labels or []) + ["profit"]
+    return running(profit_pairs(spark, folder).select(*cols), order=PAIR_ORDER, bucket_key=ts_key(),
                    bounds=time_bounds(spark, folder, SALES),
                    sums={"running_profit": "profit"}, by=by)
 
@@ -77,14 +84,14 @@ def expense_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_cost_history(spark: SparkSession, folder: str) -> DataFrame:
     """Overall spend, units and unit cost after each valid purchase."""
-    return record_history(spark, folder, PURCHASES).select(
+    return record_history(spark, folder, PURCHASES, units=True).select(
         "partition", "offset", "ts", "spend", "units",
         unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
 
 
 def avg_cost_by_type_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per-type spend, units and unit cost after each valid purchase of that type."""
-    return record_history(spark, folder, PURCHASES, by=["item_type"]).select(
+    return record_history(spark, folder, PURCHASES, by=["item_type"], units=True).select(
         "partition", "offset", "ts", "item_type", "spend", "units",
         unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
 
@@ -103,7 +110,7 @@ def profit_by_type_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def profit_by_supplier_history(spark: SparkSession, folder: str) -> DataFrame:
     """Profit of the pair's supplier id after each pair, in pair order."""
-    return pair_history(spark, folder, by=["supplier_id"]).select(
+    return pair_history(spark, folder, by=["supplier_id"], labels=["supplier_name"]).select(
         *PAIR_KEY, "ts", "supplier_id", "supplier_name",
         F.col("running_profit").alias("profit"))
 
@@ -117,14 +124,15 @@ def top_type_peak(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_supplier_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Highest running profit any supplier id ever reached, named by that pair."""
-    history = pair_history(spark, folder, by=["supplier_id"])
+    history = pair_history(spark, folder, by=["supplier_id"], labels=["supplier_name"])
     return peak(history, "running_profit", PAIR_ORDER,
                 ["supplier_id", "supplier_name", F.col("running_profit").alias("profit")])
 
 
 def late_records(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Valid records of a stream with their hour and lateness flag."""
-    return flag_late(landed_orders(spark, folder, table), offset_bounds(spark, folder, table))
+    orders = landed_orders(spark, folder, table).select("partition", "offset", "ts", "price", "qty")
+    return flag_late(orders, offset_bounds(spark, folder, table))
 
 
 def late_sale_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,18 +16,21 @@ from sockledger.plans.common import (
 from sockledger.schemas import MONEY
 
 
+AMOUNT_COLUMNS = ["ts", "price", "qty"]
+
+
 def _amount():
     return (F.col("price") * F.col("qty")).cast(MONEY)
 
 
 def hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and sale count per clock hour of the sale timestamp."""
-    return hourly_sum(distinct_orders(spark, folder, SALES), _amount(), "revenue", "orders")
+    return hourly_sum(distinct_orders(spark, folder, SALES, AMOUNT_COLUMNS), _amount(), "revenue", "orders")
 
 
 def hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Expenses and purchase count per clock hour of the purchase timestamp."""
-    return hourly_sum(distinct_orders(spark, folder, PURCHASES), _amount(), "expense", "orders")
+    return hourly_sum(distinct_orders(spark, folder, PURCHASES, AMOUNT_COLUMNS), _amount(), "expense", "orders")
 
 
 def hourly_profit(spark: SparkSession, folder: str) -> DataFrame:

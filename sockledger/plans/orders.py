@@ -58,22 +58,23 @@ def purchase_expense(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """All-time revenue and sale count."""
-    return amounts.total_amount(distinct_orders(spark, folder, SALES), "revenue")
+    return amounts.total_amount(distinct_orders(spark, folder, SALES, ["price", "qty"]), "revenue")
 
 
 def total_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """All-time expenses and purchase count."""
-    return amounts.total_amount(distinct_orders(spark, folder, PURCHASES), "expense")
+    return amounts.total_amount(distinct_orders(spark, folder, PURCHASES, ["price", "qty"]), "expense")
 
 
 def avg_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per unit bought over all purchases."""
-    return amounts.unit_costs(distinct_orders(spark, folder, PURCHASES))
+    return amounts.unit_costs(distinct_orders(spark, folder, PURCHASES, ["price", "qty"]))
 
 
 def avg_cost_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per unit bought for each sock type."""
-    return amounts.unit_costs(distinct_orders(spark, folder, PURCHASES), ["item_type"])
+    return amounts.unit_costs(distinct_orders(spark, folder, PURCHASES, ["item_type", "price", "qty"]),
+                              ["item_type"])
 
 
 def latest_sale_per_item(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ def top_supplier_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sock type: purchase spend, units and unit cost next to pair profit."""
-    costs = amounts.unit_costs(distinct_orders(spark, folder, PURCHASES), ["item_type"])
+    costs = amounts.unit_costs(
+        distinct_orders(spark, folder, PURCHASES, ["item_type", "price", "qty"]), ["item_type"])
     profit = matching.profit_by_type(profit_pairs(spark, folder))
     return (costs.join(profit, "item_type", "full_outer")
             .select("item_type", "spend", "units", "avg_cost", "profit",
