@@ -18,7 +18,7 @@ from sockledger.plans.common import PURCHASES, SALES
 from sockledger.schemas import PAIR_KEY
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table, stream_table
-from sockledger.streaming import jobs, leader
+from sockledger.streaming import app, jobs, leader
 from sockledger.streaming.sinks import latest_by_key, run_to_end
 from sockledger.streaming.versions import read_latest
 
@@ -144,3 +144,16 @@ def stream_serving_upsert(spark: SparkSession, folder: str) -> DataFrame:
     run_to_end(jobs.serving_upsert(spark, stream_table(spark, folder, SALES), f"{work}/table",
                                    initial, f"{work}/checkpoint"))
     return read_latest(spark, f"{work}/table").select(*SERVING_COLUMNS)
+
+
+def order_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every live report over the record streams; return each report's latest message.
+
+    Running the function again on the same work folder resumes every query
+    from its checkpoint.
+    """
+    work = new_work_dir(spark, "reports")
+    app.run_reports(spark, lambda: stream_table(spark, folder, SALES),
+                    lambda: stream_table(spark, folder, PURCHASES),
+                    read_table(spark, folder, "serving_orders"), work)
+    return app.final_messages(spark, work)

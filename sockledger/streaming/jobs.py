@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sockledger.functions.time import HOUR
+from sockledger.operators.formats import order_message
 from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS, pair_profit
 from sockledger.operators.records import orders_landed, rejects_landed
 from sockledger.operators.serving import merge_serving, serving_updates
@@ -97,10 +98,15 @@ def hourly(raw: DataFrame, name: str, sink: str, checkpoint: str,
 
 
 def unit_costs_by_type(purchases: DataFrame, sink: str, checkpoint: str,
-                       trigger: str | None = None) -> StreamingQuery:
-    """Running spend and units per sock type; nothing is dropped as late."""
+                       trigger: str | None = None, by: list[str] | None = None) -> StreamingQuery:
+    """Running spend and units per sock type (or overall with ``by=[]``).
+
+    Nothing is dropped as late.
+    """
     orders = distinct_orders_stream(purchases)
-    agg = orders.groupBy("item_type").agg(
+    keys = ["item_type"] if by is None else by
+    grouped = orders.groupBy(*keys) if keys else orders.groupBy()
+    agg = grouped.agg(
         F.sum((F.col("price") * F.col("qty")).cast(MONEY)).cast(MONEY).alias("spend"),
         F.sum(F.col("qty").cast("bigint")).alias("units"))
     writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
@@ -149,6 +155,24 @@ def hourly_profit(pairs: DataFrame, sink: str, checkpoint: str, trigger: str | N
     return start(writer, checkpoint, trigger)
 
 
+def pair_totals(pairs: DataFrame, sink: str, checkpoint: str,
+                trigger: str | None = None) -> StreamingQuery:
+    """Running total profit and pair count over the stored pairs."""
+    agg = pairs.groupBy().agg(F.sum("profit").cast(MONEY).alias("profit"),
+                              F.count(F.lit(1)).alias("pairs"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
+    return start(writer, checkpoint, trigger)
+
+
+def order_messages(orders: DataFrame, template: str, amount: str, path: str, checkpoint: str,
+                   keys: list[str], trigger: str | None = None) -> StreamingQuery:
+    """Per-order (or per-pair) report messages keyed by item id, appended to ``path``."""
+    messages = orders.select(*keys, "ts", F.col("item_id").cast("string").alias("key"),
+                             order_message(template, F.col(amount)).alias("value"))
+    writer = messages.writeStream.format("parquet").option("path", path).outputMode("append")
+    return start(writer, checkpoint, trigger)
+
+
 def profit_by_supplier(pairs: DataFrame, sink: str, checkpoint: str,
                        trigger: str | None = None) -> StreamingQuery:
     """Running profit per supplier id, named by its latest pair, from the stored pairs."""
