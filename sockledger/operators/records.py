@@ -71,9 +71,13 @@ def six_field_records(raw: DataFrame) -> DataFrame:
 
 
 def orders_landed(raw: DataFrame) -> DataFrame:
-    """Typed orders from valid records, re-delivered copies still present."""
+    """Typed orders from valid records, re-delivered copies still present.
+
+    The checks and the typed fields are computed in one projection, so Spark's
+    common-subexpression elimination splits each record once.
+    """
     item, supplier, name, kind, price, qty = _fields(F.col("value"))
-    return raw.where(reject_reason(F.col("value")).isNull()).select(
+    return raw.select(
         "partition",
         "offset",
         "ts",
@@ -83,7 +87,8 @@ def orders_landed(raw: DataFrame) -> DataFrame:
         kind.alias("item_type"),
         text_to_cents(price).alias("price"),
         qty.try_cast("int").alias("qty"),
-    )
+        reject_reason(F.col("value")).alias("_reason"),
+    ).where(F.col("_reason").isNull()).drop("_reason")
 
 
 def parse_orders(raw: DataFrame) -> DataFrame:

@@ -16,15 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sockledger.operators.matching import match_orders, pair_profit
 from sockledger.operators.records import distinct_records, orders_landed
-from sockledger.sources.tables import read_table
+from sockledger.sources.tables import read_table, spread_input
 
 SALES = "sale_records"
 PURCHASES = "purchase_records"
 
 
+def landed_records(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A landed record table, spread over the cluster when it arrives in few splits."""
+    return spread_input(read_table(spark, folder, table))
+
+
 def landed_orders(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Typed orders of a record table, re-delivered copies still present."""
-    return orders_landed(read_table(spark, folder, table))
+    return orders_landed(landed_records(spark, folder, table))
 
 
 def distinct_orders(spark: SparkSession, folder: str, table: str,

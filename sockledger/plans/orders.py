@@ -12,8 +12,8 @@ from sockledger.plans.common import (
     SALES_CTE,
     distinct_orders,
     landed_orders,
+    landed_records,
 )
-from sockledger.sources.tables import read_table
 
 LATEST_COLUMNS = ["item_id", "partition", "offset", "ts", "supplier_id",
                   "supplier_name", "item_type", "price", "qty"]
@@ -21,28 +21,28 @@ LATEST_COLUMNS = ["item_id", "partition", "offset", "ts", "supplier_id",
 
 def valid_sale_records(spark: SparkSession, folder: str) -> DataFrame:
     """Sale records with exactly six fields, value as landed."""
-    return records.six_field_records(read_table(spark, folder, SALES))
+    return records.six_field_records(landed_records(spark, folder, SALES))
 
 
 def valid_purchase_records(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase records with exactly six fields, value as landed."""
-    return records.six_field_records(read_table(spark, folder, PURCHASES))
+    return records.six_field_records(landed_records(spark, folder, PURCHASES))
 
 
 def parse_sale_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales as typed orders."""
-    return records.parse_orders(read_table(spark, folder, SALES))
+    return records.parse_orders(landed_records(spark, folder, SALES))
 
 
 def parse_purchase_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid purchases as typed orders."""
-    return records.parse_orders(read_table(spark, folder, PURCHASES))
+    return records.parse_orders(landed_records(spark, folder, PURCHASES))
 
 
 def record_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records of both streams with the first reason each fails."""
-    sales = records.record_rejects(read_table(spark, folder, SALES), "sale")
-    purchases = records.record_rejects(read_table(spark, folder, PURCHASES), "purchase")
+    sales = records.record_rejects(landed_records(spark, folder, SALES), "sale")
+    purchases = records.record_rejects(landed_records(spark, folder, PURCHASES), "purchase")
     return sales.unionByName(purchases)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sockledger.functions.time import HOUR
+from sockledger.functions.time import HOUR, floor_div
 from sockledger.operators.formats import order_message
 from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS, pair_profit
 from sockledger.operators.records import orders_landed, rejects_landed
@@ -118,21 +118,31 @@ def match_orders(sales: DataFrame, purchases: DataFrame, pairs_path: str, checkp
                  delay: str = JOIN_DELAY) -> StreamingQuery:
     """Store every sale and purchase of one item within ``within_seconds``.
 
+    As in the batch join, the join key includes a time bucket of width
+    ``2 x within`` (each purchase is sent to the two buckets its window
+    covers), so the join state a new row is compared with holds only rows of
+    the same item from the same few seconds, however popular the item.
+
     The file sink commits each batch's files through its log, so the stored
     pairs are exactly-once across restarts.
     """
+    within_us = int(within_seconds) * 1_000_000
+    width = 2 * within_us
+    s_us = F.unix_micros(F.col("ts"))
     s = distinct_orders_stream(sales.withWatermark("ts", delay)).select(
-        F.col("item_id"),
+        F.col("item_id"), floor_div(s_us, width).alias("_tb"),
         F.col("partition").alias("sale_partition"), F.col("offset").alias("sale_offset"),
         F.col("ts").alias("sale_ts"), "supplier_id", "supplier_name", "item_type",
         F.col("price").alias("sale_price"), F.col("qty").alias("sale_qty"))
     p = distinct_orders_stream(purchases.withWatermark("ts", delay)).select(
         F.col("item_id").alias("_p_item"),
+        F.explode(F.array(floor_div(s_us - within_us, width),
+                          floor_div(s_us + within_us, width))).alias("_p_tb"),
         F.col("partition").alias("purchase_partition"), F.col("offset").alias("purchase_offset"),
         F.col("ts").alias("purchase_ts"),
         F.col("price").alias("purchase_price"), F.col("qty").alias("purchase_qty"))
     within = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
-    cond = ((s["item_id"] == p["_p_item"])
+    cond = ((s["item_id"] == p["_p_item"]) & (s["_tb"] == p["_p_tb"])
             & (p["purchase_ts"] >= s["sale_ts"] - within)
             & (p["purchase_ts"] <= s["sale_ts"] + within))
     joined = s.join(p, cond, "inner").select(
