@@ -100,6 +100,26 @@ def stream_match_orders(spark: SparkSession, folder: str) -> DataFrame:
                         "revenue", "expense", "profit")
 
 
+def stream_avg_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of the live overall unit cost over all purchases."""
+    work = new_work_dir(spark, "unit-cost")
+    run_to_end(jobs.unit_costs_by_type(stream_table(spark, folder, PURCHASES),
+                                       f"{work}/out", f"{work}/checkpoint", by=[]))
+    state = spark.read.parquet(f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
+    return state.select("spend", "units",
+                        unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
+
+
+def stream_total_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of the live total profit and pair count over the stored pairs."""
+    work = new_work_dir(spark, "total-profit")
+    pairs_path = store_pairs(spark, folder, work)
+    run_to_end(jobs.pair_totals(_pair_stream(spark, pairs_path), f"{work}/out",
+                                f"{work}/checkpoint"))
+    state = spark.read.parquet(f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
+    return state.select("profit", "pairs")
+
+
 def stream_hourly_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the live hourly profit over the stored pairs."""
     work = new_work_dir(spark, "hourly-profit")

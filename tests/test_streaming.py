@@ -30,6 +30,8 @@ PAIRED = [
     (live.stream_top_type, history.top_type_peak),
     (live.stream_top_supplier, history.top_supplier_peak),
     (live.stream_serving_upsert, serving.serving_table_upsert),
+    (live.stream_avg_cost, orders.avg_cost),
+    (live.stream_total_profit, pairs.total_profit),
 ]
 
 
