@@ -13,6 +13,9 @@ SEPARATOR = ";"
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 PRICE_TEXT = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
 TRAILING_SEPARATORS = r";+\z"
+# A whole valid record: two integers, two free texts, a price, an integer, then
+# any number of trailing separators.
+VALID_RECORD = r"\A-?[0-9]+;-?[0-9]+;[^;]*;[^;]*;-?[0-9]{1,18}(\.[0-9]+)?;-?[0-9]+;*\z"
 
 
 def strip_trailing_separators(value: Column) -> Column:
@@ -31,6 +34,22 @@ def is_integer_text(text: Column, cast_to: str) -> Column:
                       F.lit(False))
 
 
+def is_valid_record(value: Column) -> Column:
+    """Whether a record is a valid order: one pattern match plus range checks.
+
+    Equivalent to passing every check of the reject reasons, but cheap enough to
+    run as a scan filter: one regular expression over the text, and the three
+    integer fields cut out with ``substring_index`` for their range checks.
+    """
+    def field(n: int) -> Column:
+        return F.substring_index(F.substring_index(value, SEPARATOR, n), SEPARATOR, -1)
+
+    return (F.coalesce(value.rlike(VALID_RECORD), F.lit(False))
+            & field(1).try_cast("bigint").isNotNull()
+            & field(2).try_cast("bigint").isNotNull()
+            & field(6).try_cast("int").isNotNull())
+
+
 def is_price_text(text: Column) -> Column:
     """A plain decimal number with at most 18 digits before the point."""
     return F.coalesce(text.rlike(PRICE_TEXT), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sockledger.functions.money import text_to_cents
-from sockledger.functions.text import is_integer_text, is_price_text, record_fields
+from sockledger.functions.text import is_integer_text, is_price_text, is_valid_record, record_fields
 from sockledger.schemas import ORDER_COLUMNS
 
 FIELD_COUNT = 6
@@ -73,11 +73,11 @@ def six_field_records(raw: DataFrame) -> DataFrame:
 def orders_landed(raw: DataFrame) -> DataFrame:
     """Typed orders from valid records, re-delivered copies still present.
 
-    The checks and the typed fields are computed in one projection, so Spark's
-    common-subexpression elimination splits each record once.
+    Validity is one pattern match (it runs as a scan filter); the typed fields
+    are then cut from one split of the record, shared by all six columns.
     """
     item, supplier, name, kind, price, qty = _fields(F.col("value"))
-    return raw.select(
+    return raw.where(is_valid_record(F.col("value"))).select(
         "partition",
         "offset",
         "ts",
@@ -87,8 +87,7 @@ def orders_landed(raw: DataFrame) -> DataFrame:
         kind.alias("item_type"),
         text_to_cents(price).alias("price"),
         qty.try_cast("int").alias("qty"),
-        reject_reason(F.col("value")).alias("_reason"),
-    ).where(F.col("_reason").isNull()).drop("_reason")
+    )
 
 
 def parse_orders(raw: DataFrame) -> DataFrame:
