@@ -96,11 +96,15 @@ def parse_orders(raw: DataFrame) -> DataFrame:
 
 
 def rejects_landed(raw: DataFrame, stream: str) -> DataFrame:
-    """Invalid records with the first failing check, copies still present."""
-    return raw.select(
+    """Invalid records with the first failing check, copies still present.
+
+    The cheap validity filter runs first; the ordered checks that name the
+    reason run only on the (few) invalid records.
+    """
+    return raw.where(~is_valid_record(F.col("value"))).select(
         F.lit(stream).alias("stream"), "partition", "offset", "ts", "value",
         reject_reason(F.col("value")).alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def record_rejects(raw: DataFrame, stream: str) -> DataFrame:
