@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sockledger.functions.time import HOUR
-from sockledger.operators.prefix import running
+from sockledger.operators.prefix import Ranges, running
 from sockledger.schemas import MONEY
 
 
@@ -26,7 +26,7 @@ def hourly_sum(df: DataFrame, amount: Column, name: str, count_name: str,
                     F.col("_w.end").alias("window_end"), name, count_name))
 
 
-def flag_late(orders: DataFrame, offset_bounds: list[int]) -> DataFrame:
+def flag_late(orders: DataFrame, offset_bounds: Ranges) -> DataFrame:
     """Orders plus ``window_start``, ``window_end``, ``stream_ts`` and ``late``.
 
     ``stream_ts`` is the greatest timestamp among earlier records (lower offset)

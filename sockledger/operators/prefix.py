@@ -19,45 +19,84 @@ bucket-total branch differently, so both read the same shuffle and the input
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sockledger.session import shuffle_partitions
 
-MAX_BUCKETS = 1024
+#: Quantile ranges cut by a binary search; finer buckets split each range evenly.
+MAX_RANGES = 1024
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Bucket layout of an integer key: quantile cut points, each range split evenly.
+
+    ``cuts`` holds the approximate minimum, the inner quantiles and the
+    approximate maximum of the key.  A key falls in the range between two
+    consecutive cuts (found by binary search) and then in one of ``per_range``
+    equal-width slices of it, so the number of buckets can follow the data
+    (thousands of buckets for a large table) while the search stays small.
+    """
+
+    cuts: tuple[int, ...]
+    per_range: int = 1
+
+    @property
+    def count(self) -> int:
+        return max(1, len(self.cuts) - 1) * self.per_range
 
 
 def bucket_count(spark: SparkSession) -> int:
     """Twice the shuffle parallelism, so that every task gets work."""
-    return max(2, min(MAX_BUCKETS, 2 * shuffle_partitions(spark)))
+    return max(2, 2 * shuffle_partitions(spark))
 
 
-def range_bounds(sample_of: DataFrame, key: Column, buckets: int) -> list[int]:
-    """Boundaries splitting the values of an integer ``key`` into ``buckets`` ranges.
+def range_bounds(sample_of: DataFrame, key: Column, buckets: int) -> Ranges:
+    """A layout of about ``buckets`` balanced buckets for the values of an integer key.
 
-    Approximate quantiles are computed by a distributed aggregation and only
-    ``buckets - 1`` numbers reach the driver.  Any boundaries give correct
-    results; good ones only balance the work.
+    Approximate quantiles are computed by a distributed aggregation and at most
+    ``MAX_RANGES + 1`` numbers reach the driver.  Any layout gives correct
+    results; a good one only balances the work.
     """
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
+    ranges = max(1, min(buckets, MAX_RANGES))
+    probs = [i / ranges for i in range(0, ranges + 1)]
     values = (sample_of.select(key.cast("double").alias("_k"))
               .where(F.col("_k").isNotNull())
-              .approxQuantile("_k", probs, 1.0 / (4 * buckets)))
-    return sorted({int(v) for v in values})
+              .approxQuantile("_k", probs, 1.0 / (4 * ranges)))
+    cuts = tuple(sorted({int(v) for v in values}))
+    per_range = max(1, -(-buckets // max(1, len(cuts) - 1)))
+    return Ranges(cuts, per_range)
 
 
-def bucket_of(key: Column, bounds: list[int]) -> Column:
-    """Number of boundaries ``<= key``: a binary search written as nested CASEs."""
+def bucket_of(key: Column, ranges: Ranges) -> Column:
+    """Bucket number of ``key``; non-decreasing in ``key``.
+
+    The range is the number of inner cuts ``<= key``, a binary search written as
+    nested CASEs; the slice within it is a ``width_bucket`` between the range's
+    cuts, clamped so that keys beyond the sampled minimum or maximum stay in the
+    first or last slice.
+    """
+    inner = list(ranges.cuts[1:-1])
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(key >= F.lit(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+        return F.when(key >= F.lit(inner[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
 
-    return search(0, len(bounds)).cast("int")
+    coarse = search(0, len(inner))
+    if ranges.per_range <= 1 or len(ranges.cuts) < 2:
+        return coarse.cast("int")
+    cuts = F.array(*[F.lit(c).cast("long") for c in ranges.cuts])
+    low = F.element_at(cuts, coarse + 1)
+    high = F.element_at(cuts, coarse + 2)
+    n = ranges.per_range
+    fine = F.coalesce(F.width_bucket(key, low, high, F.lit(n)), F.lit(1))
+    fine = F.least(F.greatest(fine, F.lit(1)), F.lit(n))
+    return (coarse * n + fine - 1).cast("int")
 
 
 def _window(by: list[str], order: list[str | Column], end) -> Window:
@@ -65,14 +104,14 @@ def _window(by: list[str], order: list[str | Column], end) -> Window:
     return spec.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
-def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: list[int],
+def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges,
             sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
             by: list[str] | None = None, exclusive: bool = False) -> DataFrame:
     """Add running sums and maxima in ``order`` within each ``by`` group.
 
     ``bucket_key`` is an integer column that is non-decreasing in ``order``
     (for example the timestamp in microseconds when ``order`` starts with it);
-    ``bounds`` come from :func:`range_bounds`.  With ``exclusive`` each row sees
+    ``bounds`` is the bucket layout from :func:`range_bounds`.  With ``exclusive`` each row sees
     only the rows before it (null when there are none); otherwise itself too.
     Whole-row copies are counted once.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sockledger.functions.money import unit_average
 from sockledger.operators.amounts import order_amount
 from sockledger.operators.hourly import flag_late, hourly_sum
-from sockledger.operators.prefix import bucket_count, peak, range_bounds, running
+from sockledger.operators.prefix import Ranges, bucket_count, peak, range_bounds, running
 from sockledger.plans.common import (
     PAIRS_CTE,
     PURCHASES,
@@ -35,12 +35,12 @@ def ts_key():
     return F.unix_micros(F.col("ts"))
 
 
-def time_bounds(spark: SparkSession, folder: str, table: str) -> list[int]:
+def time_bounds(spark: SparkSession, folder: str, table: str) -> Ranges:
     """Balanced timestamp boundaries (microseconds) of a landed record table."""
     return range_bounds(read_table(spark, folder, table), ts_key(), bucket_count(spark))
 
 
-def offset_bounds(spark: SparkSession, folder: str, table: str) -> list[int]:
+def offset_bounds(spark: SparkSession, folder: str, table: str) -> Ranges:
     """Balanced offset boundaries of a landed record table."""
     return range_bounds(read_table(spark, folder, table), F.col("offset"), bucket_count(spark))
 
