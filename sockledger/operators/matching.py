@@ -86,6 +86,30 @@ def match_orders(sales: DataFrame, purchases: DataFrame,
     )
 
 
+def unmatched_sales(sales: DataFrame, purchases: DataFrame,
+                    within_seconds: int = DEFAULT_WITHIN_SECONDS) -> DataFrame:
+    """Sales with no purchase of their item within ``within`` either side.
+
+    A left anti join on the same ``(item, time bucket)`` key as
+    :func:`match_orders`, so a popular item is again spread over time.  Inputs
+    hold one row per record (copies of a purchase would not change the answer,
+    copies of a sale would repeat it).
+    """
+    within_us = int(within_seconds * 1_000_000)
+    width = 2 * within_us
+    s_us = F.unix_micros(F.col("ts"))
+    s = sales.withColumn("_tb", floor_div(s_us, width))
+    p = purchases.select(
+        F.col("item_id").alias("_p_item"),
+        F.explode(F.array(floor_div(s_us - within_us, width),
+                          floor_div(s_us + within_us, width))).alias("_p_tb"),
+        F.col("ts").alias("_p_ts"))
+    within = F.expr(f"INTERVAL {within_us} MICROSECONDS")
+    cond = ((s["item_id"] == p["_p_item"]) & (s["_tb"] == p["_p_tb"])
+            & (p["_p_ts"] >= s["ts"] - within) & (p["_p_ts"] <= s["ts"] + within))
+    return s.join(p, cond, "left_anti").drop("_tb")
+
+
 def pair_profit(pairs: DataFrame) -> DataFrame:
     """Pairs plus revenue, expense and profit, each side with its own quantity."""
     revenue = (F.col("sale_price") * F.col("sale_qty")).cast(MONEY)

@@ -9,6 +9,9 @@ from sockledger.operators import amounts, matching
 from sockledger.plans.common import (
     PAIRS_CTE,
     PURCHASES,
+    SALES,
+    SALES_CTE,
+    PURCHASES_CTE,
     distinct_orders,
     profit_pairs,
 )
@@ -54,6 +57,15 @@ def top_supplier_current(spark: SparkSession, folder: str) -> DataFrame:
             .limit(1).select("supplier_id", "supplier_name", "profit"))
 
 
+def unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sales that found no purchase of their item within 5 seconds, with revenue."""
+    cols = ["ts", "item_id", "supplier_name", "item_type", "price", "qty"]
+    sales = distinct_orders(spark, folder, SALES, cols)
+    purchases = distinct_orders(spark, folder, PURCHASES, ["ts", "item_id"])
+    lonely = matching.unmatched_sales(sales, purchases)
+    return amounts.labelled_amounts(lonely, "revenue")
+
+
 def type_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sock type: purchase spend, units and unit cost next to pair profit."""
     costs = amounts.unit_costs(
@@ -116,3 +128,14 @@ profits AS (
 SELECT coalesce(c.item_type, p.item_type) AS item_type, c.spend, c.units, c.avg_cost,
        p.profit, coalesce(p.pairs, 0)::BIGINT AS pairs
 FROM costs c FULL OUTER JOIN profits p ON c.item_type = p.item_type"""
+
+UNMATCHED_SALES_SQL = f"""WITH {SALES_CTE},
+{PURCHASES_CTE}
+SELECT s."partition", s."offset", s.ts, s.item_id, s.supplier_name, s.item_type,
+       CAST(s.price * s.qty AS DECIMAL(38,2)) AS revenue
+FROM sales s
+WHERE NOT EXISTS (
+  SELECT 1 FROM purchases p
+  WHERE p.item_id = s.item_id
+    AND p.ts BETWEEN s.ts - INTERVAL 5 SECOND AND s.ts + INTERVAL 5 SECOND
+)"""

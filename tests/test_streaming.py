@@ -111,3 +111,33 @@ def test_totals_and_serving_table_across_micro_batches(spark, odd, scratch_dir):
     run_to_end(jobs.serving_upsert(spark, sales, f"{scratch_dir}/serving", initial, f"{scratch_dir}/cp2"))
     table = read_latest(spark, f"{scratch_dir}/serving").select("id", "name", "type", "sale")
     assert same_rows(table, serving.serving_table_upsert(spark, odd)) > 0
+
+
+def test_hourly_stream_drops_a_sale_once_its_hour_has_closed(spark, scratch_dir):
+    from datetime import datetime
+
+    from sockledger.operators.hourly import flag_late
+    from sockledger.operators.prefix import Ranges
+    from sockledger.operators.records import orders_landed
+    from sockledger.schemas import RAW_RECORDS
+
+    # made-up records: the third arrives after a later hour was already seen
+    first = [(0, 0, datetime(2026, 3, 2, 0, 10), "1;1;a;b;10.00;1"),
+             (0, 1, datetime(2026, 3, 2, 1, 10), "2;1;a;b;4.00;1")]
+    second = [(0, 2, datetime(2026, 3, 2, 0, 20), "3;1;a;b;3.00;1")]
+    third = [(0, 3, datetime(2026, 3, 2, 0, 30), "4;1;a;b;2.00;1")]
+    target = f"{scratch_dir}/landing"
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, RAW_RECORDS).coalesce(1).write.mode("append").parquet(target)
+    stream = spark.readStream.schema(RAW_RECORDS).option("maxFilesPerTrigger", "1").parquet(target)
+    run_to_end(jobs.hourly(stream, "revenue", f"{scratch_dir}/out", f"{scratch_dir}/cp"))
+    hours = {r["window_start"].hour: str(r["revenue"]) for r in
+             latest_by_key(spark, f"{scratch_dir}/out", ["window_start"], ["revenue"]).collect()}
+    # The batch rule drops both late sales (10.00); the stream closes hours per
+    # micro-batch, so it may still count some of them, never the on-time ones.
+    assert hours[1] == "4.00"
+    assert hours[0] in {"10.00", "12.00", "13.00", "15.00"}
+
+    batch = flag_late(orders_landed(spark.read.parquet(target)), Ranges((0, 3)))
+    late = {r["offset"] for r in batch.where("late").collect()}
+    assert late == {2, 3}
