@@ -132,6 +132,15 @@ def profit_by_type(pairs: DataFrame) -> DataFrame:
         F.sum("profit").cast(MONEY).alias("profit"), F.count(F.lit(1)).alias("pairs"))
 
 
+def profit_by_item(pairs: DataFrame) -> DataFrame:
+    """Cumulative profit, revenue, expense and pair count per item."""
+    return pairs.groupBy("item_id").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("expense").cast(MONEY).alias("expense"),
+        F.sum("profit").cast(MONEY).alias("profit"),
+        F.count(F.lit(1)).alias("pairs"))
+
+
 def profit_by_supplier(pairs: DataFrame) -> DataFrame:
     """Profit per sale-side supplier id, named as in its last pair (pair order)."""
     last_name = F.max_by("supplier_name", F.struct(*PAIR_ORDER))

@@ -43,6 +43,11 @@ def profit_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
         "supplier_id", "supplier_name", "profit", "pairs")
 
 
+def profit_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair revenue, expense, profit and pair count per item id."""
+    return matching.profit_by_item(profit_pairs(spark, folder))
+
+
 def top_type_current(spark: SparkSession, folder: str) -> DataFrame:
     """The sock type with the highest final profit; ties to the first type by bytes."""
     return (matching.profit_by_type(profit_pairs(spark, folder))
@@ -139,3 +144,9 @@ WHERE NOT EXISTS (
   WHERE p.item_id = s.item_id
     AND p.ts BETWEEN s.ts - INTERVAL 5 SECOND AND s.ts + INTERVAL 5 SECOND
 )"""
+
+PROFIT_BY_ITEM_SQL = f"""WITH {PAIRS_CTE}
+SELECT item_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(expense) AS DECIMAL(38,2)) AS expense,
+       CAST(sum(profit) AS DECIMAL(38,2)) AS profit, count(*) AS pairs
+FROM pairs GROUP BY item_id"""

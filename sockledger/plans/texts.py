@@ -9,7 +9,7 @@ from sockledger.functions.money import amount_text, ratio_to_cents
 from sockledger.operators import formats
 from sockledger.operators.amounts import order_amount
 from sockledger.plans import history, hourly, orders, pairs
-from sockledger.plans.common import PAIRS_CTE, PURCHASES, PURCHASES_CTE, SALES, SALES_CTE, distinct_orders
+from sockledger.plans.common import PAIRS_CTE, PURCHASES_CTE, SALES, SALES_CTE, distinct_orders
 from sockledger.schemas import PAIR_KEY
 
 

@@ -17,6 +17,7 @@ CASES = [
     (pairs.top_supplier_current, pairs.TOP_SUPPLIER_CURRENT_SQL),
     (pairs.type_summary, pairs.TYPE_SUMMARY_SQL),
     (pairs.unmatched_sales, pairs.UNMATCHED_SALES_SQL),
+    (pairs.profit_by_item, pairs.PROFIT_BY_ITEM_SQL),
     (history.revenue_history, history.REVENUE_HISTORY_SQL),
     (history.expense_history, history.EXPENSE_HISTORY_SQL),
     (history.avg_cost_history, history.AVG_COST_HISTORY_SQL),
