@@ -19,7 +19,7 @@ from sockledger.schemas import PAIR_KEY
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table, stream_table
 from sockledger.streaming import app, jobs, leader
-from sockledger.streaming.sinks import latest_by_key, run_to_end
+from sockledger.streaming.sinks import latest_by_key, read_epochs, run_to_end
 from sockledger.streaming.versions import read_latest
 
 
@@ -31,7 +31,7 @@ def ingest(spark: SparkSession, folder: str, table: str, stream: str, work: str)
     """Run the ingest job for one record table into ``work``; return the orders table."""
     run_to_end(jobs.ingest_records(stream_table(spark, folder, table), stream,
                                    f"{work}/orders", f"{work}/rejects", f"{work}/checkpoint"))
-    return _drop_epoch(spark.read.parquet(f"{work}/orders"))
+    return _drop_epoch(read_epochs(spark, f"{work}/orders"))
 
 
 def sale_records_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_avg_cost(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "unit-cost")
     run_to_end(jobs.unit_costs_by_type(stream_table(spark, folder, PURCHASES),
                                        f"{work}/out", f"{work}/checkpoint", by=[]))
-    state = spark.read.parquet(f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
+    state = read_epochs(spark, f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
     return state.select("spend", "units",
                         unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
 
@@ -116,7 +116,7 @@ def stream_total_profit(spark: SparkSession, folder: str) -> DataFrame:
     pairs_path = store_pairs(spark, folder, work)
     run_to_end(jobs.pair_totals(_pair_stream(spark, pairs_path), f"{work}/out",
                                 f"{work}/checkpoint"))
-    state = spark.read.parquet(f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
+    state = read_epochs(spark, f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
     return state.select("profit", "pairs")
 
 

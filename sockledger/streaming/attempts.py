@@ -1,0 +1,54 @@
+"""Write-once output folders: every write goes to a new attempt folder.
+
+A micro-batch that is replayed after a failure, or a version rewritten by a
+restarted job, writes a new ``attempt=<id>`` folder next to the earlier one
+instead of replacing it, so nothing already written is ever deleted.  Replays
+are deterministic, so every complete attempt of one epoch or version holds the
+same rows and readers take the first complete one.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+ATTEMPT = "attempt"
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh attempt folder under ``folder``."""
+    # A letter first, so partition discovery always reads the id as text.
+    return f"{folder.rstrip('/')}/{ATTEMPT}=a{uuid.uuid4().hex}"
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` into a fresh attempt folder of ``folder``; return its path."""
+    path = new_attempt(folder)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that start with ``prefix``."""
+    _, root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def first_complete(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt under ``folder`` whose write finished, if any."""
+    jvm, _, fs = _fs(spark, folder)
+    for name in children(spark, folder, f"{ATTEMPT}="):
+        path = f"{folder.rstrip('/')}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return path
+    return None

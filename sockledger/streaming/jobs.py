@@ -29,8 +29,8 @@ from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS
 from sockledger.operators.records import orders_landed, rejects_landed
 from sockledger.operators.serving import merge_serving, serving_updates
 from sockledger.schemas import MONEY, PAIR_ORDER, RECORD_KEY
-from sockledger.streaming.sinks import epoch_path, epoch_writer, start
-from sockledger.streaming.versions import latest_version_before, version_path, write_initial
+from sockledger.streaming.sinks import epoch_writer, start, write_epoch
+from sockledger.streaming.versions import latest_version_before, read_version, write_initial, write_version
 
 #: Event-time delay of the pair join; covers skew between stream partitions.
 JOIN_DELAY = "10 minutes"
@@ -48,17 +48,16 @@ def ingest_records(raw: DataFrame, stream: str, orders_path: str, rejects_path:
     """Land a record stream as typed orders plus a rejects table with reasons.
 
     Every distinct record ends in exactly one of the two tables.  Each
-    micro-batch is written under its epoch id, so a replayed batch overwrites
-    its own output instead of adding to it.
+    micro-batch is written under its epoch id; a replayed batch writes an
+    identical attempt and readers (``sinks.read_epochs``) take one per epoch.
     """
     distinct = raw.dropDuplicates(RECORD_KEY)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            orders_landed(batch).write.mode("overwrite").parquet(epoch_path(orders_path, epoch_id))
-            (rejects_landed(batch, stream).write.mode("overwrite")
-             .parquet(epoch_path(rejects_path, epoch_id)))
+            write_epoch(orders_landed(batch), orders_path, epoch_id)
+            write_epoch(rejects_landed(batch, stream), rejects_path, epoch_id)
         finally:
             batch.unpersist()
 
@@ -200,15 +199,15 @@ def serving_upsert(spark: SparkSession, sales: DataFrame, table_path: str, initi
     The table is stored as one version per epoch (``version=<epoch + 1>``, with
     ``version=0`` the initial table).  A batch reduces to one row per item, is
     merged into the newest version older than itself and written as its own
-    version, so a replayed batch rewrites the same version.
+    version, so a replayed batch writes the same version again.
     """
     write_initial(spark, initial, table_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         target = epoch_id + 1
         base = latest_version_before(spark, table_path, target)
-        current = spark.read.parquet(version_path(table_path, base))
+        current = read_version(spark, table_path, base)
         merged = merge_serving(current, serving_updates(orders_landed(batch)))
-        merged.write.mode("overwrite").parquet(version_path(table_path, target))
+        write_version(merged, table_path, target)
 
     return start(sales.writeStream.foreachBatch(merge), checkpoint, trigger)

@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sockledger.schemas import MONEY, PAIR_KEY, PAIR_ORDER
-from sockledger.streaming.sinks import epoch_path, start
-from sockledger.streaming.versions import latest_version_before, version_path, write_initial
+from sockledger.streaming.sinks import start, write_epoch
+from sockledger.streaming.versions import latest_version_before, read_version, write_initial, write_version
 
 STATE_SCHEMA = "total long, peak long"
 
@@ -97,12 +97,12 @@ def leader(spark: SparkSession, pairs: DataFrame, key: str, key_type: str, label
     write_initial(spark, spark.createDataFrame([], _peak_schema(key, key_type, label)), leader_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_path(f"{path}/peaks", epoch_id))
+        peaks_path = write_epoch(batch, f"{path}/peaks", epoch_id)
         target = epoch_id + 1
         base = latest_version_before(spark, leader_path, target)
-        previous = spark.read.parquet(version_path(leader_path, base))
-        new = best_peak(previous.unionByName(spark.read.parquet(epoch_path(f"{path}/peaks", epoch_id))))
-        new.write.mode("overwrite").parquet(version_path(leader_path, target))
+        previous = read_version(spark, leader_path, base)
+        new = best_peak(previous.unionByName(spark.read.parquet(peaks_path)))
+        write_version(new, leader_path, target)
 
     return start(stream.writeStream.outputMode("append").foreachBatch(merge), checkpoint, trigger)
 

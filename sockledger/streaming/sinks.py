@@ -1,9 +1,9 @@
 """Replay-safe sinks for Structured Streaming queries.
 
-Micro-batch sinks here write each batch under its epoch id and overwrite it on a
-replay, so a batch that is re-run after a failure leaves the same files.  The
-final state of an ``update``-mode query is the newest row per key over all
-epochs.
+Micro-batch sinks here write each batch under its epoch id, in a fresh attempt
+folder; a batch that is re-run after a failure writes the same rows again and
+readers take one complete attempt per epoch.  The final state of an
+``update``-mode query is the newest row per key over all epochs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sockledger.streaming.attempts import ATTEMPT, children, first_complete, write_attempt
+
 EPOCH = "epoch"
 
 
@@ -21,19 +23,37 @@ def epoch_path(path: str, epoch_id: int) -> str:
     return f"{path.rstrip('/')}/{EPOCH}={epoch_id}"
 
 
+def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> str:
+    """Write one micro-batch's rows under its epoch, in a fresh attempt folder."""
+    return write_attempt(batch, epoch_path(path, epoch_id))
+
+
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each batch's rows under its epoch."""
+    """``foreachBatch`` function writing each batch's rows under its epoch."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_path(path, epoch_id))
+        write_epoch(batch, path, epoch_id)
 
     return write
 
 
+def read_epochs(spark: SparkSession, path: str) -> DataFrame:
+    """All epochs written under ``path``, one complete attempt each, with ``epoch``."""
+    chosen = []
+    for name in children(spark, path, f"{EPOCH}="):
+        attempt = first_complete(spark, f"{path.rstrip('/')}/{name}")
+        if attempt is not None:
+            chosen.append(attempt)
+    if not chosen:
+        raise FileNotFoundError(f"no complete micro-batch output under {path}")
+    rows = spark.read.option("basePath", path).parquet(*chosen)
+    return rows.drop(ATTEMPT).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: list[str],
                   columns: list[str]) -> DataFrame:
     """Newest value per key over all epochs written by :func:`epoch_writer`."""
-    rows = spark.read.parquet(path)
+    rows = read_epochs(spark, path)
     newest = F.max_by(F.struct(*columns), F.col(EPOCH)).alias("_v")
     return (rows.groupBy(*keys).agg(newest)
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns]))

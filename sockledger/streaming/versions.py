@@ -1,15 +1,18 @@
 """A table kept as numbered versions, one folder per version.
 
 Used for small keyed tables that a streaming job rewrites per micro-batch (the
-serving table, a leader): writing version ``n`` replaces only that folder, so
-replaying the batch that produced it is harmless, and readers pick the newest
-complete version.
+serving table, a leader).  Version ``n`` is written into a fresh attempt folder
+of ``version=n``, so replaying the batch that produced it adds an identical
+attempt instead of deleting anything, and readers take the newest version with
+a complete attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sockledger.streaming.attempts import children, first_complete, write_attempt
+
 PREFIX = "version="
 
 
@@ -17,23 +20,28 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{PREFIX}{version}"
 
 
+def write_version(df: DataFrame, path: str, version: int) -> str:
+    """Write ``df`` as version ``version`` (a fresh attempt of it)."""
+    return write_attempt(df, version_path(path, version))
+
+
 def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions (those with a success marker), ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
+    """Versions with at least one complete attempt, ascending."""
     versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(PREFIX):]))
+    for name in children(spark, path, PREFIX):
+        if first_complete(spark, f"{path.rstrip('/')}/{name}") is not None:
+            versions.append(int(name[len(PREFIX):]))
     return sorted(versions)
 
 
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """One complete attempt of a version."""
+    attempt = first_complete(spark, version_path(path, version))
+    if attempt is None:
+        raise FileNotFoundError(f"{path} has no complete version {version}")
+    return spark.read.parquet(attempt)
+
+
 def latest_version_before(spark: SparkSession, path: str, version: int) -> int:
     """The newest complete version lower than ``version``."""
     older = [v for v in list_versions(spark, path) if v < version]
@@ -45,7 +53,7 @@ def latest_version_before(spark: SparkSession, path: str, version: int) -> int:
 def write_initial(spark: SparkSession, initial: DataFrame, path: str) -> None:
     """Write ``initial`` as version 0 unless the table already has versions."""
     if not list_versions(spark, path):
-        initial.write.mode("overwrite").parquet(version_path(path, 0))
+        write_version(initial, path, 0)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -53,4 +61,4 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     versions = list_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"{path} has no complete version")
-    return spark.read.parquet(version_path(path, versions[-1]))
+    return read_version(spark, path, versions[-1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sockledger.plans import history, live, orders, pairs, serving
 from sockledger.sources.tables import read_table, table_path
 from sockledger.streaming import jobs
-from sockledger.streaming.sinks import latest_by_key, run_to_end
+from sockledger.streaming.sinks import latest_by_key, read_epochs, run_to_end
 from sockledger.streaming.versions import read_latest
 from tests.oracle import spark_rows
 
@@ -86,9 +86,9 @@ def test_ingest_survives_restart_and_redelivery(spark, odd, scratch_dir):
     parts[1].write.mode("append").parquet(target)
     parts[2].write.mode("append").parquet(target)
     run_to_end(jobs.ingest_records(stream(), "sale", f"{work}/orders", f"{work}/rejects", f"{work}/cp"))
-    landed = spark.read.parquet(f"{work}/orders").drop("epoch")
+    landed = read_epochs(spark, f"{work}/orders").drop("epoch")
     assert same_rows(landed, orders.parse_sale_records(spark, odd)) > 0
-    rejects = spark.read.parquet(f"{work}/rejects").drop("epoch")
+    rejects = read_epochs(spark, f"{work}/rejects").drop("epoch")
     expected = orders.record_rejects(spark, odd).where("stream = 'sale'")
     assert same_rows(rejects, expected) > 0
 
