@@ -141,3 +141,25 @@ def test_hourly_stream_drops_a_sale_once_its_hour_has_closed(spark, scratch_dir)
     batch = flag_late(orders_landed(spark.read.parquet(target)), Ranges((0, 3)))
     late = {r["offset"] for r in batch.where("late").collect()}
     assert late == {2, 3}
+
+
+def test_replayed_batches_add_attempts_and_read_once(spark, scratch_dir):
+    from sockledger.streaming.sinks import write_epoch
+    from sockledger.streaming.versions import list_versions, write_version
+
+    batch = spark.createDataFrame([("sale", 1), ("purchase", 2)], "stream string, orders long")
+    write_epoch(batch, f"{scratch_dir}/log", 0)
+    write_epoch(batch, f"{scratch_dir}/log", 0)  # the same micro-batch, replayed
+    write_epoch(batch.where("stream = 'sale'").selectExpr("stream", "orders + 10 AS orders"),
+                f"{scratch_dir}/log", 1)
+    rows = read_epochs(spark, f"{scratch_dir}/log")
+    assert rows.count() == 3
+    latest = {r["stream"]: r["orders"] for r in
+              latest_by_key(spark, f"{scratch_dir}/log", ["stream"], ["orders"]).collect()}
+    assert latest == {"sale": 11, "purchase": 2}
+
+    write_version(batch, f"{scratch_dir}/table", 0)
+    write_version(batch, f"{scratch_dir}/table", 3)
+    write_version(batch, f"{scratch_dir}/table", 3)
+    assert list_versions(spark, f"{scratch_dir}/table") == [0, 3]
+    assert read_latest(spark, f"{scratch_dir}/table").count() == 2
