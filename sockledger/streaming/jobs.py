@@ -38,20 +38,35 @@ JOIN_DELAY = "10 minutes"
 PAIR_DELAY = "10 minutes"
 
 
-def distinct_orders_stream(raw: DataFrame) -> DataFrame:
+def distinct_records_stream(raw: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each landed record once.
+
+    By default every record key stays in the state store, which is exact for
+    re-deliveries of any age.  With ``redelivery_window`` a key is kept only
+    that long in event time (``dropDuplicatesWithinWatermark``), bounding the
+    state; records older than the watermark are then dropped, so use it only
+    where late records may be discarded.
+    """
+    if redelivery_window is None:
+        return raw.dropDuplicates(RECORD_KEY)
+    return raw.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
+def distinct_orders_stream(raw: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Typed valid orders of a record stream, each landed record once."""
-    return orders_landed(raw.dropDuplicates(RECORD_KEY))
+    return orders_landed(distinct_records_stream(raw, redelivery_window))
 
 
 def ingest_records(raw: DataFrame, stream: str, orders_path: str, rejects_path: str,
-                   checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+                   checkpoint: str, trigger: str | None = None,
+                   redelivery_window: str | None = None) -> StreamingQuery:
     """Land a record stream as typed orders plus a rejects table with reasons.
 
     Every distinct record ends in exactly one of the two tables.  Each
     micro-batch is written under its epoch id; a replayed batch writes an
     identical attempt and readers (``sinks.read_epochs``) take one per epoch.
     """
-    distinct = raw.dropDuplicates(RECORD_KEY)
+    distinct = distinct_records_stream(raw, redelivery_window)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
@@ -97,12 +112,13 @@ def hourly(raw: DataFrame, name: str, sink: str, checkpoint: str,
 
 
 def unit_costs_by_type(purchases: DataFrame, sink: str, checkpoint: str,
-                       trigger: str | None = None, by: list[str] | None = None) -> StreamingQuery:
+                       trigger: str | None = None, by: list[str] | None = None,
+                       redelivery_window: str | None = None) -> StreamingQuery:
     """Running spend and units per sock type (or overall with ``by=[]``).
 
     Nothing is dropped as late.
     """
-    orders = distinct_orders_stream(purchases)
+    orders = distinct_orders_stream(purchases, redelivery_window)
     keys = ["item_type"] if by is None else by
     grouped = orders.groupBy(*keys) if keys else orders.groupBy()
     agg = grouped.agg(

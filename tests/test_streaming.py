@@ -163,3 +163,12 @@ def test_replayed_batches_add_attempts_and_read_once(spark, scratch_dir):
     write_version(batch, f"{scratch_dir}/table", 3)
     assert list_versions(spark, f"{scratch_dir}/table") == [0, 3]
     assert read_latest(spark, f"{scratch_dir}/table").count() == 2
+
+
+def test_bounded_redelivery_window_with_a_wide_window_is_exact(spark, odd, scratch_dir):
+    schema = read_table(spark, odd, "sale_records").schema
+    stream = spark.readStream.schema(schema).parquet(table_path(odd, "sale_records")[:-1] + "[t]")
+    run_to_end(jobs.ingest_records(stream, "sale", f"{scratch_dir}/orders", f"{scratch_dir}/rejects",
+                                   f"{scratch_dir}/cp", redelivery_window="1000 days"))
+    landed = read_epochs(spark, f"{scratch_dir}/orders").drop("epoch")
+    assert same_rows(landed, orders.parse_sale_records(spark, odd)) > 0
