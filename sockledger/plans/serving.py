@@ -6,11 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sockledger.operators.serving import SERVING_COLUMNS, merge_serving, serving_updates
 from sockledger.plans.common import SALES, SALES_CTE, landed_orders
+from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table
+from sockledger.streaming.jobs import upsert_serving_batch
+from sockledger.streaming.versions import read_latest, write_initial
 
 
 def serving_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """``serving_orders`` with each item's latest valid sale upserted by id."""
+    """Load every item's latest valid sale into a copy of ``serving_orders``.
+
+    The table is kept as versions in a fresh work folder: ``serving_orders`` is
+    version 0 and the whole sale history is merged in as one batch.
+    """
+    table = f"{new_work_dir(spark, 'serving-table')}/table"
+    write_initial(spark, read_table(spark, folder, "serving_orders"), table)
+    upsert_serving_batch(spark, table, landed_orders(spark, folder, SALES), 0)
+    return read_latest(spark, table).select(*SERVING_COLUMNS)
+
+
+def merged_serving_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The same merge as a lazy DataFrame, without writing the table."""
     updates = serving_updates(landed_orders(spark, folder, SALES))
     merged = merge_serving(read_table(spark, folder, "serving_orders"), updates)
     return merged.select(*SERVING_COLUMNS)

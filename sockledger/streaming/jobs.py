@@ -220,10 +220,20 @@ def serving_upsert(spark: SparkSession, sales: DataFrame, table_path: str, initi
     write_initial(spark, initial, table_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        target = epoch_id + 1
-        base = latest_version_before(spark, table_path, target)
-        current = read_version(spark, table_path, base)
-        merged = merge_serving(current, serving_updates(orders_landed(batch)))
-        write_version(merged, table_path, target)
+        upsert_serving_batch(spark, table_path, orders_landed(batch), epoch_id)
 
     return start(sales.writeStream.foreachBatch(merge), checkpoint, trigger)
+
+
+def upsert_serving_batch(spark: SparkSession, table_path: str, sales: DataFrame,
+                         batch_id: int) -> None:
+    """Merge one batch of typed sales into the versioned serving table.
+
+    The batch is reduced to one row per item, merged into the newest version
+    older than ``batch_id + 1`` and written as that version; applying the same
+    batch again yields the same version.
+    """
+    target = batch_id + 1
+    base = latest_version_before(spark, table_path, target)
+    merged = merge_serving(read_version(spark, table_path, base), serving_updates(sales))
+    write_version(merged, table_path, target)

@@ -172,3 +172,25 @@ def test_bounded_redelivery_window_with_a_wide_window_is_exact(spark, odd, scrat
                                    f"{scratch_dir}/cp", redelivery_window="1000 days"))
     landed = read_epochs(spark, f"{scratch_dir}/orders").drop("epoch")
     assert same_rows(landed, orders.parse_sale_records(spark, odd)) > 0
+
+
+def test_serving_upsert_is_idempotent_and_batch_split_invariant(spark, odd, scratch_dir):
+    from sockledger.operators.records import orders_landed
+    from sockledger.streaming.jobs import upsert_serving_batch
+    from sockledger.streaming.versions import write_initial
+
+    sales = orders_landed(read_table(spark, odd, "sale_records"))
+    initial = read_table(spark, odd, "serving_orders")
+    whole = f"{scratch_dir}/whole"
+    write_initial(spark, initial, whole)
+    upsert_serving_batch(spark, whole, sales, 0)
+    once = read_latest(spark, whole).select("id", "name", "type", "sale")
+    upsert_serving_batch(spark, whole, sales, 1)  # the same input again
+    assert same_rows(read_latest(spark, whole).select("id", "name", "type", "sale"), once) > 0
+
+    split = f"{scratch_dir}/split"
+    write_initial(spark, initial, split)
+    cut = sales.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).first()[0]
+    upsert_serving_batch(spark, split, sales.where(F.unix_micros("ts") < cut), 0)
+    upsert_serving_batch(spark, split, sales.where(F.unix_micros("ts") >= cut), 1)
+    assert same_rows(read_latest(spark, split).select("id", "name", "type", "sale"), once) > 0
