@@ -13,6 +13,7 @@ BASE = datetime(2026, 3, 2, 0, 0, 0)
 
 
 def _orders(rng, n, items):
+    """Made-up orders for the test."""
     rows = []
     for offset in range(n):
         # times cluster on multiples of 5 s, exactly on them or a microsecond off,

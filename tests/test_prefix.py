@@ -10,6 +10,7 @@ from sockledger.operators.prefix import Ranges, bucket_of, range_bounds, running
 
 
 def _rows(n=400, seed=7):
+    """Made-up rows for the test: key, order value, sequence, amount."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

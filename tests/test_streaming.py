@@ -147,6 +147,7 @@ def test_replayed_batches_add_attempts_and_read_once(spark, scratch_dir):
     from sockledger.streaming.sinks import write_epoch
     from sockledger.streaming.versions import list_versions, write_version
 
+    # made-up report rows for the test
     batch = spark.createDataFrame([("sale", 1), ("purchase", 2)], "stream string, orders long")
     write_epoch(batch, f"{scratch_dir}/log", 0)
     write_epoch(batch, f"{scratch_dir}/log", 0)  # the same micro-batch, replayed
