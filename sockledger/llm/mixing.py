@@ -9,7 +9,8 @@ its target at every moment; the mix is that order, cut at the total budget.
 Both orders are running sums over the whole table.  They are computed in slots:
 the shuffled order is a uniform hash and every stretch of virtual time serves
 about the same number of words, so slots of equal width hold equal work however
-large a source is.  A small table of slot totals supplies what precedes a slot.
+large a source is (far beyond the cut, where only large sources still queue, they
+widen).  A small table of slot totals supplies what precedes a slot.
 """
 
 from __future__ import annotations
@@ -98,7 +99,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
         .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
         .withColumn("finish", F.coalesce(F.try_divide(
             F.col("repeat") * F.col("source_size") + F.col("queued"), F.col("target")), F.lit(0.0)))
-        .withColumn("slot", F.floor(F.least("finish", F.lit(2.0)) * slots))
+        .withColumn("slot", F.floor(slots * F.when(F.col("finish") <= 2, F.col("finish")).otherwise(
+            1 + F.log2("finish"))))
     )
     mixed = _running(uses, [], "slot", ["finish", "source", "repeat", "turn", "doc_id", "size"], "position")
     return mixed.select("doc_id", "source", "size", "source_size", "target", "repeat", "position",
