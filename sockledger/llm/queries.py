@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sockledger.llm.bpe import round_trip_digests
+from sockledger.llm.languages import identify_languages, train_languages
+from sockledger.llm.length_buckets import top_products
 from sockledger.llm.mixing import mix_sources
+from sockledger.llm.one_bit_codes import nearest_by_codes
+from sockledger.llm.simhash import near_duplicates
 from sockledger.llm.url_filters import judge_urls, rule_table
 from sockledger.sources.tables import read_table
 
@@ -25,6 +29,29 @@ URL_RULES = [
 ]
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the near-duplicate group it belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=3)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding."""
+    return nearest_by_codes(read_table(spark, folder, "embeddings"), every=20, k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_languages(documents.where(~held_out))
+    return identify_languages(documents, model).withColumn("held_out", held_out)
+
+
+def top_quantized_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest whole-number products of every 100th embedding."""
+    return top_products(read_table(spark, folder, "embeddings"), every=100, k=10)
+
+
 def mixed_source_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Words the training mix takes from every document, and its source's target."""
     uses = mix_sources(read_table(spark, folder, "documents"))
