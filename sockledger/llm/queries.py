@@ -16,6 +16,8 @@ from sockledger.llm.languages import identify_languages, train_languages
 from sockledger.llm.length_buckets import top_products
 from sockledger.llm.mixing import mix_sources
 from sockledger.llm.one_bit_codes import nearest_by_codes
+from sockledger.llm.passages import shared_passages
+from sockledger.llm.quality import score_quality, train_quality
 from sockledger.llm.simhash import near_duplicates
 from sockledger.llm.url_filters import judge_urls, rule_table
 from sockledger.sources.tables import read_table
@@ -39,6 +41,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_by_codes(read_table(spark, folder, "embeddings"), every=20, k=20)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return shared_passages(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from heuristics over the same documents."""
+    documents = read_table(spark, folder, "documents")
+    return score_quality(documents, train_quality(documents))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from training."""
     documents = read_table(spark, folder, "documents")
