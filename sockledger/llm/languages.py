@@ -33,7 +33,7 @@ def codewords(languages: int, seed: int = 1) -> np.ndarray:
     """One row of +1 and -1 per language; every column has both."""
     if languages <= EXHAUSTIVE:
         columns = [(1, *rest) for rest in product((1, -1), repeat=max(0, languages - 1)) if -1 in rest]
-        return np.array(columns).reshape(-1, languages).T
+        return np.array(columns, int).reshape(len(columns), languages).T
     bits = 10 * int(np.ceil(np.log2(languages)))
     draws = np.random.default_rng(seed).choice([-1, 1], (200, languages, bits))
     apart = [np.min((bits - code @ code.T + 2 * bits * np.eye(languages)) / 2) for code in draws]
