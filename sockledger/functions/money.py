@@ -37,16 +37,13 @@ def unit_average(spend: Column, units: Column) -> Column:
 def ratio_to_cents(spend: Column, units: Column) -> Column:
     """``spend / units`` rounded half up (away from zero) to cents, exactly.
 
-    The quotient is formed on integer cents, so no intermediate rounding can
-    move a value across a half-cent boundary.  Null when ``units`` is 0.  Spend
-    beyond the range of 64-bit cents falls back to decimal division.
+    The quotient is formed on whole cents without a remainder, so no
+    intermediate rounding can move a value across a half-cent boundary.  Null
+    when ``units`` is 0.
     """
-    cents = (spend * 100).try_cast("bigint")
-    num = F.abs(cents)
-    den = F.abs(units.cast("bigint"))
-    twice = F.try_add(F.try_multiply(num, F.lit(2)), den)
-    magnitude = twice.try_cast("decimal(38,0)") / (den * 2).cast("decimal(38,0)")
-    exact = F.floor(magnitude) * F.signum(cents) * F.signum(units)
-    exact_cents = (exact.cast("decimal(38,0)") / 100).cast(MONEY)
-    fallback = F.round(spend / units, 2).cast(MONEY)
-    return F.when(units != 0, F.coalesce(F.when(twice.isNotNull(), exact_cents), fallback))
+    whole = lambda value: value.cast("decimal(38,0)")
+    twice = whole(F.abs(units.cast("bigint")) * 2)
+    doubled = whole(F.abs(spend) * 200) + twice / 2
+    cents = whole((doubled - doubled % F.when(twice != 0, twice)) / F.when(twice != 0, twice))
+    sign = F.when((spend < 0) == (units < 0), F.lit(1)).otherwise(F.lit(-1))
+    return (cents * sign / 100).cast(MONEY)

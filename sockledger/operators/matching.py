@@ -28,6 +28,8 @@ from sockledger.functions.time import floor_div
 from sockledger.schemas import MONEY, PAIR_KEY, PAIR_ORDER
 
 DEFAULT_WITHIN_SECONDS = 5
+#: Columns a pair takes over from its sale.
+LABELS = ("supplier_id", "supplier_name", "item_type")
 
 PAIR_COLUMNS = PAIR_KEY + [
     "ts", "item_id", "supplier_id", "supplier_name", "item_type",
@@ -40,11 +42,12 @@ PROFIT_COLUMNS = PAIR_KEY + [
 
 def match_orders(sales: DataFrame, purchases: DataFrame,
                  within_seconds: int = DEFAULT_WITHIN_SECONDS,
-                 distinct: bool = False) -> DataFrame:
+                 distinct: bool = False, labels: tuple[str, ...] = LABELS) -> DataFrame:
     """Every (sale, purchase) of one item with ``|p.ts - s.ts| <= within``.
 
     Set ``distinct=True`` when both inputs already hold one row per record;
-    otherwise re-delivered copies are dropped during the join's shuffle.
+    otherwise re-delivered copies are dropped during the join's shuffle.  That
+    needs every column there, so name the sale's ``labels`` a result uses.
     """
     within_us = int(within_seconds * 1_000_000)
     width = 2 * within_us
@@ -56,7 +59,7 @@ def match_orders(sales: DataFrame, purchases: DataFrame,
         F.col("partition").alias("sale_partition"),
         F.col("offset").alias("sale_offset"),
         F.col("ts").alias("sale_ts"),
-        "supplier_id", "supplier_name", "item_type",
+        *labels,
         F.col("price").alias("sale_price"),
         F.col("qty").alias("sale_qty"),
     )
@@ -81,8 +84,7 @@ def match_orders(sales: DataFrame, purchases: DataFrame,
     return s.join(p, cond, "inner").select(
         *PAIR_KEY,
         F.greatest("sale_ts", "purchase_ts").alias("ts"),
-        "item_id", "supplier_id", "supplier_name", "item_type",
-        "sale_price", "sale_qty", "purchase_price", "purchase_qty",
+        "item_id", *labels, "sale_price", "sale_qty", "purchase_price", "purchase_qty",
     )
 
 

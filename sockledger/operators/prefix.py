@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from sockledger.session import shuffle_partitions
 
-#: Quantile ranges cut by a binary search; finer buckets split each range evenly.
-MAX_RANGES = 1024
+#: Quantile ranges of every layout; buckets are equal slices of them.  The search
+#: for a range is compiled code, so their number stays small.
+RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -57,15 +58,14 @@ def bucket_count(spark: SparkSession) -> int:
 def range_bounds(sample_of: DataFrame, key: Column, buckets: int) -> Ranges:
     """A layout of about ``buckets`` balanced buckets for the values of an integer key.
 
-    Approximate quantiles are computed by a distributed aggregation and at most
-    ``MAX_RANGES + 1`` numbers reach the driver.  Any layout gives correct
-    results; a good one only balances the work.
+    Approximate quantiles are computed by a distributed aggregation and
+    ``RANGES + 1`` numbers reach the driver.  Any layout gives correct results; a
+    good one only balances the work.
     """
-    ranges = max(1, min(buckets, MAX_RANGES))
-    probs = [i / ranges for i in range(0, ranges + 1)]
+    probs = [i / RANGES for i in range(0, RANGES + 1)]
     values = (sample_of.select(key.cast("double").alias("_k"))
               .where(F.col("_k").isNotNull())
-              .approxQuantile("_k", probs, 1.0 / (4 * ranges)))
+              .approxQuantile("_k", probs, 1.0 / (4 * RANGES)))
     cuts = tuple(sorted({int(v) for v in values}))
     per_range = max(1, -(-buckets // max(1, len(cuts) - 1)))
     return Ranges(cuts, per_range)
@@ -88,7 +88,7 @@ def bucket_of(key: Column, ranges: Ranges) -> Column:
         return F.when(key >= F.lit(inner[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
 
     coarse = search(0, len(inner))
-    if ranges.per_range <= 1 or len(ranges.cuts) < 2:
+    if len(ranges.cuts) < 2:
         return coarse.cast("int")
     cuts = F.array(*[F.lit(c).cast("long") for c in ranges.cuts])
     low = F.element_at(cuts, coarse + 1)

@@ -14,22 +14,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sockledger.operators.matching import match_orders, pair_profit
+from sockledger.operators.matching import LABELS, match_orders, pair_profit
 from sockledger.operators.records import distinct_records, orders_landed
-from sockledger.sources.tables import read_table, spread_input
+from sockledger.sources.tables import read_table
 
 SALES = "sale_records"
 PURCHASES = "purchase_records"
 
 
-def landed_records(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A landed record table, spread over the cluster when it arrives in few splits."""
-    return spread_input(read_table(spark, folder, table))
-
-
 def landed_orders(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Typed orders of a record table, re-delivered copies still present."""
-    return orders_landed(landed_records(spark, folder, table))
+    return orders_landed(read_table(spark, folder, table))
 
 
 def distinct_orders(spark: SparkSession, folder: str, table: str,
@@ -42,10 +37,10 @@ def distinct_orders(spark: SparkSession, folder: str, table: str,
     return distinct_records(orders)
 
 
-def profit_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Matched pairs of the sale and purchase tables with revenue and profit."""
+def profit_pairs(spark: SparkSession, folder: str, labels: tuple[str, ...] = LABELS) -> DataFrame:
+    """Matched pairs of the sale and purchase tables with revenue, profit and the sale's ``labels``."""
     pairs = match_orders(landed_orders(spark, folder, SALES),
-                         landed_orders(spark, folder, PURCHASES))
+                         landed_orders(spark, folder, PURCHASES), labels=labels)
     return pair_profit(pairs)
 
 

@@ -65,7 +65,8 @@ def pair_history(spark: SparkSession, folder: str, by: list[str] | None = None,
     """Pairs with ``running_profit`` in pair order, overall or per ``by`` key."""
     by = list(by or [])
     cols = PAIR_ORDER + by + list(labels or []) + ["profit"]
-    return running(profit_pairs(spark, folder).select(*cols), order=PAIR_ORDER, bucket_key=ts_key(),
+    return running(profit_pairs(spark, folder, tuple(by + list(labels or []))).select(*cols),
+                   order=PAIR_ORDER, bucket_key=ts_key(),
                    bounds=time_bounds(spark, folder, SALES),
                    sums={"running_profit": "profit"}, by=by)
 

@@ -35,7 +35,7 @@ def hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Pair profit and pair count per clock hour of the later pair timestamp."""
-    return hourly_sum(profit_pairs(spark, folder), F.col("profit"), "profit", "pairs")
+    return hourly_sum(profit_pairs(spark, folder, labels=()), F.col("profit"), "profit", "pairs")
 
 
 def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,35 +29,35 @@ def pair_profit(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of pair profit over all pairs (not revenue minus expenses)."""
-    return matching.total_profit(profit_pairs(spark, folder))
+    return matching.total_profit(profit_pairs(spark, folder, labels=()))
 
 
 def profit_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative pair profit per sale-side sock type."""
-    return matching.profit_by_type(profit_pairs(spark, folder))
+    return matching.profit_by_type(profit_pairs(spark, folder, labels=("item_type",)))
 
 
 def profit_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative pair profit per sale-side supplier id, with its newest name."""
-    return matching.profit_by_supplier(profit_pairs(spark, folder)).select(
+    return matching.profit_by_supplier(profit_pairs(spark, folder, labels=("supplier_id", "supplier_name"))).select(
         "supplier_id", "supplier_name", "profit", "pairs")
 
 
 def profit_by_item(spark: SparkSession, folder: str) -> DataFrame:
     """Pair revenue, expense, profit and pair count per item id."""
-    return matching.profit_by_item(profit_pairs(spark, folder))
+    return matching.profit_by_item(profit_pairs(spark, folder, labels=()))
 
 
 def top_type_current(spark: SparkSession, folder: str) -> DataFrame:
     """The sock type with the highest final profit; ties to the first type by bytes."""
-    return (matching.profit_by_type(profit_pairs(spark, folder))
+    return (matching.profit_by_type(profit_pairs(spark, folder, labels=("item_type",)))
             .orderBy(F.col("profit").desc(), F.col("item_type").asc())
             .limit(1).select("item_type", "profit"))
 
 
 def top_supplier_current(spark: SparkSession, folder: str) -> DataFrame:
     """The supplier id with the highest final profit; ties to the smallest id."""
-    return (matching.profit_by_supplier(profit_pairs(spark, folder))
+    return (matching.profit_by_supplier(profit_pairs(spark, folder, labels=("supplier_id", "supplier_name")))
             .orderBy(F.col("profit").desc(), F.col("supplier_id").asc())
             .limit(1).select("supplier_id", "supplier_name", "profit"))
 
@@ -75,7 +75,7 @@ def type_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sock type: purchase spend, units and unit cost next to pair profit."""
     costs = amounts.unit_costs(
         distinct_orders(spark, folder, PURCHASES, ["item_type", "price", "qty"]), ["item_type"])
-    profit = matching.profit_by_type(profit_pairs(spark, folder))
+    profit = matching.profit_by_type(profit_pairs(spark, folder, labels=("item_type",)))
     return (costs.join(profit, "item_type", "full_outer")
             .select("item_type", "spend", "units", "avg_cost", "profit",
                     F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs")))

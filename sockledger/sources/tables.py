@@ -25,19 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than the cluster has cores.
-
-    A table held in a few large unsplittable files would otherwise be parsed by
-    a few tasks.  Tables with many files already arrive in many splits and are
-    left as they are, so this costs nothing at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _is_plain_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

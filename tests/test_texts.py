@@ -62,9 +62,11 @@ def test_sale_envelopes_carry_the_sale(spark, request, which):
 
 def test_ratio_rounds_half_up_exactly(spark):
     from sockledger.functions.money import ratio_to_cents
-    rows = [("0.05", 2), ("-0.05", 2), ("10.00", 3), ("-10.00", 3), ("1.00", -8), ("7.00", 0)]
+    rows = [("0.05", 2), ("-0.05", 2), ("10.00", 3), ("-10.00", 3), ("1.00", -8), ("7.00", 0),
+            ("15000.00", 3000001), ("15000.01", 3000001), ("123456789012345678901234567890.01", 2)]
     df = spark.createDataFrame(rows, "spend string, units bigint").select(
         ratio_to_cents(F.col("spend").cast("decimal(38,2)"), F.col("units")).alias("v"))
     got = [r["v"] for r in df.collect()]
     assert got == [Decimal("0.03"), Decimal("-0.03"), Decimal("3.33"), Decimal("-3.33"),
-                   Decimal("-0.13"), None]
+                   Decimal("-0.13"), None, Decimal("0.00"), Decimal("0.01"),
+                   Decimal("61728394506172839450617283945.01")]
