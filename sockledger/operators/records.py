@@ -70,9 +70,11 @@ def six_field_records(raw: DataFrame) -> DataFrame:
         "partition", "offset", "ts", "value"))
 
 
-def orders_landed(raw: DataFrame) -> DataFrame:
+def orders_landed(raw: DataFrame, *more: str) -> DataFrame:
     """Typed orders from valid records, re-delivered copies still present.
 
+    ``more`` names columns of ``raw`` to keep beside them.
+
     Validity is one pattern match (it runs as a scan filter); the typed fields
     are then cut from one split of the record, shared by all six columns.
     """
@@ -87,6 +89,7 @@ def orders_landed(raw: DataFrame) -> DataFrame:
         kind.alias("item_type"),
         text_to_cents(price).alias("price"),
         qty.try_cast("int").alias("qty"),
+        *more,
     )
 
 

@@ -1,179 +1,170 @@
 """Streaming queries over the record tables, run to the end of the available input.
 
-Each function reads the tables of ``folder`` as streams, runs the streaming job
-with a fresh checkpoint under the session's checkpoint folder until the
-available input is drained, and returns the job's final state as a batch
-DataFrame.  In production the same jobs run with a processing-time trigger over
-Kafka sources (``sockledger.sources.streams``).
+Each function reads the tables of ``folder`` as streams, runs the streaming jobs
+in a work folder until the available input is drained, and returns the final
+state as a batch DataFrame.  By default the work folder is a fresh one under the
+session's checkpoint folder; with an earlier one as ``work`` the jobs go on where
+they stopped.  In production the same jobs run with a processing-time trigger
+over Kafka sources (``sockledger.sources.streams``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sockledger.functions.money import unit_average
+from sockledger.operators.matching import PROFIT_COLUMNS
 from sockledger.operators.serving import SERVING_COLUMNS
 from sockledger.plans.common import PURCHASES, SALES
-from sockledger.schemas import PAIR_KEY
+from sockledger.schemas import ORDER_COLUMNS
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table, stream_table
-from sockledger.streaming import app, jobs, leader
-from sockledger.streaming.sinks import latest_by_key, read_epochs, run_to_end
-from sockledger.streaming.versions import read_latest
+from sockledger.streaming import app, jobs
+from sockledger.streaming.ingest import ingest
+from sockledger.streaming.store import Table, run_to_end
+
+STREAMS = {"sale": SALES, "purchase": PURCHASES}
+
 
+def _ingested(spark: SparkSession, folder: str, work: str, *streams: str) -> list[Table]:
+    """Drain record streams into ``work``; return their orders tables."""
+    run_to_end(*[ingest(spark, stream_table(spark, folder, STREAMS[stream]), stream, f"{work}/{stream}") for stream in streams])
+    return [Table(spark, f"{work}/{stream}/orders") for stream in streams]
 
-def _drop_epoch(df: DataFrame) -> DataFrame:
-    return df.drop("epoch")
 
+def _paired(spark: SparkSession, folder: str, work: str) -> Table:
+    """Drain both streams and the pair join into ``work``; return the stored pairs."""
+    sales, purchases = _ingested(spark, folder, work, "sale", "purchase")
+    pairs = Table(spark, f"{work}/pairs")
+    run_to_end(jobs.pair_orders(spark, sales, purchases, pairs, f"{work}/waiting", f"{work}/checkpoints/pairs"))
+    return pairs
 
-def ingest(spark: SparkSession, folder: str, table: str, stream: str, work: str) -> DataFrame:
-    """Run the ingest job for one record table into ``work``; return the orders table."""
-    run_to_end(jobs.ingest_records(stream_table(spark, folder, table), stream,
-                                   f"{work}/orders", f"{work}/rejects", f"{work}/checkpoint"))
-    return _drop_epoch(read_epochs(spark, f"{work}/orders"))
 
+def _state(spark: SparkSession, work: str, start: Callable[[Table, str], StreamingQuery]) -> DataFrame:
+    """Drain one report job and return its table."""
+    table = Table(spark, f"{work}/report")
+    run_to_end(start(table, f"{work}/checkpoints/report"))
+    return table.latest()
 
-def sale_records_ingest(spark: SparkSession, folder: str) -> DataFrame:
+
+def sale_records_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Typed sale orders landed by the ingest job (rejects go to their own table)."""
-    return ingest(spark, folder, SALES, "sale", new_work_dir(spark, "sale-ingest"))
+    return _ingested(spark, folder, work or new_work_dir(spark, "ingest"), "sale")[0].everything().select(*ORDER_COLUMNS)
 
 
-def purchase_records_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def purchase_records_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Typed purchase orders landed by the ingest job (rejects go to their own table)."""
-    return ingest(spark, folder, PURCHASES, "purchase", new_work_dir(spark, "purchase-ingest"))
+    return _ingested(spark, folder, work or new_work_dir(spark, "ingest"), "purchase")[0].everything().select(*ORDER_COLUMNS)
+
 
+def stream_record_rejects(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Records of both streams that the ingest jobs set aside, with the first reason."""
+    work = work or new_work_dir(spark, "ingest")
+    _ingested(spark, folder, work, "sale", "purchase")
+    sales, purchases = (Table(spark, f"{work}/{stream}/rejects").everything() for stream in STREAMS)
+    return sales.unionByName(purchases)
 
-def stream_totals(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_totals(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live revenue and expense totals."""
-    work = new_work_dir(spark, "totals")
-    run_to_end(jobs.totals(stream_table(spark, folder, SALES), stream_table(spark, folder, PURCHASES),
-                           f"{work}/out", f"{work}/checkpoint"))
-    return latest_by_key(spark, f"{work}/out", ["stream"], ["amount", "orders"])
+    work = work or new_work_dir(spark, "totals")
+    orders = dict(zip(STREAMS, _ingested(spark, folder, work, *STREAMS)))
+    return _state(spark, work, lambda *to: jobs.totals(orders, *to)).select("stream", "amount", "orders")
 
 
-def _hourly(spark: SparkSession, folder: str, table: str, name: str) -> DataFrame:
-    work = new_work_dir(spark, f"hourly-{name}")
-    run_to_end(jobs.hourly(stream_table(spark, folder, table), name, f"{work}/out",
-                           f"{work}/checkpoint"))
-    return latest_by_key(spark, f"{work}/out", ["window_start"], ["window_end", name, "orders"])
+def _hourly(spark: SparkSession, folder: str, stream: str, name: str, work: str | None) -> DataFrame:
+    work = work or new_work_dir(spark, "hourly")
+    orders, = _ingested(spark, folder, work, stream)
+    return _state(spark, work, lambda *to: jobs.hourly(orders, name, *to)).select("window_start", "window_end", name, "orders")
 
 
-def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_revenue(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live hourly revenue (no grace for late sales)."""
-    return _hourly(spark, folder, SALES, "revenue")
+    return _hourly(spark, folder, "sale", "revenue", work)
 
 
-def stream_hourly_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_expenses(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live hourly expenses (no grace for late purchases)."""
-    return _hourly(spark, folder, PURCHASES, "expense")
+    return _hourly(spark, folder, "purchase", "expense", work)
 
 
-def stream_avg_cost_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Final state of the live unit cost per sock type."""
-    work = new_work_dir(spark, "unit-costs")
-    run_to_end(jobs.unit_costs_by_type(stream_table(spark, folder, PURCHASES),
-                                       f"{work}/out", f"{work}/checkpoint"))
-    state = latest_by_key(spark, f"{work}/out", ["item_type"], ["spend", "units"])
-    return state.withColumn("avg_cost", unit_average(F.col("spend"), F.col("units")))
+def _unit_costs(spark: SparkSession, folder: str, by: list[str], work: str | None) -> DataFrame:
+    work = work or new_work_dir(spark, "unit-costs")
+    orders, = _ingested(spark, folder, work, "purchase")
+    state = _state(spark, work, lambda *to: jobs.unit_costs(orders, by, *to))
+    return state.select(*by, "spend", "units", unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
 
 
-def store_pairs(spark: SparkSession, folder: str, work: str) -> str:
-    """Run the streaming pair join over the record tables; return the pairs path."""
-    pairs_path = f"{work}/pairs"
-    run_to_end(jobs.match_orders(stream_table(spark, folder, SALES),
-                                 stream_table(spark, folder, PURCHASES),
-                                 pairs_path, f"{work}/checkpoint-pairs"))
-    return pairs_path
+def stream_avg_cost_by_type(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Final state of the live unit cost per sock type."""
+    return _unit_costs(spark, folder, ["item_type"], work)
 
 
-def _pair_stream(spark: SparkSession, pairs_path: str) -> DataFrame:
-    schema = spark.read.parquet(pairs_path).schema
-    return spark.readStream.schema(schema).parquet(pairs_path)
+def stream_avg_cost(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Final state of the live overall unit cost over all purchases."""
+    return _unit_costs(spark, folder, [], work)
 
 
-def stream_match_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_match_orders(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The pairs stored by the streaming join."""
-    work = new_work_dir(spark, "pairs")
-    pairs = spark.read.parquet(store_pairs(spark, folder, work))
-    return pairs.select(*PAIR_KEY, "ts", "item_id", "supplier_name", "item_type",
-                        "revenue", "expense", "profit")
+    return _paired(spark, folder, work or new_work_dir(spark, "pairs")).everything().select(*PROFIT_COLUMNS)
 
 
-def stream_avg_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """Final state of the live overall unit cost over all purchases."""
-    work = new_work_dir(spark, "unit-cost")
-    run_to_end(jobs.unit_costs_by_type(stream_table(spark, folder, PURCHASES),
-                                       f"{work}/out", f"{work}/checkpoint", by=[]))
-    state = read_epochs(spark, f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
-    return state.select("spend", "units",
-                        unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
+def _profits(spark: SparkSession, folder: str, by: str | None, work: str | None) -> DataFrame:
+    work = work or new_work_dir(spark, "profits")
+    pairs = _paired(spark, folder, work)
+    return _state(spark, work, lambda *to: jobs.profits(pairs, by, *to))
 
 
-def stream_total_profit(spark: SparkSession, folder: str) -> DataFrame:
+def stream_total_profit(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live total profit and pair count over the stored pairs."""
-    work = new_work_dir(spark, "total-profit")
-    pairs_path = store_pairs(spark, folder, work)
-    run_to_end(jobs.pair_totals(_pair_stream(spark, pairs_path), f"{work}/out",
-                                f"{work}/checkpoint"))
-    state = read_epochs(spark, f"{work}/out").orderBy(F.col("epoch").desc()).limit(1)
-    return state.select("profit", "pairs")
+    return _profits(spark, folder, None, work).select("profit", "pairs")
 
 
-def stream_hourly_profit(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_profit(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live hourly profit over the stored pairs."""
-    work = new_work_dir(spark, "hourly-profit")
-    pairs_path = store_pairs(spark, folder, work)
-    run_to_end(jobs.hourly_profit(_pair_stream(spark, pairs_path), f"{work}/out",
-                                  f"{work}/checkpoint"))
-    return latest_by_key(spark, f"{work}/out", ["window_start"], ["window_end", "profit", "pairs"])
+    return _profits(spark, folder, "hour", work).select("window_start", "window_end", "profit", "pairs")
 
 
-def stream_profit_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+def stream_profit_by_supplier(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live profit per supplier id over the stored pairs."""
-    work = new_work_dir(spark, "supplier-profit")
-    pairs_path = store_pairs(spark, folder, work)
-    run_to_end(jobs.profit_by_supplier(_pair_stream(spark, pairs_path), f"{work}/out",
-                                       f"{work}/checkpoint"))
-    return latest_by_key(spark, f"{work}/out", ["supplier_id"], ["supplier_name", "profit", "pairs"])
+    return _profits(spark, folder, "supplier", work).select(
+        "supplier_id", F.col("last.supplier_name").alias("supplier_name"), "profit", "pairs")
 
 
-def _leader(spark: SparkSession, folder: str, key: str, key_type: str,
-            label: str | None) -> DataFrame:
-    work = new_work_dir(spark, f"leader-{key}")
-    pairs_path = store_pairs(spark, folder, work)
-    run_to_end(leader.leader(spark, _pair_stream(spark, pairs_path), key, key_type, label,
-                             f"{work}/out", f"{work}/checkpoint"))
-    return leader.leader_result(read_latest(spark, f"{work}/out/leader"), key, label)
+def _leader(spark: SparkSession, folder: str, key: str, label: str, work: str | None) -> DataFrame:
+    work = work or new_work_dir(spark, "leader")
+    pairs = _paired(spark, folder, work)
+    return jobs.leader(_state(spark, work, lambda *to: jobs.peaks(pairs, key, label, *to)))
 
 
-def stream_top_type(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_type(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live high-water-mark leader among sock types."""
-    return _leader(spark, folder, "item_type", "string", None)
+    return _leader(spark, folder, "item_type", "item_type", work).select("item_type", F.col("peak.value").alias("profit"))
 
 
-def stream_top_supplier(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_supplier(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live high-water-mark leader among supplier ids."""
-    return _leader(spark, folder, "supplier_id", "bigint", "supplier_name")
+    return _leader(spark, folder, "supplier_id", "supplier_name", work).select(
+        "supplier_id", F.col("peak.label").alias("supplier_name"), F.col("peak.value").alias("profit"))
 
 
-def stream_serving_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_serving_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The serving table kept current from the sale stream, after the input is drained."""
-    work = new_work_dir(spark, "serving")
-    initial = read_table(spark, folder, "serving_orders")
-    run_to_end(jobs.serving_upsert(spark, stream_table(spark, folder, SALES), f"{work}/table",
-                                   initial, f"{work}/checkpoint"))
-    return read_latest(spark, f"{work}/table").select(*SERVING_COLUMNS)
-
-
-def order_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every live report over the record streams; return each report's latest message.
-
-    Running the function again on the same work folder resumes every query
-    from its checkpoint.
-    """
-    work = new_work_dir(spark, "reports")
-    app.run_reports(spark, lambda: stream_table(spark, folder, SALES),
-                    lambda: stream_table(spark, folder, PURCHASES),
-                    read_table(spark, folder, "serving_orders"), work)
-    return app.final_messages(spark, work)
+    work = work or new_work_dir(spark, "serving")
+    sales, = _ingested(spark, folder, work, "sale")
+    jobs.start_serving(Table(spark, f"{work}/report"), read_table(spark, folder, "serving_orders"))
+    return _state(spark, work, lambda *to: jobs.serving(sales, *to)).select(*SERVING_COLUMNS)
+
+
+def order_reports_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Run every live report over the record streams; return the messages of the aggregate reports."""
+    work = work or new_work_dir(spark, "reports")
+    app.drain_reports(spark, stream_table(spark, folder, SALES), stream_table(spark, folder, PURCHASES),
+                      read_table(spark, folder, "serving_orders"), work)
+    return app.published(spark, work, ["totals", "total_profit", "avg_cost", "avg_cost_by_type", "hourly_revenue",
+                                       "hourly_expenses", "hourly_profit", "top_type", "top_supplier"])

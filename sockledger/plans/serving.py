@@ -8,20 +8,20 @@ from sockledger.operators.serving import SERVING_COLUMNS, merge_serving, serving
 from sockledger.plans.common import SALES, SALES_CTE, landed_orders
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table
-from sockledger.streaming.jobs import upsert_serving_batch
-from sockledger.streaming.versions import read_latest, write_initial
+from sockledger.streaming.jobs import start_serving, upsert_serving
+from sockledger.streaming.store import Table
 
 
 def serving_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load every item's latest valid sale into a copy of ``serving_orders``.
 
     The table is kept as versions in a fresh work folder: ``serving_orders`` is
-    version 0 and the whole sale history is merged in as one batch.
+    the first version and the whole sale history is merged in as one batch.
     """
-    table = f"{new_work_dir(spark, 'serving-table')}/table"
-    write_initial(spark, read_table(spark, folder, "serving_orders"), table)
-    upsert_serving_batch(spark, table, landed_orders(spark, folder, SALES), 0)
-    return read_latest(spark, table).select(*SERVING_COLUMNS)
+    table = Table(spark, f"{new_work_dir(spark, 'serving-table')}/table")
+    start_serving(table, read_table(spark, folder, "serving_orders"))
+    upsert_serving(table, landed_orders(spark, folder, SALES), 0)
+    return table.latest().select(*SERVING_COLUMNS)
 
 
 def merged_serving_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,16 @@ def jdbc_snapshot(spark: SparkSession, url: str, table: str | None = None,
     return reader.load()
 
 
+#: Column types of tables created for an upsert, by Spark type.
+COLUMN_TYPES = {"string": "text", "double": "double precision", "bigint": "bigint", "int": "integer", "timestamp": "timestamp"}
+
+
+def create_statement(table: str, columns: list[tuple[str, str]], key: str) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` with ``columns`` (name, type) and a primary key."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in columns)
+    return f"CREATE TABLE IF NOT EXISTS {table} ({fields}, PRIMARY KEY ({key}))"
+
+
 def upsert_statement(table: str, staging: str, columns: list[str], key: str) -> str:
     """``INSERT ... ON CONFLICT (key) DO UPDATE`` from the staging table."""
     cols = ", ".join(columns)
@@ -45,7 +55,10 @@ def upsert_statement(table: str, staging: str, columns: list[str], key: str) ->
 
 def jdbc_upsert(spark: SparkSession, batch: DataFrame, url: str, table: str,
                 properties: dict[str, str], key: str = "id") -> None:
-    """Merge ``batch`` (one row per ``key``) into ``table`` through a staging table."""
+    """Merge ``batch`` (one row per ``key``) into ``table`` through a staging table.
+
+    The table is created if it does not exist.
+    """
     staging = f"{table}_staging"
     batch.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", staging) \
         .options(**properties).save()
@@ -57,6 +70,7 @@ def jdbc_upsert(spark: SparkSession, batch: DataFrame, url: str, table: str,
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
+        stmt.executeUpdate(create_statement(table, [(c, COLUMN_TYPES.get(t, t)) for c, t in batch.dtypes], key))
         stmt.executeUpdate(upsert_statement(table, staging, batch.columns, key))
         stmt.close()
     finally:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sockledger.operators.catalog import FEED_TOPICS, catalog_envelopes, catalog_join
 from sockledger.sources.streams import write_topics
-from sockledger.streaming.attempts import new_attempt
+from sockledger.streaming.store import Table
 
 Reader = Callable[[], DataFrame]
 
@@ -34,24 +34,27 @@ def snapshot_messages(socks: DataFrame, suppliers: DataFrame,
     return out
 
 
-def publish_snapshot(socks: DataFrame, suppliers: DataFrame, path: str, snapshot: int,
+def publish_snapshot(socks: DataFrame, suppliers: DataFrame, feed: Table, snapshot: int,
                      servers: str | None = None) -> None:
-    """Publish one snapshot (to Kafka, or as files under ``path/snapshot=<n>``).
+    """Publish one snapshot to both topics: into the ``feed`` table, and to Kafka if given.
 
-    A replayed snapshot is written as a new attempt next to the first one.
+    A snapshot that is published again changes nothing in the table.
     """
-    folder = new_attempt(f"{path.rstrip('/')}/snapshot={snapshot}")
-    write_topics(snapshot_messages(socks, suppliers), folder, servers)
+    messages = snapshot_messages(socks, suppliers)
+    feed.append(messages, snapshot)
+    if servers:
+        write_topics(messages, feed.path, servers)
 
 
 def catalog_feed_stream(spark: SparkSession, socks: Reader, suppliers: Reader, path: str,
                         checkpoint: str, interval: str = "5 seconds",
                         servers: str | None = None) -> StreamingQuery:
     """Republish the joined catalog every ``interval`` until the query is stopped."""
+    feed = Table(spark, path)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def publish(_: DataFrame, epoch_id: int) -> None:
-        publish_snapshot(socks(), suppliers(), path, epoch_id, servers)
+        publish_snapshot(socks(), suppliers(), feed, epoch_id, servers)
 
     return (ticks.writeStream.foreachBatch(publish)
             .option("checkpointLocation", checkpoint)

@@ -1,239 +1,188 @@
-"""Continuously running jobs over the sale and purchase streams.
-
-Each job takes streaming DataFrames of landed records (``partition, offset, ts,
-value``; from Kafka or a file source), reuses the batch operators for its
-transformations and writes through a replay-safe sink with a checkpoint, so it
-can be stopped and restarted without losing or double-counting rows.
-
-* Re-delivered records are dropped with a streaming ``dropDuplicates`` on
-  ``(partition, offset)``.  Its state holds one key per record; it lives in the
-  RocksDB state store and is spread over the shuffle partitions.
-* The hourly reports watermark the event time with no grace, so an hour stops
-  changing once the stream has moved past it.
-* The pair join is Spark's stream-stream interval join: both sides are
-  watermarked and join state is discarded once a record can no longer match.
-  Pairs are stored once, in an append-only Parquet table, and the profit reports
-  read that table as a stream of their own (a join's output cannot feed an
-  aggregation in the same query).
+"""Reports kept current from the stored orders and pairs.
+
+Each job follows tables that other jobs append to, and folds what is new into its
+own versioned table with the batch operators.  Sums, maxima and latest rows
+combine in any grouping, so the table does not depend on how records fell into
+micro-batches.  Rows carry ``changed``, the micro-batch that last touched them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sockledger.functions.time import HOUR, floor_div
-from sockledger.operators.formats import order_message
-from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS, pair_profit
-from sockledger.operators.records import orders_landed, rejects_landed
+from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS, match_orders, pair_profit
+from sockledger.operators.prefix import bucket_count, range_bounds, running
 from sockledger.operators.serving import merge_serving, serving_updates
-from sockledger.schemas import MONEY, PAIR_ORDER, RECORD_KEY
-from sockledger.streaming.sinks import epoch_writer, start, write_epoch
-from sockledger.streaming.versions import latest_version_before, read_version, write_initial, write_version
+from sockledger.schemas import MONEY, ORDER_COLUMNS, ORDERS, PAIR_ORDER
+from sockledger.streaming.store import BUCKET, INITIAL, Table, follow
 
-#: Event-time delay of the pair join; covers skew between stream partitions.
-JOIN_DELAY = "10 minutes"
-#: Event-time delay for reports over stored pairs: join tolerance plus input delay.
-PAIR_DELAY = "10 minutes"
+#: Width of the time slots in which orders wait for their counterparts.
+SLOT_MICROS = 15 * 60 * 1_000_000
+#: Parts of the serving table; a micro-batch rewrites those it has items of.
+SERVING_BUCKETS = 64
 
 
-def distinct_records_stream(raw: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Each landed record once.
+def _amount() -> Column:
+    return (F.col("price") * F.col("qty")).cast(MONEY)
 
-    By default every record key stays in the state store, which is exact for
-    re-deliveries of any age.  With ``redelivery_window`` a key is kept only
-    that long in event time (``dropDuplicatesWithinWatermark``), bounding the
-    state; records older than the watermark are then dropped, so use it only
-    where late records may be discarded.
-    """
-    if redelivery_window is None:
-        return raw.dropDuplicates(RECORD_KEY)
-    return raw.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(RECORD_KEY)
 
+def _add(table: Table, delta: DataFrame, epoch: int, keys: list[str], sums: dict[str, object], latest: str | None = None) -> None:
+    """Add ``delta``'s sums to the table's, key by key; ``latest`` keeps its greatest value."""
+    rows, before = delta.withColumn("changed", F.lit(epoch)), table.rows(epoch - 1)
+    rows = rows if before is None else before.unionByName(rows)
+    table.replace(rows.groupBy(*keys).agg(
+        *[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()],
+        *([F.max(latest).alias(latest)] if latest else []), F.max("changed").alias("changed")), epoch)
+    table.drop_superseded(epoch)
 
-def distinct_orders_stream(raw: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Typed valid orders of a record stream, each landed record once."""
-    return orders_landed(distinct_records_stream(raw, redelivery_window))
 
+def totals(orders: dict[str, Table], table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Running ``amount`` and ``orders`` per stream; ``orders`` holds each stream's orders by its name."""
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        for place, (stream, rows) in enumerate(sorted(new.items())):
+            part = rows.select(F.lit(stream).alias("stream"), _amount().alias("amount"), F.lit(1).alias("orders"))
+            delta = part if place == 0 else delta.unionByName(part)
+        _add(table, delta, epoch, ["stream"], {"amount": MONEY, "orders": "bigint"})
 
-def ingest_records(raw: DataFrame, stream: str, orders_path: str, rejects_path: str,
-                   checkpoint: str, trigger: str | None = None,
-                   redelivery_window: str | None = None) -> StreamingQuery:
-    """Land a record stream as typed orders plus a rejects table with reasons.
+    return follow(orders, update, checkpoint, trigger)
 
-    Every distinct record ends in exactly one of the two tables.  Each
-    micro-batch is written under its epoch id; a replayed batch writes an
-    identical attempt and readers (``sinks.read_epochs``) take one per epoch.
-    """
-    distinct = distinct_records_stream(raw, redelivery_window)
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            write_epoch(orders_landed(batch), orders_path, epoch_id)
-            write_epoch(rejects_landed(batch, stream), rejects_path, epoch_id)
-        finally:
-            batch.unpersist()
+def hourly(orders: Table, name: str, table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Amount ``name`` and order count per clock hour.
 
-    return start(distinct.writeStream.foreachBatch(write), checkpoint, trigger)
+    An hour is closed to a record once its own stream partition had passed the
+    hour's end in an earlier micro-batch.
+    """
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        rows = new["orders"].withColumn("hour", F.window("ts", HOUR))
+        on_time = rows.where(F.col("seen_ts").isNull() | (F.col("seen_ts") < F.col("hour.end")))
+        _add(table, on_time.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
+                                   _amount().alias(name), F.lit(1).alias("orders")),
+             epoch, ["window_start", "window_end"], {name: MONEY, "orders": "bigint"})
 
+    return follow({"orders": orders}, update, checkpoint, trigger)
 
-def totals(sales: DataFrame, purchases: DataFrame, sink: str, checkpoint: str,
-           trigger: str | None = None) -> StreamingQuery:
-    """Running total amount and order count per stream ('sale', 'purchase')."""
-    def amounts(raw: DataFrame, label: str) -> DataFrame:
-        return orders_landed(raw).select(
-            F.lit(label).alias("stream"), *RECORD_KEY,
-            (F.col("price") * F.col("qty")).cast(MONEY).alias("amount"))
 
-    both = amounts(sales, "sale").unionByName(amounts(purchases, "purchase"))
-    agg = (both.dropDuplicates(["stream"] + RECORD_KEY).groupBy("stream")
-           .agg(F.sum("amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("orders")))
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-    return start(writer, checkpoint, trigger)
+def unit_costs(purchases: Table, by: list[str], table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Running ``spend`` and ``units``, per ``by`` or overall."""
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        _add(table, new["purchases"].select(*by, _amount().alias("spend"), F.col("qty").alias("units")),
+             epoch, by, {"spend": MONEY, "units": "bigint"})
 
+    return follow({"purchases": purchases}, update, checkpoint, trigger)
 
-def hourly(raw: DataFrame, name: str, sink: str, checkpoint: str,
-           trigger: str | None = None, grace: str = "0 seconds") -> StreamingQuery:
-    """Amount and order count per clock hour, updated while the hour is open.
 
-    With no grace an hour is closed as soon as the stream's event time reaches
-    its end; orders arriving for it afterwards are dropped.
-    """
-    orders = distinct_orders_stream(raw.withWatermark("ts", grace))
-    agg = (orders.groupBy(F.window("ts", HOUR).alias("_w"))
-           .agg(F.sum((F.col("price") * F.col("qty")).cast(MONEY)).cast(MONEY).alias(name),
-                F.count(F.lit(1)).alias("orders"))
-           .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                   name, "orders"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-    return start(writer, checkpoint, trigger)
-
-
-def unit_costs_by_type(purchases: DataFrame, sink: str, checkpoint: str,
-                       trigger: str | None = None, by: list[str] | None = None,
-                       redelivery_window: str | None = None) -> StreamingQuery:
-    """Running spend and units per sock type (or overall with ``by=[]``).
-
-    Nothing is dropped as late.
+def pair_orders(spark: SparkSession, sales: Table, purchases: Table, pairs: Table, waiting: str, checkpoint: str,
+                trigger: str | None = None, within_seconds: int = DEFAULT_WITHIN_SECONDS) -> StreamingQuery:
+    """Append every sale and purchase of one item within ``within_seconds`` to ``pairs``, once.
+
+    Orders wait under ``waiting`` in slots of time.  A micro-batch meets the slots
+    around its own orders and leaves all others alone, so no pair is lost however
+    late or unevenly the stream partitions arrive, and old slots cost nothing.
     """
-    orders = distinct_orders_stream(purchases, redelivery_window)
-    keys = ["item_type"] if by is None else by
-    grouped = orders.groupBy(*keys) if keys else orders.groupBy()
-    agg = grouped.agg(
-        F.sum((F.col("price") * F.col("qty")).cast(MONEY)).cast(MONEY).alias("spend"),
-        F.sum(F.col("qty").cast("bigint")).alias("units"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-    return start(writer, checkpoint, trigger)
-
-
-def match_orders(sales: DataFrame, purchases: DataFrame, pairs_path: str, checkpoint: str,
-                 trigger: str | None = None, within_seconds: int = DEFAULT_WITHIN_SECONDS,
-                 delay: str = JOIN_DELAY) -> StreamingQuery:
-    """Store every sale and purchase of one item within ``within_seconds``.
-
-    As in the batch join, the join key includes a time bucket of width
-    ``2 x within`` (each purchase is sent to the two buckets its window
-    covers), so the join state a new row is compared with holds only rows of
-    the same item from the same few seconds, however popular the item.
-
-    The file sink commits each batch's files through its log, so the stored
-    pairs are exactly-once across restarts.
+    stores = {name: Table(spark, f"{waiting}/{name}") for name in ("sales", "purchases")}
+    slot = lambda shift=0: floor_div(F.unix_micros("ts") + shift * within_seconds * 1_000_000, SLOT_MICROS)
+
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        empty = spark.createDataFrame([], ORDERS)
+        fresh = {name: new[name].select(*ORDER_COLUMNS) if name in new else empty for name in stores}
+        around = {name: [row[0] for row in rows.select(F.explode(F.array(slot(-1), slot(), slot(1)))).distinct().collect()]
+                  for name, rows in fresh.items()}
+        waited = {name: stores[name].rows(epoch - 1, around[other]) or empty
+                  for name, other in (("sales", "purchases"), ("purchases", "sales"))}
+        match = partial(match_orders, within_seconds=within_seconds, distinct=True)
+        found = match(fresh["sales"], waited["purchases"].unionByName(fresh["purchases"])).unionByName(
+            match(waited["sales"], fresh["purchases"]))
+        pairs.append(pair_profit(found).select(*PROFIT_COLUMNS, "supplier_id"), epoch)
+        for name, store in stores.items():
+            slots = [row[0] for row in fresh[name].select(slot()).distinct().collect()]
+            kept = (store.rows(epoch - 1, slots) or empty).unionByName(fresh[name])
+            store.replace(kept.withColumn(BUCKET, slot()), epoch, slots)
+            store.drop_superseded(epoch)
+
+    return follow({"sales": sales, "purchases": purchases}, update, checkpoint, trigger)
+
+
+def profits(pairs: Table, by: str | None, table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Running ``profit`` and ``pairs``: overall, per clock ``hour``, or per ``supplier`` with its latest name."""
+    keys = {None: [], "hour": ["window_start", "window_end"], "supplier": ["supplier_id"]}[by]
+
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        hour = F.window("ts", HOUR)
+        rows = new["pairs"].withColumns({"window_start": hour.start, "window_end": hour.end, "pairs": F.lit(1),
+                                         "last": F.struct(*PAIR_ORDER, "supplier_name")})
+        latest = "last" if by == "supplier" else None
+        _add(table, rows.select(*keys, "profit", "pairs", *filter(None, [latest])), epoch, keys,
+             {"profit": MONEY, "pairs": "bigint"}, latest)
+
+    return follow({"pairs": pairs}, update, checkpoint, trigger)
+
+
+def peaks(pairs: Table, key: str, label: str, table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Per ``key`` the running profit ``total`` and the highest value it ever had.
+
+    A micro-batch's own running values start from the total before it.  ``peak``
+    holds that value, when it was reached (micro-batch and pair, negated so that
+    the greatest ``peak`` is the earliest of equal ones) and the pair's ``label``.
     """
-    within_us = int(within_seconds) * 1_000_000
-    width = 2 * within_us
-    s_us = F.unix_micros(F.col("ts"))
-    s = distinct_orders_stream(sales.withWatermark("ts", delay)).select(
-        F.col("item_id"), floor_div(s_us, width).alias("_tb"),
-        F.col("partition").alias("sale_partition"), F.col("offset").alias("sale_offset"),
-        F.col("ts").alias("sale_ts"), "supplier_id", "supplier_name", "item_type",
-        F.col("price").alias("sale_price"), F.col("qty").alias("sale_qty"))
-    p = distinct_orders_stream(purchases.withWatermark("ts", delay)).select(
-        F.col("item_id").alias("_p_item"),
-        F.explode(F.array(floor_div(s_us - within_us, width),
-                          floor_div(s_us + within_us, width))).alias("_p_tb"),
-        F.col("partition").alias("purchase_partition"), F.col("offset").alias("purchase_offset"),
-        F.col("ts").alias("purchase_ts"),
-        F.col("price").alias("purchase_price"), F.col("qty").alias("purchase_qty"))
-    within = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
-    cond = ((s["item_id"] == p["_p_item"]) & (s["_tb"] == p["_p_tb"])
-            & (p["purchase_ts"] >= s["sale_ts"] - within)
-            & (p["purchase_ts"] <= s["sale_ts"] + within))
-    joined = s.join(p, cond, "inner").select(
-        "sale_partition", "sale_offset", "purchase_partition", "purchase_offset",
-        F.greatest("sale_ts", "purchase_ts").alias("ts"), "item_id", "supplier_id",
-        "supplier_name", "item_type", "sale_price", "sale_qty", "purchase_price", "purchase_qty")
-    stored = pair_profit(joined).select(*PROFIT_COLUMNS, "supplier_id")
-    writer = stored.writeStream.format("parquet").option("path", pairs_path).outputMode("append")
-    return start(writer, checkpoint, trigger)
-
-
-def hourly_profit(pairs: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
-                  delay: str = PAIR_DELAY) -> StreamingQuery:
-    """Pair profit per clock hour of the pair timestamp, from the stored pairs."""
-    agg = (pairs.withWatermark("ts", delay).groupBy(F.window("ts", HOUR).alias("_w"))
-           .agg(F.sum("profit").cast(MONEY).alias("profit"), F.count(F.lit(1)).alias("pairs"))
-           .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                   "profit", "pairs"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-    return start(writer, checkpoint, trigger)
-
-
-def pair_totals(pairs: DataFrame, sink: str, checkpoint: str,
-                trigger: str | None = None) -> StreamingQuery:
-    """Running total profit and pair count over the stored pairs."""
-    agg = pairs.groupBy().agg(F.sum("profit").cast(MONEY).alias("profit"),
-                              F.count(F.lit(1)).alias("pairs"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-    return start(writer, checkpoint, trigger)
-
-
-def order_messages(orders: DataFrame, template: str, amount: str, path: str, checkpoint: str,
-                   keys: list[str], trigger: str | None = None) -> StreamingQuery:
-    """Per-order (or per-pair) report messages keyed by item id, appended to ``path``."""
-    messages = orders.select(*keys, "ts", F.col("item_id").cast("string").alias("key"),
-                             order_message(template, F.col(amount)).alias("value"))
-    writer = messages.writeStream.format("parquet").option("path", path).outputMode("append")
-    return start(writer, checkpoint, trigger)
-
-
-def profit_by_supplier(pairs: DataFrame, sink: str, checkpoint: str,
-                       trigger: str | None = None) -> StreamingQuery:
-    """Running profit per supplier id, named by its latest pair, from the stored pairs."""
-    agg = pairs.groupBy("supplier_id").agg(
-        F.max_by("supplier_name", F.struct(*PAIR_ORDER)).alias("supplier_name"),
-        F.sum("profit").cast(MONEY).alias("profit"), F.count(F.lit(1)).alias("pairs"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-    return start(writer, checkpoint, trigger)
-
-
-def serving_upsert(spark: SparkSession, sales: DataFrame, table_path: str, initial: DataFrame,
-                   checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep a serving table current: each batch's latest sale per item is merged by id.
-
-    The table is stored as one version per epoch (``version=<epoch + 1>``, with
-    ``version=0`` the initial table).  A batch reduces to one row per item, is
-    merged into the newest version older than itself and written as its own
-    version, so a replayed batch writes the same version again.
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        time = F.unix_micros("ts")
+        rows = new["pairs"].select(*PAIR_ORDER, key, F.col(label).alias("label"), "profit")
+        bounds = range_bounds(rows, time, bucket_count(rows.sparkSession))
+        ran = running(rows, order=PAIR_ORDER, bucket_key=time, bounds=bounds, sums={"value": "profit"}, by=[key])
+        peak = lambda value: F.struct(value.cast(MONEY).alias("value"), F.lit(-epoch).alias("epoch"), *[
+            (-(time if c == "ts" else F.col(c)).cast("bigint")).alias(c) for c in PAIR_ORDER], "label")
+        before = table.rows(epoch - 1)
+        if before is not None:
+            ran = ran.join(before.select(key, "total"), key, "left")
+        start = F.coalesce("total", F.lit(0)) if before is not None else F.lit(0)
+        state = ran.select(key, F.col("profit").alias("total"), peak(F.col("value") + start).alias("peak"), F.lit(epoch).alias("changed"))
+        state = state if before is None else before.unionByName(state)
+        table.replace(state.groupBy(key).agg(F.sum("total").cast(MONEY).alias("total"), F.max("peak").alias("peak"),
+                                             F.max("changed").alias("changed")), epoch)
+        table.drop_superseded(epoch)
+
+    return follow({"pairs": pairs}, update, checkpoint, trigger)
+
+
+def leader(state: DataFrame) -> DataFrame:
+    """The key that first reached the highest value above 0, as its row of ``peaks``."""
+    return state.where("peak.value > 0").orderBy(F.desc("peak")).limit(1)
+
+
+def upsert_serving(table: Table, sales: DataFrame, epoch: int) -> None:
+    """Merge the latest sale of each item in ``sales`` into the serving table."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(SERVING_BUCKETS)).cast("int")
+    updates = serving_updates(sales)
+    touched = [row[0] for row in updates.select(bucket).distinct().collect()]
+    stored = table.rows(epoch - 1, touched)
+    merged = merge_serving(stored if stored is not None else updates, updates)
+    table.replace(merged.withColumn(BUCKET, bucket), epoch, touched)
+    table.drop_superseded(epoch)
+
+
+def start_serving(table: Table, initial: DataFrame) -> None:
+    """Begin the serving table with existing rows, unless it has begun."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(SERVING_BUCKETS)).cast("int")
+    rows = merge_serving(initial, initial.limit(0)).withColumn(BUCKET, bucket)
+    table.replace(rows, INITIAL, [row[0] for row in rows.select(BUCKET).distinct().collect()])
+
+
+def serving(sales: Table, table: Table, checkpoint: str, trigger: str | None = None, database=None) -> StreamingQuery:
+    """Keep the serving table current: each item's latest sale, by item id.
+
+    ``database`` is called with the rows each micro-batch brings (for example a
+    ``sources.jdbc.jdbc_upsert``); repeating a call must be harmless.
     """
-    write_initial(spark, initial, table_path)
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_serving_batch(spark, table_path, orders_landed(batch), epoch_id)
-
-    return start(sales.writeStream.foreachBatch(merge), checkpoint, trigger)
+    def update(new: dict[str, DataFrame], epoch: int) -> None:
+        upsert_serving(table, new["sales"], epoch)
+        if database is not None:
+            ids = serving_updates(new["sales"]).select("id")
+            database(table.rows(epoch).join(ids, "id", "left_semi").drop("_ver"))
 
-
-def upsert_serving_batch(spark: SparkSession, table_path: str, sales: DataFrame,
-                         batch_id: int) -> None:
-    """Merge one batch of typed sales into the versioned serving table.
-
-    The batch is reduced to one row per item, merged into the newest version
-    older than ``batch_id + 1`` and written as that version; applying the same
-    batch again yields the same version.
-    """
-    target = batch_id + 1
-    base = latest_version_before(spark, table_path, target)
-    merged = merge_serving(read_version(spark, table_path, base), serving_updates(sales))
-    write_version(merged, table_path, target)
+    return follow({"sales": sales}, update, checkpoint, trigger)

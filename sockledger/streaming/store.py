@@ -1,0 +1,134 @@
+"""Tables that micro-batches write exactly once.
+
+Version ``n`` of a table is one small file, ``<table>/commits/<n>``, that names the
+data folders holding its rows.  It appears only when they are complete, and a
+batch that is run again after a failure finds it and writes nothing.  The folders
+may be split into buckets, so that a new version rewrites the buckets it touches
+and names the old folders of all others.
+
+A job finds the version before its own by number; only reading a whole table
+lists the commits.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+BUCKET = "bucket"
+#: The version a table starts from, before the first micro-batch.
+INITIAL = -1
+
+
+class Table:
+    """A versioned table under one folder that all executors can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self._made = spark, path.rstrip("/"), []
+        self._jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._jpath(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _commit_file(self, epoch: int) -> str:
+        return f"{self.path}/commits/{epoch - INITIAL:012d}"
+
+    def version(self, epoch: int) -> dict[int, str] | None:
+        """Data folder of each bucket in a version; null if the version does not exist."""
+        if not self._fs.exists(self._jpath(self._commit_file(epoch))):
+            return None
+        return _entries(self.spark.read.text(self._commit_file(epoch)))
+
+    def rows(self, epoch: int, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The rows of a version, or of some of its buckets; none if there are none."""
+        entries = self.version(epoch) or {}
+        folders = [f for b, f in entries.items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def latest(self) -> DataFrame:
+        """The rows of the newest version."""
+        newest = max(f.getPath().getName() for f in self._fs.listStatus(self._jpath(f"{self.path}/commits")))
+        return self.rows(int(newest) + INITIAL)
+
+    def everything(self) -> DataFrame:
+        """The rows of all versions: what an appended table holds."""
+        commits = self.spark.read.text(f"{self.path}/commits").collect()
+        return self.spark.read.parquet(*[row["value"].split("\t")[1] for row in commits])
+
+    def append(self, rows: DataFrame, epoch: int) -> None:
+        """Add a micro-batch's rows, unless it has added them before."""
+        self.replace(rows, epoch)
+
+    def replace(self, rows: DataFrame, epoch: int, buckets: list[int] | None = None) -> None:
+        """Write a version: all of it, or ``buckets`` anew and the rest as in the version before.
+
+        With ``buckets``, ``rows`` has a column ``bucket`` and a row for each of them.
+        """
+        if self.version(epoch) is not None:
+            return
+        folder = f"{self.path}/data/{epoch - INITIAL}-{uuid.uuid4().hex}"
+        before = self.version(epoch - 1) if epoch > INITIAL else None
+        if buckets is None:
+            rows.write.parquet(folder)
+            entries = {0: folder}
+        else:
+            rows.write.partitionBy(BUCKET).parquet(folder)
+            entries = (before or {}) | {b: f"{folder}/{BUCKET}={b}" for b in buckets}
+        self._write(self._commit_file(epoch), "\n".join(f"{b}\t{f}" for b, f in sorted(entries.items())))
+        self._made += entries.values()
+
+    def drop_superseded(self, epoch: int) -> None:
+        """Remove folders this object wrote that versions ``epoch`` and the one before do not name."""
+        named = {*(self.version(epoch) or {}).values(), *(self.version(epoch - 1) or {}).values()}
+        for folder in {*self._made} - named:
+            self._fs.delete(self._jpath(folder), True)
+        self._made = [folder for folder in self._made if folder in named]
+
+    def _write(self, path: str, text: str) -> None:
+        part = self._jpath(f"{self.path}/.{uuid.uuid4().hex}")
+        out = self._fs.create(part, False)
+        out.write(text.encode())
+        out.close()
+        self._fs.mkdirs(self._jpath(path).getParent())
+        if not self._fs.rename(part, self._jpath(path)):
+            raise RuntimeError(f"cannot commit {path}")
+
+    def follow(self, name: str) -> DataFrame:
+        """New commits as a stream of ``source`` (``name``) and ``value``."""
+        self._fs.mkdirs(self._jpath(f"{self.path}/commits"))
+        return self.spark.readStream.text(f"{self.path}/commits").select(F.lit(name).alias("source"), "value")
+
+
+def _entries(lines: DataFrame) -> dict[int, str]:
+    return {int(bucket): folder for bucket, folder in (row["value"].split("\t") for row in lines.collect())}
+
+
+def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Start a query: ``trigger=None`` drains what is available now and stops."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**({"processingTime": trigger} if trigger else {"availableNow": True})).start()
+
+
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait until queries that drain their input have done so."""
+    for query in queries:
+        query.awaitTermination()
+
+
+def follow(tables: dict[str, Table], update: Callable[[dict[str, DataFrame], int], None],
+           checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Call ``update(new rows by name, epoch)`` for what is appended to ``tables``.
+
+    ``update`` writes to versioned tables, so running a batch again changes nothing.
+    """
+    def run(batch: DataFrame, epoch: int) -> None:
+        folders: dict[str, list[str]] = {}
+        for row in batch.collect():  # one row per commit
+            folders.setdefault(row["source"], []).append(row["value"].split("\t")[1])
+        update({name: batch.sparkSession.read.parquet(*found) for name, found in folders.items()}, epoch)
+
+    commits = reduce(DataFrame.unionByName, [table.follow(name) for name, table in tables.items()])
+    return start(commits.writeStream.foreachBatch(run), checkpoint, trigger)

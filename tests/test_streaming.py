@@ -1,15 +1,20 @@
-"""Streaming jobs: final state against the batch queries, restarts and replays."""
+"""Streaming jobs: final state against the batch queries, over restarts and re-deliveries."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from sockledger.plans import history, live, orders, pairs, serving
+from sockledger.plans import history, hourly, live, orders, pairs, serving
+from sockledger.schemas import RAW_RECORDS
+from sockledger.sources.jdbc import create_statement, upsert_statement
 from sockledger.sources.tables import read_table, table_path
-from sockledger.streaming import jobs
-from sockledger.streaming.sinks import latest_by_key, read_epochs, run_to_end
-from sockledger.streaming.versions import read_latest
+from sockledger.streaming import app
+from sockledger.streaming.ingest import extend_ranges
+from sockledger.streaming.store import BUCKET, Table
 from tests.oracle import spark_rows
 
 
@@ -22,176 +27,134 @@ def same_rows(left, right):
     return len(got)
 
 
-PAIRED = [
+def batch_totals(spark, folder):
+    sales = orders.total_revenue(spark, folder).select(F.lit("sale").alias("stream"), F.col("revenue").alias("amount"), "orders")
+    return sales.unionByName(orders.total_expenses(spark, folder).select(
+        F.lit("purchase").alias("stream"), F.col("expense").alias("amount"), "orders"))
+
+
+EXACT = [
     (live.sale_records_ingest, orders.parse_sale_records),
     (live.purchase_records_ingest, orders.parse_purchase_records),
+    (live.stream_record_rejects, orders.record_rejects),
+    (live.stream_totals, batch_totals),
     (live.stream_avg_cost_by_type, orders.avg_cost_by_type),
-    (live.stream_profit_by_supplier, pairs.profit_by_supplier),
-    (live.stream_top_type, history.top_type_peak),
-    (live.stream_top_supplier, history.top_supplier_peak),
-    (live.stream_serving_upsert, serving.serving_table_upsert),
     (live.stream_avg_cost, orders.avg_cost),
+    (live.stream_match_orders, pairs.pair_profit),
     (live.stream_total_profit, pairs.total_profit),
+    (live.stream_hourly_profit, hourly.hourly_profit),
+    (live.stream_profit_by_supplier, pairs.profit_by_supplier),
+    (live.stream_serving_upsert, serving.serving_table_upsert),
 ]
-
-
-@pytest.mark.parametrize("stream_query,batch_query", PAIRED, ids=[p[0].__name__ for p in PAIRED])
-@pytest.mark.parametrize("which", ["sf_small", "odd"])
-def test_one_batch_stream_equals_batch(spark, request, which, stream_query, batch_query):
-    folder = request.getfixturevalue(which)
-    assert same_rows(stream_query(spark, folder), batch_query(spark, folder)) > 0
-
-
-@pytest.mark.parametrize("which", ["sf_small", "odd"])
-def test_stream_totals_equal_batch_totals(spark, request, which):
-    folder = request.getfixturevalue(which)
-    got = {r["stream"]: (r["amount"], r["orders"]) for r in live.stream_totals(spark, folder).collect()}
-    rev = orders.total_revenue(spark, folder).first()
-    exp = orders.total_expenses(spark, folder).first()
-    assert got == {"sale": (rev["revenue"], rev["orders"]), "purchase": (exp["expense"], exp["orders"])}
-
-
-def test_stream_pairs_and_hours_equal_batch_on_one_batch(spark, sf_small):
-    assert same_rows(live.stream_match_orders(spark, sf_small), pairs.pair_profit(spark, sf_small)) > 0
-    from sockledger.plans import hourly
-    assert same_rows(live.stream_hourly_profit(spark, sf_small), hourly.hourly_profit(spark, sf_small)) > 0
-    assert same_rows(live.stream_hourly_revenue(spark, sf_small), hourly.hourly_revenue(spark, sf_small)) > 0
-
-
-def _landing(spark, src_folder, table, scratch, chunks):
-    """Split a landed table into arrival-ordered files by offset (test input)."""
-    raw = read_table(spark, src_folder, table)
-    top = raw.agg(F.max("offset")).first()[0] + 1
-    step = top // chunks + 1
-    target = table_path(scratch, table)
-    parts = []
-    for i in range(chunks):
-        part = raw.where((F.col("offset") >= i * step) & (F.col("offset") < (i + 1) * step))
-        parts.append(part)
-    return target, parts
-
-
-def test_ingest_survives_restart_and_redelivery(spark, odd, scratch_dir):
-    target, parts = _landing(spark, odd, "sale_records", scratch_dir, 3)
-    work = f"{scratch_dir}/work"
-    schema = read_table(spark, odd, "sale_records").schema
-
-    def stream():
-        return spark.readStream.schema(schema).parquet(target)
-
-    parts[0].write.mode("append").parquet(target)
-    run_to_end(jobs.ingest_records(stream(), "sale", f"{work}/orders", f"{work}/rejects", f"{work}/cp"))
-    # the second run re-delivers the first part and adds the rest
-    parts[0].write.mode("append").parquet(target)
-    parts[1].write.mode("append").parquet(target)
-    parts[2].write.mode("append").parquet(target)
-    run_to_end(jobs.ingest_records(stream(), "sale", f"{work}/orders", f"{work}/rejects", f"{work}/cp"))
-    landed = read_epochs(spark, f"{work}/orders").drop("epoch")
-    assert same_rows(landed, orders.parse_sale_records(spark, odd)) > 0
-    rejects = read_epochs(spark, f"{work}/rejects").drop("epoch")
-    expected = orders.record_rejects(spark, odd).where("stream = 'sale'")
-    assert same_rows(rejects, expected) > 0
-
-
-def test_totals_and_serving_table_across_micro_batches(spark, odd, scratch_dir):
-    target, parts = _landing(spark, odd, "sale_records", scratch_dir, 4)
-    for part in parts:
-        part.write.mode("append").parquet(target)
-    schema = read_table(spark, odd, "sale_records").schema
-    spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/none")
-    empty_purchases = spark.readStream.schema(schema).parquet(f"{scratch_dir}/none")
-    sales = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(target)
-    run_to_end(jobs.totals(sales, empty_purchases, f"{scratch_dir}/totals", f"{scratch_dir}/cp1"))
-    got = latest_by_key(spark, f"{scratch_dir}/totals", ["stream"], ["amount", "orders"]).first()
-    rev = orders.total_revenue(spark, odd).first()
-    assert (got["amount"], got["orders"]) == (rev["revenue"], rev["orders"])
-
-    sales = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(target)
-    initial = read_table(spark, odd, "serving_orders")
-    run_to_end(jobs.serving_upsert(spark, sales, f"{scratch_dir}/serving", initial, f"{scratch_dir}/cp2"))
-    table = read_latest(spark, f"{scratch_dir}/serving").select("id", "name", "type", "sale")
-    assert same_rows(table, serving.serving_table_upsert(spark, odd)) > 0
-
-
-def test_hourly_stream_drops_a_sale_once_its_hour_has_closed(spark, scratch_dir):
-    from datetime import datetime
-
-    from sockledger.operators.hourly import flag_late
-    from sockledger.operators.prefix import Ranges
-    from sockledger.operators.records import orders_landed
-    from sockledger.schemas import RAW_RECORDS
-
-    # made-up records: the third arrives after a later hour was already seen
-    first = [(0, 0, datetime(2026, 3, 2, 0, 10), "1;1;a;b;10.00;1"),
-             (0, 1, datetime(2026, 3, 2, 1, 10), "2;1;a;b;4.00;1")]
-    second = [(0, 2, datetime(2026, 3, 2, 0, 20), "3;1;a;b;3.00;1")]
-    third = [(0, 3, datetime(2026, 3, 2, 0, 30), "4;1;a;b;2.00;1")]
-    target = f"{scratch_dir}/landing"
-    for rows in (first, second, third):
-        spark.createDataFrame(rows, RAW_RECORDS).coalesce(1).write.mode("append").parquet(target)
-    stream = spark.readStream.schema(RAW_RECORDS).option("maxFilesPerTrigger", "1").parquet(target)
-    run_to_end(jobs.hourly(stream, "revenue", f"{scratch_dir}/out", f"{scratch_dir}/cp"))
-    hours = {r["window_start"].hour: str(r["revenue"]) for r in
-             latest_by_key(spark, f"{scratch_dir}/out", ["window_start"], ["revenue"]).collect()}
-    # The batch rule drops both late sales (10.00); the stream closes hours per
-    # micro-batch, so it may still count some of them, never the on-time ones.
-    assert hours[1] == "4.00"
-    assert hours[0] in {"10.00", "12.00", "13.00", "15.00"}
-
-    batch = flag_late(orders_landed(spark.read.parquet(target)), Ranges((0, 3)))
-    late = {r["offset"] for r in batch.where("late").collect()}
-    assert late == {2, 3}
-
-
-def test_replayed_batches_add_attempts_and_read_once(spark, scratch_dir):
-    from sockledger.streaming.sinks import write_epoch
-    from sockledger.streaming.versions import list_versions, write_version
-
-    # made-up report rows for the test
-    batch = spark.createDataFrame([("sale", 1), ("purchase", 2)], "stream string, orders long")
-    write_epoch(batch, f"{scratch_dir}/log", 0)
-    write_epoch(batch, f"{scratch_dir}/log", 0)  # the same micro-batch, replayed
-    write_epoch(batch.where("stream = 'sale'").selectExpr("stream", "orders + 10 AS orders"),
-                f"{scratch_dir}/log", 1)
-    rows = read_epochs(spark, f"{scratch_dir}/log")
-    assert rows.count() == 3
-    latest = {r["stream"]: r["orders"] for r in
-              latest_by_key(spark, f"{scratch_dir}/log", ["stream"], ["orders"]).collect()}
-    assert latest == {"sale": 11, "purchase": 2}
-
-    write_version(batch, f"{scratch_dir}/table", 0)
-    write_version(batch, f"{scratch_dir}/table", 3)
-    write_version(batch, f"{scratch_dir}/table", 3)
-    assert list_versions(spark, f"{scratch_dir}/table") == [0, 3]
-    assert read_latest(spark, f"{scratch_dir}/table").count() == 2
-
-
-def test_bounded_redelivery_window_with_a_wide_window_is_exact(spark, odd, scratch_dir):
-    schema = read_table(spark, odd, "sale_records").schema
-    stream = spark.readStream.schema(schema).parquet(table_path(odd, "sale_records")[:-1] + "[t]")
-    run_to_end(jobs.ingest_records(stream, "sale", f"{scratch_dir}/orders", f"{scratch_dir}/rejects",
-                                   f"{scratch_dir}/cp", redelivery_window="1000 days"))
-    landed = read_epochs(spark, f"{scratch_dir}/orders").drop("epoch")
-    assert same_rows(landed, orders.parse_sale_records(spark, odd)) > 0
-
-
-def test_serving_upsert_is_idempotent_and_batch_split_invariant(spark, odd, scratch_dir):
-    from sockledger.operators.records import orders_landed
-    from sockledger.streaming.jobs import upsert_serving_batch
-    from sockledger.streaming.versions import write_initial
-
-    sales = orders_landed(read_table(spark, odd, "sale_records"))
-    initial = read_table(spark, odd, "serving_orders")
-    whole = f"{scratch_dir}/whole"
-    write_initial(spark, initial, whole)
-    upsert_serving_batch(spark, whole, sales, 0)
-    once = read_latest(spark, whole).select("id", "name", "type", "sale")
-    upsert_serving_batch(spark, whole, sales, 1)  # the same input again
-    assert same_rows(read_latest(spark, whole).select("id", "name", "type", "sale"), once) > 0
-
-    split = f"{scratch_dir}/split"
-    write_initial(spark, initial, split)
-    cut = sales.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).first()[0]
-    upsert_serving_batch(spark, split, sales.where(F.unix_micros("ts") < cut), 0)
-    upsert_serving_batch(spark, split, sales.where(F.unix_micros("ts") >= cut), 1)
-    assert same_rows(read_latest(spark, split).select("id", "name", "type", "sale"), once) > 0
+IN_ORDER = [(live.stream_top_type, history.top_type_peak), (live.stream_top_supplier, history.top_supplier_peak)]
+
+
+@pytest.mark.parametrize("stream_query,batch_query", EXACT + IN_ORDER, ids=[p[0].__name__ for p in EXACT + IN_ORDER])
+def test_one_batch_equals_batch_query(spark, sf_small, stream_query, batch_query):
+    assert same_rows(stream_query(spark, sf_small), batch_query(spark, sf_small)) > 0
+
+
+@pytest.fixture(scope="module")
+def landings(spark, odd, tmp_path_factory):
+    """A function that lands the records of ``odd`` in three steps, partition 0 well ahead of the rest.
+
+    The second step delivers all of the first again.
+    """
+    def land(folder: str, step: int) -> None:
+        for table in ("sale_records", "purchase_records"):
+            raw = read_table(spark, odd, table)
+            part = F.floor(3 * F.col("offset") / (raw.agg(F.max("offset")).first()[0] + 1))
+            part = F.least(F.lit(2), F.when(F.col("partition") == 0, part).otherwise(part + 1))
+            raw.where(part <= step if step == 1 else part == step).coalesce(1).write.mode("append").parquet(table_path(folder, table))
+        if step == 0:
+            read_table(spark, odd, "serving_orders").write.parquet(table_path(folder, "serving_orders"))
+    return land
+
+
+@pytest.mark.parametrize("stream_query,batch_query", EXACT, ids=[p[0].__name__ for p in EXACT])
+def test_stopped_and_restarted_between_landings(spark, odd, scratch_dir, landings, stream_query, batch_query):
+    for step in range(3):
+        landings(scratch_dir, step)
+        found = stream_query(spark, scratch_dir, f"{scratch_dir}/work")
+    assert same_rows(found, batch_query(spark, odd)) > 0
+
+
+@pytest.mark.parametrize("stream_query,late,all_hours,on_time,name", [
+    (live.stream_hourly_revenue, history.late_sale_records, hourly.hourly_revenue, history.hourly_revenue_on_time, "revenue"),
+    (live.stream_hourly_expenses, history.late_purchase_records, hourly.hourly_expenses, history.hourly_expenses_on_time, "expense"),
+])
+def test_hours_lose_late_orders_at_most(spark, odd, scratch_dir, landings, stream_query, late, all_hours, on_time, name):
+    for step in range(3):
+        landings(scratch_dir, step)
+        found = {r["window_start"]: r["orders"] for r in stream_query(spark, scratch_dir, f"{scratch_dir}/work").collect()}
+    most = {r["window_start"]: r["orders"] for r in all_hours(spark, odd).collect()}
+    least = {r["window_start"]: r["orders"] for r in on_time(spark, odd).collect()}
+    assert late(spark, odd).count() > 0
+    assert all(least.get(hour, 0) <= found.get(hour, 0) <= count for hour, count in most.items()) and found.keys() <= most.keys()
+
+
+def landed(spark, folder, table, rows):
+    """Append made-up records (partition, offset, minute of the day, value) to a landing table."""
+    day = datetime(2026, 3, 2)
+    spark.createDataFrame([(p, o, day + timedelta(minutes=m), v) for p, o, m, v in rows], RAW_RECORDS).coalesce(1).write.mode(
+        "append").parquet(table_path(folder, table))
+
+
+def test_out_of_order_sale_in_an_open_hour_counts(spark, scratch_dir):
+    batches = [[(0, 0, 10, "1;1;a;b;1.00;1")], [(0, 1, 50, "1;1;a;b;2.00;1")], [(0, 2, 20, "1;1;a;b;4.00;1")],
+               [(1, 0, 65, "1;1;a;b;8.00;1")], [(0, 3, 30, "1;1;a;b;16.00;1")],  # partition 1 is an hour ahead
+               [(0, 4, 70, "1;1;a;b;32.00;1")], [(0, 5, 40, "1;1;a;b;64.00;1")]]  # the last one is late
+    for rows in batches:
+        landed(spark, scratch_dir, "sale_records", rows)
+        hours = live.stream_hourly_revenue(spark, scratch_dir, f"{scratch_dir}/work").orderBy("window_start").collect()
+    assert [r["revenue"] for r in hours] == [Decimal("23.00"), Decimal("40.00")]
+
+
+def test_leader_keeps_its_peak_over_restarts(spark, scratch_dir):
+    price = "123456789012345678.00"
+    steps = [("1;1;first;crew;5.00;1", "1;1;first;crew;1.00;1"), (f"2;2;big;knee;{price};1", "2;2;big;knee;1.00;1"),
+             ("2;2;big;knee;1.00;1", f"2;2;big;knee;{price};1"), ("1;1;first;crew;9.00;1", "1;1;first;crew;1.00;1")]
+    for at, (sale, purchase) in enumerate(steps):
+        landed(spark, scratch_dir, "sale_records", [(0, at, at, sale)])
+        landed(spark, scratch_dir, "purchase_records", [(0, at, at, purchase)])
+        found = live.stream_top_supplier(spark, scratch_dir, f"{scratch_dir}/work").first()
+        assert found.asDict() == ({"supplier_id": 1, "supplier_name": "first", "profit": Decimal("4.00")} if at == 0 else
+                                  {"supplier_id": 2, "supplier_name": "big", "profit": Decimal(price) - 1})
+
+
+def test_landed_ranges_grow_with_gaps_only(spark):
+    day = datetime(2026, 3, 2)
+    rows = lambda offsets: spark.createDataFrame([(0, o, day, "1;1;a;b;1.00;1") for o in offsets], RAW_RECORDS)
+    ranges = extend_ranges(None, rows([*range(65_000, 66_000), 70_000]))
+    ranges = extend_ranges(ranges, rows(range(66_000, 66_010)))
+    assert sorted((r["first"], r["last"]) for r in ranges.collect()) == [(65_000, 66_009), (70_000, 70_000)]
+
+
+def test_table_versions_are_written_once(spark, scratch_dir):
+    table = Table(spark, f"{scratch_dir}/table")
+    rows = spark.range(6).withColumn(BUCKET, F.col("id") % 3)
+    table.replace(rows, 0, [0, 1, 2])
+    table.replace(rows.where("id > 3"), 0, [0, 1, 2])  # the same micro-batch, replayed
+    assert table.latest().count() == 6
+    table.replace(spark.createDataFrame([(7, 1)], f"id long, {BUCKET} long"), 1, [1])
+    assert sorted(r["id"] for r in table.latest().collect()) == [0, 2, 3, 5, 7]
+    table.replace(table.latest().withColumn(BUCKET, F.lit(0)), 2, [0, 1, 2][:1])
+    table.drop_superseded(2)
+    assert table.rows(1).count() == 5
+
+
+def test_reports_resume_and_publish_messages(spark, odd, scratch_dir, landings):
+    for step in range(2):
+        landings(scratch_dir, step)
+        messages = live.order_reports_stream(spark, scratch_dir, f"{scratch_dir}/work")
+    counts = {r["report"]: r["count"] for r in messages.groupBy("report").count().collect()}
+    assert counts["totals"] == 4 and counts["avg_cost"] == counts["total_profit"] == 2 and {"top_type", "top_supplier"} <= counts.keys()
+    sold = app.published(spark, f"{scratch_dir}/work", ["sale_revenue"]).count()
+    assert sold == orders.parse_sale_records(spark, scratch_dir).count()
+
+
+def test_database_statements():
+    assert create_statement("t", [("id", "text"), ("sale", "double precision")], "id") == (
+        "CREATE TABLE IF NOT EXISTS t (id text, sale double precision, PRIMARY KEY (id))")
+    assert upsert_statement("t", "s", ["id", "sale"], "id") == (
+        "INSERT INTO t (id, sale) SELECT id, sale FROM s ON CONFLICT (id) DO UPDATE SET sale = EXCLUDED.sale")
