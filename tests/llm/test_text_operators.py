@@ -127,6 +127,14 @@ def test_every_exact_repeat_of_fifty_words_is_covered(spark, sf_small):
                 assert any(a <= spans[at][0] and spans[at + 49][1] <= b for a, b in covered.get(r["doc_id"], [])), r["doc_id"]
 
 
+def test_every_place_of_a_passage_is_found(spark):
+    rng = random.Random(7)
+    passage = words(rng, 70)
+    rows = [(1, " ".join(words(rng, 20) + passage)), (2, " ".join(passage + words(rng, 90) + passage + words(rng, 9)))]
+    found = passages.shared_passages(spark.createDataFrame(rows, TEXT)).collect()
+    assert sorted(rows[1][1][r["start"]:r["end"]].split() == passage for r in found) == [True, True]
+
+
 def test_chain_skips_a_stray_match():
     here, there = np.array([0, 50, 100, 120, 150]), np.array([10, 60, 110, 5000, 160])
     assert [0, 1, 2, 4] in [c.tolist() for c in passages.chains(here, there)]
