@@ -55,11 +55,11 @@ def test_published_messages_end_at_the_final_reports(spark, odd):
 def test_live_app_final_messages_match_batch(spark, sf_small):
     final = {(r["report"], r["key"]): r["value"] for r in live.order_reports_stream(spark, sf_small).collect()}
     totals = {r["report"]: r["value"] for r in texts.totals_text(spark, sf_small).collect()}
-    assert final[("total_revenue", "sale")] == totals["revenue"]
-    assert final[("total_expenses", "purchase")] == totals["expenses"]
+    assert final[("totals", "sale")] == totals["revenue"]
+    assert final[("totals", "purchase")] == totals["expenses"]
     assert final[("total_profit", "total_profit")] == totals["profit"]
-    assert final[("top_type", "top_type")] == texts.top_type_text(spark, sf_small).first()["value"]
-    assert final[("top_supplier", "top_supplier")] == texts.top_supplier_text(spark, sf_small).first()["value"]
+    assert final[("top_type", "leader")] == texts.top_type_text(spark, sf_small).first()["value"]
+    assert final[("top_supplier", "leader")] == texts.top_supplier_text(spark, sf_small).first()["value"]
     assert final[("avg_cost", "avg_cost")] == texts.avg_cost_text(spark, sf_small).first()["value"]
     hours = {r["window_start"]: r["value"] for r in texts.hourly_text(spark, sf_small)
              .where("report = 'revenue'").collect()}
