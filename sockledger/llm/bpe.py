@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 PIECE, WINDOW, AGREE = 16_384, 64, 4
 #: Characters encoded before their tokens are handed on, and distinct stretches
 #: remembered between them; both bound a task's memory, not what it encodes.
-BATCH_CHARS, REMEMBERED = 1_000_000, 600_000
+BATCH_CHARS, REMEMBERED = 1_000_000, 250_000
 
 Tokens = tuple[list[int], list[tuple[int, int]]]
 
