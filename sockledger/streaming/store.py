@@ -48,24 +48,31 @@ class Table:
         folders = [f for b, f in entries.items() if buckets is None or b in buckets]
         return self.spark.read.parquet(*folders) if folders else None
 
+    def newest(self) -> int:
+        """The number of the newest version."""
+        return int(max(f.getPath().getName() for f in self._fs.listStatus(self._jpath(f"{self.path}/commits")))) + INITIAL
+
     def latest(self) -> DataFrame:
         """The rows of the newest version."""
-        newest = max(f.getPath().getName() for f in self._fs.listStatus(self._jpath(f"{self.path}/commits")))
-        return self.rows(int(newest) + INITIAL)
+        return self.rows(self.newest())
 
     def everything(self) -> DataFrame:
         """The rows of all versions: what an appended table holds."""
         commits = self.spark.read.text(f"{self.path}/commits").collect()
         return self.spark.read.parquet(*[row["value"].split("\t")[1] for row in commits])
 
-    def append(self, rows: DataFrame, epoch: int) -> None:
-        """Add a micro-batch's rows, unless it has added them before."""
-        self.replace(rows, epoch)
+    def append(self, rows: DataFrame, epoch: int, label: int = 0) -> None:
+        """Add a micro-batch's rows, unless it has added them before.
+
+        ``label`` is the bucket under which ``version`` names them.
+        """
+        self.replace(rows, epoch, label=label)
 
-    def replace(self, rows: DataFrame, epoch: int, buckets: list[int] | None = None) -> None:
+    def replace(self, rows: DataFrame, epoch: int, buckets: list[int] | None = None, label: int = 0) -> None:
         """Write a version: all of it, or ``buckets`` anew and the rest as in the version before.
 
-        With ``buckets``, ``rows`` has a column ``bucket`` and a row for each of them.
+        With ``buckets``, ``rows`` has a column ``bucket`` and a row for each of them;
+        without, all rows are one bucket, ``label``.
         """
         if self.version(epoch) is not None:
             return
@@ -73,7 +80,7 @@ class Table:
         before = self.version(epoch - 1) if epoch > INITIAL else None
         if buckets is None:
             rows.write.parquet(folder)
-            entries = {0: folder}
+            entries = {label: folder}
         else:
             rows.write.partitionBy(BUCKET).parquet(folder)
             entries = (before or {}) | {b: f"{folder}/{BUCKET}={b}" for b in buckets}
@@ -132,3 +139,8 @@ def follow(tables: dict[str, Table], update: Callable[[dict[str, DataFrame], int
 
     commits = reduce(DataFrame.unionByName, [table.follow(name) for name, table in tables.items()])
     return start(commits.writeStream.foreachBatch(run), checkpoint, trigger)
+
+
+def watch(table: Table, update: Callable[[int], None], checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Call ``update(epoch)`` when ``table`` has new versions, however many."""
+    return start(table.follow("rows").writeStream.foreachBatch(lambda _, epoch: update(epoch)), checkpoint, trigger)

@@ -153,6 +153,20 @@ def test_reports_resume_and_publish_messages(spark, odd, scratch_dir, landings):
     assert sold == orders.parse_sale_records(spark, scratch_dir).count()
 
 
+def test_publisher_catches_up_over_several_versions(spark, scratch_dir):
+    state = Table(spark, f"{scratch_dir}/state")
+    steps = [{"a": 0}, {"a": 0, "b": 1}, {"a": 0, "b": 1, "c": 2}, {"a": 0, "b": 1, "c": 3}, {"a": 4, "b": 1, "c": 3}, {"a": 4, "b": 5, "c": 3}]
+    sent = []
+    for epoch, changed in enumerate(steps):
+        state.replace(spark.createDataFrame(list(changed.items()), "key string, changed int"), epoch)
+        state.drop_superseded(epoch)
+        if epoch in (3, 5):
+            app.publish(spark, state, lambda rows: rows.select("key", F.col("changed").cast("string").alias("value")),
+                        scratch_dir, "report", True).awaitTermination()
+            sent.append(sorted((r["key"], r["value"]) for r in app.published(spark, scratch_dir, ["report"]).collect()))
+    assert sent == [[("a", "0"), ("b", "1"), ("c", "3")], [("a", "0"), ("a", "4"), ("b", "1"), ("b", "5"), ("c", "3")]]
+
+
 def test_database_statements():
     assert create_statement("t", [("id", "text"), ("sale", "double precision")], "id") == (
         "CREATE TABLE IF NOT EXISTS t (id text, sale double precision, PRIMARY KEY (id))")
