@@ -135,6 +135,25 @@ def test_every_place_of_a_passage_is_found(spark):
     assert sorted(rows[1][1][r["start"]:r["end"]].split() == passage for r in found) == [True, True]
 
 
+def test_exact_repeats_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(8)
+    one, two = words(rng, 30), words(rng, 30)
+    rows = [(1, " ".join(words(rng, 40) + one)), (2, " ".join(two + words(rng, 40))), (3, " ".join(one + two)),
+            (4, " ".join(words(rng, 9) + one + two)), (5, " ".join(one + words(rng, 50) + two + words(rng, 50) + one[10:] + two))]
+    found = passages.shared_passages(spark.createDataFrame(rows, TEXT)).collect()
+    assert sorted((r["doc_id"], r["first_id"], r["words"]) for r in found) == [(4, 3, 60), (5, 3, 50)]
+
+
+def test_passage_around_a_very_long_word(spark):
+    rng = random.Random(10)
+    for place in (3, 30, 57):
+        passage = words(rng, 60)
+        passage[place] = "x" * 5000
+        rows = [(1, " ".join(words(rng, 20) + passage)), (2, " ".join(passage + words(rng, 20)))]
+        found = passages.shared_passages(spark.createDataFrame(rows, TEXT)).collect()
+        assert [rows[1][1][r["start"]:r["end"]].split() for r in found] == [passage]
+
+
 def test_chain_skips_a_stray_match():
     here, there = np.array([0, 50, 100, 120, 150]), np.array([10, 60, 110, 5000, 160])
     assert [0, 1, 2, 4] in [c.tolist() for c in passages.chains(here, there)]
