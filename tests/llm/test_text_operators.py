@@ -144,6 +144,20 @@ def test_exact_repeats_whose_parts_stand_in_earlier_documents(spark):
     assert sorted((r["doc_id"], r["first_id"], r["words"]) for r in found) == [(4, 3, 60), (5, 3, 50)]
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_edited_passages_are_found(spark, share):
+    rng = random.Random(9)
+    rows = []
+    for at in range(200):
+        passage = words(rng, 60)
+        changed = [*passage]
+        for place in rng.sample(range(1, 59), int(60 * share) - 1):
+            changed[place] = words(rng, 1)[0]
+        rows += [(at, " ".join(words(rng, 50) + passage + words(rng, 50))), (1000 + at, " ".join(words(rng, 50) + changed + words(rng, 50)))]
+    found = {r["doc_id"] - 1000 for r in passages.shared_passages(spark.createDataFrame(rows, TEXT)).collect()}
+    assert found <= set(range(200)) and len(found) >= 190
+
+
 def test_passage_around_a_very_long_word(spark):
     rng = random.Random(10)
     for place in (3, 30, 57):
