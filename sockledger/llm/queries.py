@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sockledger.llm.bpe import round_trip_digests
+from sockledger.llm.centroid_clusters import cluster
 from sockledger.llm.languages import identify_languages, train_languages
 from sockledger.llm.length_buckets import top_products
 from sockledger.llm.mixing import mix_sources
 from sockledger.llm.one_bit_codes import nearest_by_codes
 from sockledger.llm.passages import shared_passages
+from sockledger.llm.projection_forest import near_duplicate_vectors
 from sockledger.llm.quality import score_quality, train_quality
 from sockledger.llm.simhash import near_duplicates
 from sockledger.llm.url_filters import judge_urls, rule_table
+from sockledger.llm.whitening import whiten
 from sockledger.sources.tables import read_table
 
 #: Action, host and path of the crawl's URL rules.
@@ -87,3 +90,19 @@ def word_tokenizer() -> str:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page may be used, by the rule that decides its URL."""
     return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding, from ten rounds of exact k-means."""
+    return cluster(read_table(spark, folder, "embeddings"), clusters=8, rounds=10, length=64, seed=3)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding, at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), similarity=0.95)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding; ``deviation`` is null beyond 64 bits."""
+    return whiten(read_table(spark, folder, "embeddings"), components=8).withColumn(
+        "deviation", F.expr("try_cast(deviation AS bigint)"))
