@@ -4,167 +4,147 @@ Each function reads the tables of ``folder`` as streams, runs the streaming jobs
 in a work folder until the available input is drained, and returns the final
 state as a batch DataFrame.  By default the work folder is a fresh one under the
 session's checkpoint folder; with an earlier one as ``work`` the jobs go on where
-they stopped.  In production the same jobs run with a processing-time trigger
-over Kafka sources (``sockledger.sources.streams``).
+they stopped.  ``partitions`` is the number of partitions of a record stream whose
+input comes in parts: nothing expires before all of them have been heard of.  In
+production the same jobs run with a processing-time trigger over Kafka sources
+(``sockledger.sources.streams``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sockledger.functions.money import unit_average
 from sockledger.operators.matching import PROFIT_COLUMNS
-from sockledger.operators.serving import SERVING_COLUMNS
+from sockledger.operators.serving import SERVING_COLUMNS, merge_serving
 from sockledger.plans.common import PURCHASES, SALES
-from sockledger.schemas import ORDER_COLUMNS
+from sockledger.schemas import ORDERS, PAIRS, REJECTS
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table, stream_table
 from sockledger.streaming import app, jobs
-from sockledger.streaming.ingest import ingest
-from sockledger.streaming.store import Table, run_to_end
+from sockledger.streaming.ingest import ingest, low_water
+from sockledger.streaming.sinks import rows_in, run_to_end
 
 STREAMS = {"sale": SALES, "purchase": PURCHASES}
 
 
-def _ingested(spark: SparkSession, folder: str, work: str, *streams: str) -> list[Table]:
-    """Drain record streams into ``work``; return their orders tables."""
-    run_to_end(*[ingest(spark, stream_table(spark, folder, STREAMS[stream]), stream, f"{work}/{stream}") for stream in streams])
-    return [Table(spark, f"{work}/{stream}/orders") for stream in streams]
+def _ingested(spark: SparkSession, folder: str, work: str | None, *streams: str, partitions: int = 0) -> str:
+    """Drain record streams into a work folder; with ``partitions``, mark how far they have come."""
+    work = work or new_work_dir(spark, "live")
+    run_to_end(*[query for stream in streams
+                 for query in ingest(spark, stream_table(spark, folder, STREAMS[stream]), stream, f"{work}/{stream}")])
+    if partitions:
+        run_to_end(*[low_water(spark, f"{work}/{stream}", partitions) for stream in streams])
+    return work
 
 
-def _paired(spark: SparkSession, folder: str, work: str) -> Table:
-    """Drain both streams and the pair join into ``work``; return the stored pairs."""
-    sales, purchases = _ingested(spark, folder, work, "sale", "purchase")
-    pairs = Table(spark, f"{work}/pairs")
-    run_to_end(jobs.pair_orders(spark, sales, purchases, pairs, f"{work}/waiting", f"{work}/checkpoints/pairs"))
-    return pairs
+def _paired(spark: SparkSession, folder: str, work: str | None, partitions: int) -> str:
+    """Drain both streams and the pair join into a work folder."""
+    work = _ingested(spark, folder, work, *STREAMS, partitions=partitions)
+    run_to_end(jobs.pair_orders(spark, work))
+    return work
 
 
-def _state(spark: SparkSession, work: str, start: Callable[[Table, str], StreamingQuery]) -> DataFrame:
-    """Drain one report job and return its table."""
-    table = Table(spark, f"{work}/report")
-    run_to_end(start(table, f"{work}/checkpoints/report"))
-    return table.latest()
+def _report(spark: SparkSession, work: str, name: str) -> DataFrame:
+    """Drain one report and return its current values."""
+    run_to_end(jobs.run_report(spark, work, name))
+    return jobs.report(spark, work, name)
 
 
 def sale_records_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Typed sale orders landed by the ingest job (rejects go to their own table)."""
-    return _ingested(spark, folder, work or new_work_dir(spark, "ingest"), "sale")[0].everything().select(*ORDER_COLUMNS)
+    return rows_in(spark, f"{_ingested(spark, folder, work, 'sale')}/sale/orders", ORDERS)
 
 
 def purchase_records_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Typed purchase orders landed by the ingest job (rejects go to their own table)."""
-    return _ingested(spark, folder, work or new_work_dir(spark, "ingest"), "purchase")[0].everything().select(*ORDER_COLUMNS)
+    return rows_in(spark, f"{_ingested(spark, folder, work, 'purchase')}/purchase/orders", ORDERS)
 
 
 def stream_record_rejects(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Records of both streams that the ingest jobs set aside, with the first reason."""
-    work = work or new_work_dir(spark, "ingest")
-    _ingested(spark, folder, work, "sale", "purchase")
-    sales, purchases = (Table(spark, f"{work}/{stream}/rejects").everything() for stream in STREAMS)
+    work = _ingested(spark, folder, work, *STREAMS)
+    sales, purchases = (rows_in(spark, f"{work}/{stream}/rejects", REJECTS) for stream in STREAMS)
     return sales.unionByName(purchases)
 
 
 def stream_totals(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live revenue and expense totals."""
-    work = work or new_work_dir(spark, "totals")
-    orders = dict(zip(STREAMS, _ingested(spark, folder, work, *STREAMS)))
-    return _state(spark, work, lambda *to: jobs.totals(orders, *to)).select("stream", "amount", "orders")
-
-
-def _hourly(spark: SparkSession, folder: str, stream: str, name: str, work: str | None) -> DataFrame:
-    work = work or new_work_dir(spark, "hourly")
-    orders, = _ingested(spark, folder, work, stream)
-    return _state(spark, work, lambda *to: jobs.hourly(orders, name, *to)).select("window_start", "window_end", name, "orders")
+    return _report(spark, _ingested(spark, folder, work, *STREAMS), "totals")
 
 
-def stream_hourly_revenue(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_hourly_revenue(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Final state of the live hourly revenue (no grace for late sales)."""
-    return _hourly(spark, folder, "sale", "revenue", work)
+    return _report(spark, _ingested(spark, folder, work, "sale", partitions=partitions), "hourly_revenue")
 
 
-def stream_hourly_expenses(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_hourly_expenses(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Final state of the live hourly expenses (no grace for late purchases)."""
-    return _hourly(spark, folder, "purchase", "expense", work)
+    return _report(spark, _ingested(spark, folder, work, "purchase", partitions=partitions), "hourly_expenses")
 
 
-def _unit_costs(spark: SparkSession, folder: str, by: list[str], work: str | None) -> DataFrame:
-    work = work or new_work_dir(spark, "unit-costs")
-    orders, = _ingested(spark, folder, work, "purchase")
-    state = _state(spark, work, lambda *to: jobs.unit_costs(orders, by, *to))
+def _unit_costs(spark: SparkSession, folder: str, name: str, by: list[str], work: str | None) -> DataFrame:
+    state = _report(spark, _ingested(spark, folder, work, "purchase"), name)
     return state.select(*by, "spend", "units", unit_average(F.col("spend"), F.col("units")).alias("avg_cost"))
 
 
 def stream_avg_cost_by_type(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live unit cost per sock type."""
-    return _unit_costs(spark, folder, ["item_type"], work)
+    return _unit_costs(spark, folder, "avg_cost_by_type", ["item_type"], work)
 
 
 def stream_avg_cost(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final state of the live overall unit cost over all purchases."""
-    return _unit_costs(spark, folder, [], work)
+    return _unit_costs(spark, folder, "avg_cost", [], work).where("units IS NOT NULL")
 
 
-def stream_match_orders(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_match_orders(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """The pairs stored by the streaming join."""
-    return _paired(spark, folder, work or new_work_dir(spark, "pairs")).everything().select(*PROFIT_COLUMNS)
-
-
-def _profits(spark: SparkSession, folder: str, by: str | None, work: str | None) -> DataFrame:
-    work = work or new_work_dir(spark, "profits")
-    pairs = _paired(spark, folder, work)
-    return _state(spark, work, lambda *to: jobs.profits(pairs, by, *to))
+    return rows_in(spark, f"{_paired(spark, folder, work, partitions)}/pairs", PAIRS).select(*PROFIT_COLUMNS)
 
 
-def stream_total_profit(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_total_profit(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Final state of the live total profit and pair count over the stored pairs."""
-    return _profits(spark, folder, None, work).select("profit", "pairs")
+    return _report(spark, _paired(spark, folder, work, partitions), "total_profit").where("pairs > 0")
 
 
-def stream_hourly_profit(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_hourly_profit(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Final state of the live hourly profit over the stored pairs."""
-    return _profits(spark, folder, "hour", work).select("window_start", "window_end", "profit", "pairs")
+    return _report(spark, _paired(spark, folder, work, partitions), "hourly_profit")
 
 
-def stream_profit_by_supplier(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_profit_by_supplier(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Final state of the live profit per supplier id over the stored pairs."""
-    return _profits(spark, folder, "supplier", work).select(
-        "supplier_id", F.col("last.supplier_name").alias("supplier_name"), "profit", "pairs")
+    return _report(spark, _paired(spark, folder, work, partitions), "profit_by_supplier")
 
 
-def _leader(spark: SparkSession, folder: str, key: str, label: str, work: str | None) -> DataFrame:
-    work = work or new_work_dir(spark, "leader")
-    pairs = _paired(spark, folder, work)
-    return jobs.leader(_state(spark, work, lambda *to: jobs.peaks(pairs, key, label, *to)))
+def _leader(spark: SparkSession, folder: str, name: str, key: str, label: str, work: str | None, partitions: int) -> DataFrame:
+    work = _paired(spark, folder, work, partitions)
+    run_to_end(jobs.log_rises(spark, work, key, label))
+    return jobs.leader(_report(spark, work, name))
 
 
-def stream_top_type(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_top_type(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Live high-water-mark leader among sock types."""
-    return _leader(spark, folder, "item_type", "item_type", work).select("item_type", F.col("peak.value").alias("profit"))
+    return _leader(spark, folder, "top_type", "item_type", "item_type", work, partitions).select(
+        F.col("key").alias("item_type"), F.col("peak").alias("profit"))
 
 
-def stream_top_supplier(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_top_supplier(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Live high-water-mark leader among supplier ids."""
-    return _leader(spark, folder, "supplier_id", "supplier_name", work).select(
-        "supplier_id", F.col("peak.label").alias("supplier_name"), F.col("peak.value").alias("profit"))
+    return _leader(spark, folder, "top_supplier", "supplier_id", "supplier_name", work, partitions).select(
+        F.col("key").cast("bigint").alias("supplier_id"), F.col("label").alias("supplier_name"), F.col("peak").alias("profit"))
 
 
 def stream_serving_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The serving table kept current from the sale stream, after the input is drained."""
-    work = work or new_work_dir(spark, "serving")
-    sales, = _ingested(spark, folder, work, "sale")
-    jobs.start_serving(Table(spark, f"{work}/report"), read_table(spark, folder, "serving_orders"))
-    return _state(spark, work, lambda *to: jobs.serving(sales, *to)).select(*SERVING_COLUMNS)
+    latest = _report(spark, _ingested(spark, folder, work, "sale"), "serving")
+    return merge_serving(read_table(spark, folder, "serving_orders"), latest).select(*SERVING_COLUMNS)
 
 
-def order_reports_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def order_reports_stream(spark: SparkSession, folder: str, work: str | None = None, partitions: int = 1) -> DataFrame:
     """Run every live report over the record streams; return the messages of the aggregate reports."""
     work = work or new_work_dir(spark, "reports")
-    app.drain_reports(spark, stream_table(spark, folder, SALES), stream_table(spark, folder, PURCHASES),
-                      read_table(spark, folder, "serving_orders"), work)
-    return app.published(spark, work, ["totals", "total_profit", "avg_cost", "avg_cost_by_type", "hourly_revenue",
-                                       "hourly_expenses", "hourly_profit", "top_type", "top_supplier"])
+    app.drain_reports(spark, stream_table(spark, folder, SALES), stream_table(spark, folder, PURCHASES), work, partitions)
+    return app.published(spark, work, list(app.STATE_MESSAGES))

@@ -6,31 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sockledger.operators.serving import SERVING_COLUMNS, merge_serving, serving_updates
 from sockledger.plans.common import SALES, SALES_CTE, landed_orders
+from sockledger.schemas import SERVING
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table
-from sockledger.streaming.jobs import start_serving, upsert_serving
-from sockledger.streaming.store import Table
-
-
-def serving_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every item's latest valid sale into a copy of ``serving_orders``.
-
-    The table is kept as versions in a fresh work folder: ``serving_orders`` is
-    the first version and the whole sale history is merged in as one batch.
-    """
-    table = Table(spark, f"{new_work_dir(spark, 'serving-table')}/table")
-    start_serving(table, read_table(spark, folder, "serving_orders"))
-    upsert_serving(table, landed_orders(spark, folder, SALES), 0)
-    return table.latest().select(*SERVING_COLUMNS)
 
 
 def merged_serving_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The same merge as a lazy DataFrame, without writing the table."""
+    """``serving_orders`` with every item's latest valid sale merged in."""
     updates = serving_updates(landed_orders(spark, folder, SALES))
     merged = merge_serving(read_table(spark, folder, "serving_orders"), updates)
     return merged.select(*SERVING_COLUMNS)
 
 
+def serving_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every item's latest valid sale into a copy of ``serving_orders``, written to a fresh work folder."""
+    path = new_work_dir(spark, "serving-table")
+    merged_serving_table(spark, folder).write.parquet(path)
+    return spark.read.schema(SERVING).parquet(path)
+
+
 SERVING_TABLE_UPSERT_SQL = f"""WITH {SALES_CTE},
 latest AS (
   SELECT item_id::VARCHAR AS id, supplier_name AS name, item_type AS type,

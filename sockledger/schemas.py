@@ -40,6 +40,18 @@ SOCKS = T.StructType([
     T.StructField("supplier_id", T.LongType()),
 ])
 
+#: What became of a submitted supplier or sock, with all it holds; equal rows are one,
+#: offered ``copies`` times.
+LOAD_OUTCOMES = T.StructType([
+    T.StructField("entity", T.StringType()),
+    *SOCKS.fields[:1],
+    T.StructField("name", T.StringType()),
+    *SOCKS.fields[1:],
+    T.StructField("status", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("copies", T.LongType()),
+])
+
 SERVING = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -68,6 +80,34 @@ ORDERS = T.StructType([
 
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 
+#: Records that are not valid orders, with the first failing check.
+REJECTS = T.StructType([T.StructField("stream", T.StringType()), *RAW_RECORDS.fields, T.StructField("reason", T.StringType())])
+
+#: Low-water marks of a stream; ``offset`` and ``item_id`` are -1, to tell them from orders.
+MARKS = T.StructType([f for f in ORDERS.fields if f.name in ("offset", "ts", "item_id")])
+
+#: Messages of a report.
+MESSAGES = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
+#: Messages of the catalog feed as published.
+FEED_ENVELOPES = T.StructType([T.StructField("topic", T.StringType()), *MESSAGES.fields])
+
+#: Matched pairs with their profit.
+PAIRS = T.StructType([
+    T.StructField("sale_partition", T.IntegerType()),
+    T.StructField("sale_offset", T.LongType()),
+    T.StructField("purchase_partition", T.IntegerType()),
+    T.StructField("purchase_offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("supplier_name", T.StringType()),
+    T.StructField("item_type", T.StringType()),
+    T.StructField("revenue", MONEY),
+    T.StructField("expense", MONEY),
+    T.StructField("profit", MONEY),
+    T.StructField("supplier_id", T.LongType()),
+])
+
 #: Identity of a landed record within one stream.
 RECORD_KEY = ["partition", "offset"]
 #: Arrival-independent record order used by every history.

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sockledger.operators.catalog import FEED_TOPICS, catalog_envelopes, catalog_join
-from sockledger.sources.streams import write_topics
-from sockledger.streaming.store import Table
+from sockledger.schemas import FEED_ENVELOPES
+from sockledger.sources.streams import send
+from sockledger.streaming.sinks import log_of, log_rows
 
 Reader = Callable[[], DataFrame]
 
@@ -34,27 +35,31 @@ def snapshot_messages(socks: DataFrame, suppliers: DataFrame,
     return out
 
 
-def publish_snapshot(socks: DataFrame, suppliers: DataFrame, feed: Table, snapshot: int,
+def publish_snapshot(socks: DataFrame, suppliers: DataFrame, path: str, snapshot: int,
                      servers: str | None = None) -> None:
-    """Publish one snapshot to both topics: into the ``feed`` table, and to Kafka if given.
+    """Publish one snapshot to both topics: into the log at ``path``, and to Kafka if given.
 
-    A snapshot that is published again changes nothing in the table.
+    Publishing a snapshot again changes nothing in the log.
     """
     messages = snapshot_messages(socks, suppliers)
-    feed.append(messages, snapshot)
+    log_rows(messages, path, snapshot)
     if servers:
-        write_topics(messages, feed.path, servers)
+        send(messages, servers)
+
+
+def published_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Every published message: topic, key, value and the snapshot (``batch``) it is from."""
+    return log_of(spark, path, FEED_ENVELOPES)
 
 
 def catalog_feed_stream(spark: SparkSession, socks: Reader, suppliers: Reader, path: str,
                         checkpoint: str, interval: str = "5 seconds",
                         servers: str | None = None) -> StreamingQuery:
     """Republish the joined catalog every ``interval`` until the query is stopped."""
-    feed = Table(spark, path)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def publish(_: DataFrame, epoch_id: int) -> None:
-        publish_snapshot(socks(), suppliers(), feed, epoch_id, servers)
+        publish_snapshot(socks(), suppliers(), path, epoch_id, servers)
 
     return (ticks.writeStream.foreachBatch(publish)
             .option("checkpointLocation", checkpoint)

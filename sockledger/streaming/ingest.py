@@ -1,78 +1,101 @@
 """Land a record stream: each record once, as a typed order or as a reject.
 
-Offsets rise within a stream partition, so what has landed is a few ranges of
-offsets per partition.  They are all the state there is: it grows with the gaps in
-the offsets, not with the records, and it recognises a re-delivery of any age.
-A range also knows the latest time among its orders, which tells a later record
-how far its own partition had come before it.
+A stream partition numbers its records by offset.  What has landed is one bit per
+offset, in Spark's state store, in blocks of ``BLOCK`` offsets.  So a re-delivery of
+any age is recognised, and gaps between offsets cost no more than their bits.
+
+``low_water`` follows the stored orders and marks how far every partition has come.
+Jobs that close hours or let go of waiting orders take their watermark from these
+marks, so a partition that is behind the others loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from sockledger.functions.text import is_valid_record
 from sockledger.operators.records import orders_landed, rejects_landed
-from sockledger.streaming.store import Table, start
+from sockledger.schemas import MARKS, ORDERS
+from sockledger.streaming.sinks import follow, follow_log, keep, keep_state_on_disk, log_rows, made, start
 
-#: Offsets joined into ranges in one go; spreads a partition over tasks.
-BLOCK = 1 << 16
+#: Offsets whose bits are kept together, as a power of two.
+BLOCK_BITS = 15
+BLOCK = 1 << BLOCK_BITS
 
 
-def not_landed(batch: DataFrame, ranges: DataFrame | None) -> DataFrame:
-    """Records outside all landed ranges, once each, with ``seen_ts``.
+class LandedOffsets(StatefulProcessor):
+    """Passes on records whose offsets are new in their block."""
 
-    ``seen_ts`` is the latest order time at lower offsets of the partition, as far
-    as earlier batches had it.
-    """
-    records = batch.distinct()
-    if ranges is None:
-        return records.withColumn("seen_ts", F.lit(None).cast("timestamp"))
-    held = ranges.groupBy("partition").agg(F.collect_list(F.struct("first", "last", "latest_ts")).alias("held"))
-    landed = F.exists("held", lambda r: F.col("offset").between(r["first"], r["last"]))
-    before = F.filter("held", lambda r: r["last"] < F.col("offset"))
-    return (records.join(held, "partition", "left").where(~F.coalesce(landed, F.lit(False)))
-            .withColumn("seen_ts", F.array_max(F.transform(before, lambda r: r["latest_ts"]))).drop("held"))
-
-
-def extend_ranges(ranges: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Landed ranges ``partition, first, last, latest_ts`` after adding ``records``."""
-    block = F.floor(F.col("offset") / BLOCK).alias("block")
-    in_block = Window.partitionBy("partition", "block").orderBy("offset")
-    pieces = (records.select("partition", "offset", block, F.when(is_valid_record(F.col("value")), F.col("ts")).alias("ts"))
-              .withColumn("run", F.col("offset") - F.row_number().over(in_block))
-              .groupBy("partition", "block", "run")
-              .agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.max("ts").alias("latest_ts"))
-              .drop("block", "run"))
-    if ranges is not None:
-        pieces = pieces.unionByName(ranges)
-    by_offset = Window.partitionBy("partition").orderBy("first")
-    reached = F.max("last").over(by_offset.rowsBetween(Window.unboundedPreceding, -1))
-    return (pieces.withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
-            .withColumn("range", F.sum("opens").over(by_offset))
-            .groupBy("partition", "range")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("latest_ts").alias("latest_ts"))
-            .drop("range"))
-
-
-def ingest(spark: SparkSession, raw: DataFrame, stream: str, work: str,
-           trigger: str | None = None) -> StreamingQuery:
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.landed = handle.getValueState("landed", "bits binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        held = self.landed.get()
+        bits = np.frombuffer(held[0], np.uint8).copy() if held else np.zeros(BLOCK // 8, np.uint8)
+        for batch in rows:
+            place = batch["offset"].to_numpy() % BLOCK
+            byte, bit = place >> 3, (1 << (place & 7)).astype(np.uint8)
+            new = (bits[byte] & bit == 0) & ~batch["offset"].duplicated().to_numpy()
+            np.bitwise_or.at(bits, byte, bit)
+            yield batch.loc[new, ["partition", "offset", "micros", "value"]]
+        self.landed.update((bits.tobytes(),))
+
+    def close(self) -> None:
+        pass
+
+
+def landed_once(records: DataFrame) -> DataFrame:
+    """A stream's records, without those whose partition and offset have come before."""
+    keyed = records.select("partition", "offset", F.unix_micros("ts").alias("micros"), "value",
+                           F.shiftright("offset", BLOCK_BITS).alias("block"))
+    return keyed.groupBy("partition", "block").transformWithStateInPandas(
+        LandedOffsets(), "partition int, offset bigint, micros bigint, value string", "append", "none").select(
+        "partition", "offset", F.timestamp_micros("micros").alias("ts"), "value")
+
+
+def ingest(spark: SparkSession, raw: DataFrame, stream: str, work: str, trigger: str | None = None) -> list[StreamingQuery]:
     """Keep ``<work>/orders`` and ``<work>/rejects`` up to date with a record stream.
 
     Every distinct record ends in exactly one of the two, also across restarts.
     """
-    orders, rejects, landed, ranges = (Table(spark, f"{work}/{name}") for name in ("orders", "rejects", "landed", "ranges"))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        held = ranges.rows(epoch - 1)
-        landed.replace(not_landed(batch, held), epoch)
-        records = landed.rows(epoch)
-        orders.append(orders_landed(records, "seen_ts"), epoch)
-        rejects.append(rejects_landed(records, stream), epoch)
-        ranges.replace(extend_ranges(held, records), epoch)
-        landed.drop_superseded(epoch)
-        ranges.drop_superseded(epoch)
-
-    return start(raw.writeStream.foreachBatch(write), f"{work}/checkpoint", trigger)
+    keep_state_on_disk(spark)
+    valid = is_valid_record(F.col("value"))
+    return [keep(orders_landed(landed_once(raw.where(valid))), f"{work}/orders", f"{work}/checkpoints/orders", trigger),
+            keep(rejects_landed(landed_once(raw.where(~valid)), stream), f"{work}/rejects", f"{work}/checkpoints/rejects", trigger)]
+
+
+def low_water(spark: SparkSession, work: str, partitions: int = 1, trigger: str | None = None) -> StreamingQuery:
+    """Mark in ``<work>/marks`` the time that all partitions of the stored orders have reached.
+
+    A partition has reached the latest time among its orders.  There is no mark until
+    ``partitions`` of them have orders: set it to the number the stream has, so that
+    one which starts late loses nothing.
+    """
+    reached = follow(spark, f"{work}/orders", ORDERS).groupBy("partition").agg(F.max("ts").alias("ts"))
+    path = made(spark, f"{work}/marks")
+
+    def mark(latest: DataFrame, batch: int) -> None:
+        low = latest.agg(F.min("ts").alias("ts"), F.count("*").alias("heard")).where(F.col("heard") >= partitions)
+        log_rows(low.select(*[F.col("ts") if f.name == "ts" else F.lit(-1).cast(f.dataType).alias(f.name) for f in MARKS]), path, batch)
+
+    return start(reached.writeStream.outputMode("complete").foreachBatch(mark), f"{work}/checkpoints/marks", trigger)
+
+
+def with_low_water(spark: SparkSession, work: str, delay: str = "0 seconds") -> DataFrame:
+    """The stored orders as a stream whose watermark is ``delay`` behind the low-water mark.
+
+    Spark takes the least watermark of a query's inputs.  The marks are an input of
+    their own here, and the first one: a trigger lists them before the orders, so it
+    never meets a mark without the orders that led to it.
+    """
+    orders, marks = follow(spark, f"{work}/orders", ORDERS), follow_log(spark, f"{work}/marks", MARKS)
+    marks = marks.select(*[F.col(f.name) if f.name in MARKS.names else F.lit(None).cast(f.dataType).alias(f.name) for f in ORDERS])
+    both = marks.withWatermark("ts", delay).unionByName(orders.withWatermark("ts", delay))
+    # The condition names ts so that it stays behind the watermark, which has to see the marks.
+    return both.where(F.when(F.col("ts").isNotNull(), F.col("offset") >= 0))

@@ -1,188 +1,182 @@
-"""Reports kept current from the stored orders and pairs.
+"""The live reports, each a streaming aggregate over stored orders or pairs.
 
-Each job follows tables that other jobs append to, and folds what is new into its
-own versioned table with the batch operators.  Sums, maxima and latest rows
-combine in any grouping, so the table does not depend on how records fell into
-micro-batches.  Rows carry ``changed``, the micro-batch that last touched them.
+Nothing is late in what is stored, so running totals need no watermark and Spark
+keeps them in its state store.  Two things do let go of the past: the pair join
+drops orders that can no longer match, and an hour closes to sales and purchases
+once all partitions of their stream have passed it.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Iterator
+from decimal import localcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from sockledger.functions.time import HOUR, floor_div
+from sockledger.functions.time import HOUR
+from sockledger.operators.hourly import hourly_sum
 from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS, match_orders, pair_profit
 from sockledger.operators.prefix import bucket_count, range_bounds, running
-from sockledger.operators.serving import merge_serving, serving_updates
-from sockledger.schemas import MONEY, ORDER_COLUMNS, ORDERS, PAIR_ORDER
-from sockledger.streaming.store import BUCKET, INITIAL, Table, follow
-
-#: Width of the time slots in which orders wait for their counterparts.
-SLOT_MICROS = 15 * 60 * 1_000_000
-#: Parts of the serving table; a micro-batch rewrites those it has items of.
-SERVING_BUCKETS = 64
+from sockledger.operators.serving import serving_updates
+from sockledger.schemas import MONEY, ORDERS, PAIR_ORDER, PAIRS
+from sockledger.streaming.ingest import with_low_water
+from sockledger.streaming.sinks import BATCH, follow, follow_log, keep, keep_state_on_disk, log_of, log_rows, log_updates, made, newest, start
 
 
 def _amount() -> Column:
     return (F.col("price") * F.col("qty")).cast(MONEY)
 
 
-def _add(table: Table, delta: DataFrame, epoch: int, keys: list[str], sums: dict[str, object], latest: str | None = None) -> None:
-    """Add ``delta``'s sums to the table's, key by key; ``latest`` keeps its greatest value."""
-    rows, before = delta.withColumn("changed", F.lit(epoch)), table.rows(epoch - 1)
-    rows = rows if before is None else before.unionByName(rows)
-    table.replace(rows.groupBy(*keys).agg(
-        *[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()],
-        *([F.max(latest).alias(latest)] if latest else []), F.max("changed").alias("changed")), epoch)
-    table.drop_superseded(epoch)
+def _sum(amount: Column, name: str) -> Column:
+    return F.sum(amount).cast(MONEY).alias(name)
 
 
-def totals(orders: dict[str, Table], table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Running ``amount`` and ``orders`` per stream; ``orders`` holds each stream's orders by its name."""
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
-        for place, (stream, rows) in enumerate(sorted(new.items())):
-            part = rows.select(F.lit(stream).alias("stream"), _amount().alias("amount"), F.lit(1).alias("orders"))
-            delta = part if place == 0 else delta.unionByName(part)
-        _add(table, delta, epoch, ["stream"], {"amount": MONEY, "orders": "bigint"})
+def pair_orders(spark: SparkSession, work: str, trigger: str | None = None,
+                within_seconds: int = DEFAULT_WITHIN_SECONDS) -> StreamingQuery:
+    """Store every sale and purchase of one item within ``within_seconds`` in ``<work>/pairs``, once.
 
-    return follow(orders, update, checkpoint, trigger)
+    An order waits until every partition of both streams is too far ahead to bring it
+    a counterpart.  One that is itself more than ``within_seconds`` behind its own
+    partition may come too late for its pairs.
+    """
+    keep_state_on_disk(spark)
+    sales, purchases = (with_low_water(spark, f"{work}/{stream}", f"{within_seconds + 1} seconds") for stream in ("sale", "purchase"))
+    found = pair_profit(match_orders(sales, purchases, within_seconds, distinct=True))
+    return keep(found.select(*PROFIT_COLUMNS, "supplier_id"), f"{work}/pairs", f"{work}/checkpoints/pairs", trigger)
 
 
-def hourly(orders: Table, name: str, table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Amount ``name`` and order count per clock hour.
+def _orders(spark: SparkSession, work: str, stream: str) -> DataFrame:
+    return follow(spark, f"{work}/{stream}/orders", ORDERS)
 
-    An hour is closed to a record once its own stream partition had passed the
-    hour's end in an earlier micro-batch.
-    """
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
-        rows = new["orders"].withColumn("hour", F.window("ts", HOUR))
-        on_time = rows.where(F.col("seen_ts").isNull() | (F.col("seen_ts") < F.col("hour.end")))
-        _add(table, on_time.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
-                                   _amount().alias(name), F.lit(1).alias("orders")),
-             epoch, ["window_start", "window_end"], {name: MONEY, "orders": "bigint"})
 
-    return follow({"orders": orders}, update, checkpoint, trigger)
+def totals(spark: SparkSession, work: str) -> DataFrame:
+    """Total amount and number of orders per stream."""
+    named = lambda stream: _orders(spark, work, stream).select(F.lit(stream).alias("stream"), _amount().alias("amount"))
+    return named("sale").unionByName(named("purchase")).groupBy("stream").agg(
+        _sum(F.col("amount"), "amount"), F.count("*").alias("orders"))
 
 
-def unit_costs(purchases: Table, by: list[str], table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Running ``spend`` and ``units``, per ``by`` or overall."""
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
-        _add(table, new["purchases"].select(*by, _amount().alias("spend"), F.col("qty").alias("units")),
-             epoch, by, {"spend": MONEY, "units": "bigint"})
+def hourly(spark: SparkSession, work: str, stream: str, name: str) -> DataFrame:
+    """Amount ``name`` and order count per clock hour, without orders that come once the hour is over."""
+    return hourly_sum(with_low_water(spark, f"{work}/{stream}"), _amount(), name, "orders")
 
-    return follow({"purchases": purchases}, update, checkpoint, trigger)
 
+def unit_costs(spark: SparkSession, work: str, *by: str) -> DataFrame:
+    """Spend and units bought, per ``by`` or overall."""
+    return _orders(spark, work, "purchase").groupBy(*by).agg(_sum(_amount(), "spend"), F.sum(F.col("qty").cast("bigint")).alias("units"))
 
-def pair_orders(spark: SparkSession, sales: Table, purchases: Table, pairs: Table, waiting: str, checkpoint: str,
-                trigger: str | None = None, within_seconds: int = DEFAULT_WITHIN_SECONDS) -> StreamingQuery:
-    """Append every sale and purchase of one item within ``within_seconds`` to ``pairs``, once.
 
-    Orders wait under ``waiting`` in slots of time.  A micro-batch meets the slots
-    around its own orders and leaves all others alone, so no pair is lost however
-    late or unevenly the stream partitions arrive, and old slots cost nothing.
-    """
-    stores = {name: Table(spark, f"{waiting}/{name}") for name in ("sales", "purchases")}
-    slot = lambda shift=0: floor_div(F.unix_micros("ts") + shift * within_seconds * 1_000_000, SLOT_MICROS)
-
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
-        empty = spark.createDataFrame([], ORDERS)
-        fresh = {name: new[name].select(*ORDER_COLUMNS) if name in new else empty for name in stores}
-        around = {name: [row[0] for row in rows.select(F.explode(F.array(slot(-1), slot(), slot(1)))).distinct().collect()]
-                  for name, rows in fresh.items()}
-        waited = {name: stores[name].rows(epoch - 1, around[other]) or empty
-                  for name, other in (("sales", "purchases"), ("purchases", "sales"))}
-        match = partial(match_orders, within_seconds=within_seconds, distinct=True)
-        found = match(fresh["sales"], waited["purchases"].unionByName(fresh["purchases"])).unionByName(
-            match(waited["sales"], fresh["purchases"]))
-        pairs.append(pair_profit(found).select(*PROFIT_COLUMNS, "supplier_id"), epoch)
-        for name, store in stores.items():
-            slots = [row[0] for row in fresh[name].select(slot()).distinct().collect()]
-            kept = (store.rows(epoch - 1, slots) or empty).unionByName(fresh[name])
-            store.replace(kept.withColumn(BUCKET, slot()), epoch, slots)
-            store.drop_superseded(epoch)
-
-    return follow({"sales": sales, "purchases": purchases}, update, checkpoint, trigger)
-
-
-def profits(pairs: Table, by: str | None, table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Running ``profit`` and ``pairs``: overall, per clock ``hour``, or per ``supplier`` with its latest name."""
-    keys = {None: [], "hour": ["window_start", "window_end"], "supplier": ["supplier_id"]}[by]
-
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
-        hour = F.window("ts", HOUR)
-        rows = new["pairs"].withColumns({"window_start": hour.start, "window_end": hour.end, "pairs": F.lit(1),
-                                         "last": F.struct(*PAIR_ORDER, "supplier_name")})
-        latest = "last" if by == "supplier" else None
-        _add(table, rows.select(*keys, "profit", "pairs", *filter(None, [latest])), epoch, keys,
-             {"profit": MONEY, "pairs": "bigint"}, latest)
-
-    return follow({"pairs": pairs}, update, checkpoint, trigger)
-
-
-def peaks(pairs: Table, key: str, label: str, table: Table, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Per ``key`` the running profit ``total`` and the highest value it ever had.
-
-    A micro-batch's own running values start from the total before it.  ``peak``
-    holds that value, when it was reached (micro-batch and pair, negated so that
-    the greatest ``peak`` is the earliest of equal ones) and the pair's ``label``.
+def profits(spark: SparkSession, work: str, by: str | None = None) -> DataFrame:
+    """Profit and number of pairs: overall, per clock ``hour``, or per ``supplier`` with its latest name."""
+    pairs, values = follow(spark, f"{work}/pairs", PAIRS), [_sum(F.col("profit"), "profit"), F.count("*").alias("pairs")]
+    if by == "hour":
+        return hourly_sum(pairs, F.col("profit"), "profit", "pairs")
+    if by == "supplier":
+        return pairs.groupBy("supplier_id").agg(F.max_by("supplier_name", F.struct(*PAIR_ORDER)).alias("supplier_name"), *values)
+    return pairs.groupBy().agg(*values)
+
+
+def latest_sales(spark: SparkSession, work: str) -> DataFrame:
+    """The latest sale of every item, as a row of the serving table."""
+    return serving_updates(_orders(spark, work, "sale"))
+
+
+#: How far a key's profit moved in a micro-batch: its sum, and the highest value on
+#: the way, with the pair that reached it.  ``since`` holds the micro-batch and the
+#: pair's place in pair order, negated, so that the greatest is the earliest.
+RISES = "key string, total decimal(38,2), peak decimal(38,2), since array<bigint>, label string"
+
+
+def log_rises(spark: SparkSession, work: str, key: str, label: str, trigger: str | None = None) -> StreamingQuery:
+    """Log per ``key`` how far the profit of stored pairs rose in each micro-batch.
+
+    A key may have a large part of all pairs, so its running values are computed in
+    parallel ranges and only their summary goes on to the key's state.
     """
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
+    path = made(spark, f"{work}/rises-{key}")
+
+    def summarise(pairs: DataFrame, batch: int) -> None:
         time = F.unix_micros("ts")
-        rows = new["pairs"].select(*PAIR_ORDER, key, F.col(label).alias("label"), "profit")
+        rows = pairs.select(*PAIR_ORDER, F.col(key).cast("string").alias("key"), F.col(label).alias("label"), "profit")
         bounds = range_bounds(rows, time, bucket_count(rows.sparkSession))
-        ran = running(rows, order=PAIR_ORDER, bucket_key=time, bounds=bounds, sums={"value": "profit"}, by=[key])
-        peak = lambda value: F.struct(value.cast(MONEY).alias("value"), F.lit(-epoch).alias("epoch"), *[
-            (-(time if c == "ts" else F.col(c)).cast("bigint")).alias(c) for c in PAIR_ORDER], "label")
-        before = table.rows(epoch - 1)
-        if before is not None:
-            ran = ran.join(before.select(key, "total"), key, "left")
-        start = F.coalesce("total", F.lit(0)) if before is not None else F.lit(0)
-        state = ran.select(key, F.col("profit").alias("total"), peak(F.col("value") + start).alias("peak"), F.lit(epoch).alias("changed"))
-        state = state if before is None else before.unionByName(state)
-        table.replace(state.groupBy(key).agg(F.sum("total").cast(MONEY).alias("total"), F.max("peak").alias("peak"),
-                                             F.max("changed").alias("changed")), epoch)
-        table.drop_superseded(epoch)
-
-    return follow({"pairs": pairs}, update, checkpoint, trigger)
+        ran = running(rows, order=PAIR_ORDER, bucket_key=time, bounds=bounds, sums={"value": "profit"}, by=["key"])
+        since = F.array(F.lit(-batch).cast("bigint"), *[-(time if c == "ts" else F.col(c)).cast("bigint") for c in PAIR_ORDER])
+        top = F.max(F.struct(F.col("value").cast(MONEY).alias("peak"), since.alias("since"), "label")).alias("top")
+        log_rows(ran.groupBy("key").agg(_sum(F.col("profit"), "total"), top).select("key", "total", "top.*"), path, batch)
 
+    return start(follow(spark, f"{work}/pairs", PAIRS).writeStream.foreachBatch(summarise), f"{work}/checkpoints/rises-{key}", trigger)
 
-def leader(state: DataFrame) -> DataFrame:
-    """The key that first reached the highest value above 0, as its row of ``peaks``."""
-    return state.where("peak.value > 0").orderBy(F.desc("peak")).limit(1)
 
+class Peaks(StatefulProcessor):
+    """Keeps a key's profit and the highest value it ever had, from the rises of its micro-batches."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("peak", f"{RISES.partition(', ')[2]}, last bigint")
 
-def upsert_serving(table: Table, sales: DataFrame, epoch: int) -> None:
-    """Merge the latest sale of each item in ``sales`` into the serving table."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(SERVING_BUCKETS)).cast("int")
-    updates = serving_updates(sales)
-    touched = [row[0] for row in updates.select(bucket).distinct().collect()]
-    stored = table.rows(epoch - 1, touched)
-    merged = merge_serving(stored if stored is not None else updates, updates)
-    table.replace(merged.withColumn(BUCKET, bucket), epoch, touched)
-    table.drop_superseded(epoch)
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        total, peak, since, label, last = self.state.get() or (0, None, None, None, -1)
+        with localcontext(prec=76):
+            for rise in sorted(rows, key=lambda row: row[BATCH]):
+                if rise[BATCH] <= last:
+                    continue  # a micro-batch that ran again
+                if peak is None or total + rise["peak"] > peak:
+                    peak, since, label = total + rise["peak"], list(rise["since"]), rise["label"]
+                total, last = total + rise["total"], rise[BATCH]
+        self.state.update((total, peak, since, label, last))
+        yield Row(key=key[0], total=total, peak=peak, since=since, label=label)
 
+    def close(self) -> None:
+        pass
 
-def start_serving(table: Table, initial: DataFrame) -> None:
-    """Begin the serving table with existing rows, unless it has begun."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(SERVING_BUCKETS)).cast("int")
-    rows = merge_serving(initial, initial.limit(0)).withColumn(BUCKET, bucket)
-    table.replace(rows, INITIAL, [row[0] for row in rows.select(BUCKET).distinct().collect()])
 
+def peaks(spark: SparkSession, work: str, key: str) -> DataFrame:
+    """Profit per ``key`` and the highest value it ever had, from the logged rises."""
+    keep_state_on_disk(spark)
+    rises = follow_log(spark, f"{work}/rises-{key}", _schema(RISES))
+    return rises.groupBy("key").transformWithState(Peaks(), _schema(RISES), "update", "none")
 
-def serving(sales: Table, table: Table, checkpoint: str, trigger: str | None = None, database=None) -> StreamingQuery:
-    """Keep the serving table current: each item's latest sale, by item id.
 
-    ``database`` is called with the rows each micro-batch brings (for example a
-    ``sources.jdbc.jdbc_upsert``); repeating a call must be harmless.
+def _schema(text: str) -> T.StructType:
+    return T._parse_datatype_string(text)
+
+
+def leader(state: DataFrame) -> DataFrame:
+    """The key that first reached the highest value above 0, as its row of ``peaks``."""
+    return state.where("peak > 0").orderBy(F.desc("peak"), F.desc("since")).limit(1)
+
+
+#: Every report's updates and keys.
+REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], list[str]]] = {
+    "totals": (totals, ["stream"]),
+    "hourly_revenue": (lambda spark, work: hourly(spark, work, "sale", "revenue"), ["window_start"]),
+    "hourly_expenses": (lambda spark, work: hourly(spark, work, "purchase", "expense"), ["window_start"]),
+    "avg_cost_by_type": (lambda spark, work: unit_costs(spark, work, "item_type"), ["item_type"]),
+    "avg_cost": (unit_costs, []),
+    "total_profit": (profits, []),
+    "hourly_profit": (lambda spark, work: profits(spark, work, "hour"), ["window_start"]),
+    "profit_by_supplier": (lambda spark, work: profits(spark, work, "supplier"), ["supplier_id"]),
+    "top_type": (lambda spark, work: peaks(spark, work, "item_type"), ["key"]),
+    "top_supplier": (lambda spark, work: peaks(spark, work, "supplier_id"), ["key"]),
+    "serving": (latest_sales, ["id"]),
+}
+
+
+def run_report(spark: SparkSession, work: str, name: str, trigger: str | None = None,
+               then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Log a report's updates in ``<work>/reports/<name>``; ``then(updates, batch)`` may pass them on.
+
+    After a failure ``then`` may get the same micro-batch again.
     """
-    def update(new: dict[str, DataFrame], epoch: int) -> None:
-        upsert_serving(table, new["sales"], epoch)
-        if database is not None:
-            ids = serving_updates(new["sales"]).select("id")
-            database(table.rows(epoch).join(ids, "id", "left_semi").drop("_ver"))
+    keep_state_on_disk(spark)
+    rows, path = REPORTS[name][0](spark, work), f"{work}/reports/{name}"
+    pass_on = None if then is None else lambda batch: then(log_of(spark, path, rows.schema, batch), batch)
+    return log_updates(rows, path, f"{work}/checkpoints/{name}", trigger, pass_on)
+
 
-    return follow({"sales": sales}, update, checkpoint, trigger)
+def report(spark: SparkSession, work: str, name: str) -> DataFrame:
+    """A report's current values."""
+    updates, keys = REPORTS[name]
+    return newest(log_of(spark, f"{work}/reports/{name}", updates(spark, work).schema), keys).drop(BATCH)

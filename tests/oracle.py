@@ -75,3 +75,13 @@ def assert_same(df, folder: str, sql: str, sort: bool = True) -> int:
     for g, w in zip(got, want):
         assert g == w, (g, w)
     return len(got)
+
+
+def same_rows(left, right) -> int:
+    """Assert that two Spark DataFrames have the same columns and rows; return how many."""
+    cols = left.columns
+    assert cols == right.columns, (cols, right.columns)
+    got = sorted(spark_rows(left, cols), key=str)
+    want = sorted(spark_rows(right, cols), key=str)
+    assert got == want
+    return len(got)

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+import time
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sockledger.operators import matching
+from sockledger.operators.hourly import flag_late, hourly_sum
+from sockledger.operators.prefix import range_bounds
 from sockledger.plans import history, hourly, live, orders, pairs, serving
-from sockledger.schemas import RAW_RECORDS
+from sockledger.schemas import PAIRS, RAW_RECORDS
 from sockledger.sources.jdbc import create_statement, upsert_statement
-from sockledger.sources.tables import read_table, table_path
-from sockledger.streaming import app
-from sockledger.streaming.ingest import extend_ranges
-from sockledger.streaming.store import BUCKET, Table
-from tests.oracle import spark_rows
+from sockledger.sources.tables import read_table, stream_table, table_path
+from sockledger.streaming import app, jobs
+from sockledger.streaming.ingest import BLOCK, LandedOffsets, ingest, low_water
+from sockledger.streaming.sinks import log_of, log_rows, newest, rows_in, run_to_end
+from tests.oracle import same_rows, spark_rows
 
 
-def same_rows(left, right):
-    cols = left.columns
-    assert cols == right.columns, (cols, right.columns)
-    got = sorted(spark_rows(left, cols), key=str)
-    want = sorted(spark_rows(right, cols), key=str)
-    assert got == want
-    return len(got)
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Two shuffle partitions are enough here; each costs a query some time to set up."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def batch_totals(spark, folder):
@@ -40,16 +47,21 @@ EXACT = [
     (live.stream_totals, batch_totals),
     (live.stream_avg_cost_by_type, orders.avg_cost_by_type),
     (live.stream_avg_cost, orders.avg_cost),
+    (live.stream_serving_upsert, serving.serving_table_upsert),
+]
+PAIRED = [
     (live.stream_match_orders, pairs.pair_profit),
     (live.stream_total_profit, pairs.total_profit),
     (live.stream_hourly_profit, hourly.hourly_profit),
     (live.stream_profit_by_supplier, pairs.profit_by_supplier),
-    (live.stream_serving_upsert, serving.serving_table_upsert),
 ]
 IN_ORDER = [(live.stream_top_type, history.top_type_peak), (live.stream_top_supplier, history.top_supplier_peak)]
 
 
-@pytest.mark.parametrize("stream_query,batch_query", EXACT + IN_ORDER, ids=[p[0].__name__ for p in EXACT + IN_ORDER])
+ALL = EXACT + PAIRED + IN_ORDER
+
+
+@pytest.mark.parametrize("stream_query,batch_query", ALL, ids=[p[0].__name__ for p in ALL])
 def test_one_batch_equals_batch_query(spark, sf_small, stream_query, batch_query):
     assert same_rows(stream_query(spark, sf_small), batch_query(spark, sf_small)) > 0
 
@@ -79,6 +91,34 @@ def test_stopped_and_restarted_between_landings(spark, odd, scratch_dir, landing
     assert same_rows(found, batch_query(spark, odd)) > 0
 
 
+def on_time_pairs(spark, folder):
+    """Pairs of which neither record is more than five seconds behind an earlier one of its partition."""
+    found = pairs.pair_profit(spark, folder)
+    for side, parse in (("sale", orders.parse_sale_records), ("purchase", orders.parse_purchase_records)):
+        records = parse(spark, folder)
+        flagged = flag_late(records, range_bounds(records, F.col("offset"), 4))
+        late = flagged.where("stream_ts > ts + INTERVAL 5 SECONDS")
+        found = found.join(late.select(F.col("partition").alias(f"{side}_partition"), F.col("offset").alias(f"{side}_offset")),
+                           [f"{side}_partition", f"{side}_offset"], "left_anti")
+    return found.select(*matching.PROFIT_COLUMNS)
+
+
+def test_pairs_over_restarts(spark, odd, scratch_dir, landings):
+    work = f"{scratch_dir}/work"
+    for step in range(3):
+        landings(scratch_dir, step)
+        found = live.stream_match_orders(spark, scratch_dir, work, 4)
+        run_to_end(*[jobs.run_report(spark, work, name) for name in ("total_profit", "hourly_profit", "profit_by_supplier")])
+    stored = Counter(spark_rows(found, matching.PROFIT_COLUMNS))
+    assert max(stored.values()) == 1
+    sure, possible = (set(spark_rows(df, matching.PROFIT_COLUMNS)) for df in (on_time_pairs(spark, odd), pairs.pair_profit(spark, odd)))
+    assert len(sure) > 1000 and sure <= stored.keys() <= possible
+    kept = rows_in(spark, f"{work}/pairs", PAIRS)
+    assert same_rows(jobs.report(spark, work, "total_profit"), matching.total_profit(kept)) == 1
+    assert same_rows(jobs.report(spark, work, "hourly_profit"), hourly_sum(kept, F.col("profit"), "profit", "pairs")) > 0
+    assert same_rows(jobs.report(spark, work, "profit_by_supplier"), matching.profit_by_supplier(kept)) > 0
+
+
 @pytest.mark.parametrize("stream_query,late,all_hours,on_time,name", [
     (live.stream_hourly_revenue, history.late_sale_records, hourly.hourly_revenue, history.hourly_revenue_on_time, "revenue"),
     (live.stream_hourly_expenses, history.late_purchase_records, hourly.hourly_expenses, history.hourly_expenses_on_time, "expense"),
@@ -86,7 +126,7 @@ def test_stopped_and_restarted_between_landings(spark, odd, scratch_dir, landing
 def test_hours_lose_late_orders_at_most(spark, odd, scratch_dir, landings, stream_query, late, all_hours, on_time, name):
     for step in range(3):
         landings(scratch_dir, step)
-        found = {r["window_start"]: r["orders"] for r in stream_query(spark, scratch_dir, f"{scratch_dir}/work").collect()}
+        found = {r["window_start"]: r["orders"] for r in stream_query(spark, scratch_dir, f"{scratch_dir}/work", 4).collect()}
     most = {r["window_start"]: r["orders"] for r in all_hours(spark, odd).collect()}
     least = {r["window_start"]: r["orders"] for r in on_time(spark, odd).collect()}
     assert late(spark, odd).count() > 0
@@ -122,49 +162,79 @@ def test_leader_keeps_its_peak_over_restarts(spark, scratch_dir):
                                   {"supplier_id": 2, "supplier_name": "big", "profit": Decimal(price) - 1})
 
 
-def test_landed_ranges_grow_with_gaps_only(spark):
-    day = datetime(2026, 3, 2)
-    rows = lambda offsets: spark.createDataFrame([(0, o, day, "1;1;a;b;1.00;1") for o in offsets], RAW_RECORDS)
-    ranges = extend_ranges(None, rows([*range(65_000, 66_000), 70_000]))
-    ranges = extend_ranges(ranges, rows(range(66_000, 66_010)))
-    assert sorted((r["first"], r["last"]) for r in ranges.collect()) == [(65_000, 66_009), (70_000, 70_000)]
-
-
-def test_table_versions_are_written_once(spark, scratch_dir):
-    table = Table(spark, f"{scratch_dir}/table")
-    rows = spark.range(6).withColumn(BUCKET, F.col("id") % 3)
-    table.replace(rows, 0, [0, 1, 2])
-    table.replace(rows.where("id > 3"), 0, [0, 1, 2])  # the same micro-batch, replayed
-    assert table.latest().count() == 6
-    table.replace(spark.createDataFrame([(7, 1)], f"id long, {BUCKET} long"), 1, [1])
-    assert sorted(r["id"] for r in table.latest().collect()) == [0, 2, 3, 5, 7]
-    table.replace(table.latest().withColumn(BUCKET, F.lit(0)), 2, [0, 1, 2][:1])
-    table.drop_superseded(2)
-    assert table.rows(1).count() == 5
+def test_waiting_orders_expire_with_the_slowest_partition(spark, scratch_dir):
+    work, order = f"{scratch_dir}/work", "7;1;a;b;2.00;1"
+    landings = [  # sales and purchases as (partition, offset, minute, value); partition 1 starts late and is an hour behind
+        ([(0, 0, 10, order), (0, 1, 70, order)], [(0, 0, 70, order), (0, 1, 71, order)]),
+        ([(1, 0, 5, order), (1, 1, 9, order)], [(1, 0, 5, order)]),
+        ([(1, 2, 11, order)], [(1, 1, 10, order)]),
+        ([(1, 3, 300, order), (0, 2, 300, order)], [(1, 2, 300, order), (0, 2, 299, order)]),
+    ]
+    found, waiting = [], []
+    for sold, bought in landings:
+        landed(spark, scratch_dir, "sale_records", sold)
+        landed(spark, scratch_dir, "purchase_records", bought)
+        for stream, table in live.STREAMS.items():
+            run_to_end(*ingest(spark, stream_table(spark, scratch_dir, table), stream, f"{work}/{stream}"))
+            run_to_end(low_water(spark, f"{work}/{stream}", 2))
+        query = jobs.pair_orders(spark, work)
+        query.awaitTermination()
+        found.append(rows_in(spark, f"{work}/pairs", PAIRS).count())
+        waiting.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert found == [1, 2, 3, 5]  # at minute 70, at 5, at 10 with a sale from the start, then two sales with one purchase
+    assert waiting[2] > waiting[3]
+
+
+def test_landed_offsets_take_one_bit_each():
+    held = {}
+    processor = LandedOffsets()
+    processor.landed = SimpleNamespace(get=lambda: held.get("bits"), update=lambda value: held.update(bits=value))
+    rows = lambda offsets: iter([pd.DataFrame({"partition": 0, "offset": list(offsets), "micros": 0, "value": ""})])
+    take = lambda offsets: [o for part in processor.handleInputRows((0, 3), rows(offsets), None) for o in part["offset"]]
+    every_second = range(3 * BLOCK, 4 * BLOCK, 2)
+    assert take([*every_second, 3 * BLOCK]) == list(every_second)
+    assert take(range(3 * BLOCK, 3 * BLOCK + 4)) == [3 * BLOCK + 1, 3 * BLOCK + 3]
+    assert len(held["bits"][0]) == BLOCK / 8
+
+
+def test_log_reads_a_repeated_batch_once(spark, scratch_dir):
+    rows = lambda *values: spark.createDataFrame(list(values), "key string, value int")
+    path, schema = f"{scratch_dir}/log", rows(("", 0)).schema
+    for batch, values in [(0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (10, [("b", 0)])]:
+        log_rows(rows(*values), path, batch)
+    assert log_of(spark, path, schema).count() == 4 and log_of(spark, path, schema, 1).count() == 1
+    assert sorted((r["key"], r["value"]) for r in newest(log_of(spark, path, schema), ["key"]).collect()) == [("a", 2), ("b", 0)]
 
 
 def test_reports_resume_and_publish_messages(spark, odd, scratch_dir, landings):
     for step in range(2):
         landings(scratch_dir, step)
-        messages = live.order_reports_stream(spark, scratch_dir, f"{scratch_dir}/work")
+        messages = live.order_reports_stream(spark, scratch_dir, f"{scratch_dir}/work", 4)
     counts = {r["report"]: r["count"] for r in messages.groupBy("report").count().collect()}
     assert counts["totals"] == 4 and counts["avg_cost"] == counts["total_profit"] == 2 and {"top_type", "top_supplier"} <= counts.keys()
     sold = app.published(spark, f"{scratch_dir}/work", ["sale_revenue"]).count()
     assert sold == orders.parse_sale_records(spark, scratch_dir).count()
 
 
-def test_publisher_catches_up_over_several_versions(spark, scratch_dir):
-    state = Table(spark, f"{scratch_dir}/state")
-    steps = [{"a": 0}, {"a": 0, "b": 1}, {"a": 0, "b": 1, "c": 2}, {"a": 0, "b": 1, "c": 3}, {"a": 4, "b": 1, "c": 3}, {"a": 4, "b": 5, "c": 3}]
-    sent = []
-    for epoch, changed in enumerate(steps):
-        state.replace(spark.createDataFrame(list(changed.items()), "key string, changed int"), epoch)
-        state.drop_superseded(epoch)
-        if epoch in (3, 5):
-            app.publish(spark, state, lambda rows: rows.select("key", F.col("changed").cast("string").alias("value")),
-                        scratch_dir, "report", True).awaitTermination()
-            sent.append(sorted((r["key"], r["value"]) for r in app.published(spark, scratch_dir, ["report"]).collect()))
-    assert sent == [[("a", "0"), ("b", "1"), ("c", "3")], [("a", "0"), ("a", "4"), ("b", "1"), ("b", "5"), ("c", "3")]]
+def test_reports_publish_while_orders_keep_coming(spark, scratch_dir):
+    work = f"{scratch_dir}/work"
+    landed(spark, scratch_dir, "sale_records", [(0, 0, 0, "1;1;a;b;1.00;1")])
+    landed(spark, scratch_dir, "purchase_records", [(0, 0, 0, "1;1;a;b;1.00;1")])
+    sales, purchases = (stream_table(spark, scratch_dir, table) for table in live.STREAMS.values())
+    upserts = []
+    queries = app.start_reports(spark, sales, purchases, work, trigger="1 second", database=lambda rows: upserts.extend(rows.collect()))
+    totals = lambda: [r["value"] for r in app.published(spark, work, ["totals"]).where("key = 'sale'").collect()]
+    try:
+        for step in range(1, 5):
+            landed(spark, scratch_dir, "sale_records", [(0, step, step, "1;1;a;b;1.00;1")])
+            deadline = time.time() + 120
+            while f"{step + 1}.00" not in totals() and time.time() < deadline:
+                time.sleep(1)
+        assert f"{step + 1}.00" in totals() and all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert {r["id"] for r in upserts} == {"1"} and len(totals()) == len(set(totals())) >= 4
 
 
 def test_database_statements():
