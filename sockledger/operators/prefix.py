@@ -164,6 +164,24 @@ def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges,
     return joined.select(*df.columns, *[v.alias(n) for n, v in outputs.items()])
 
 
+def as_of(events: DataFrame, history: DataFrame, by: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Add to each event the ``values`` of the latest ``history`` row of its key, at its time or before.
+
+    Both tables have the key columns ``by`` and ``order``, which starts with a timestamp
+    and tells rows of equal times apart.  The two are merged and cut into ranges of
+    time, and each range hands its last values on to the next, so neither a key with
+    many events nor one with a long history ends up in one task.  Values are null
+    where no history row is early enough.  Copies of an event count once.
+    """
+    known = history.select(*by, *order, F.struct(*order, *values).alias("_known"), F.lit(0).alias("_event"))
+    merged = known.unionByName(events.withColumn("_event", F.lit(1)), allowMissingColumns=True)
+    time = F.unix_micros(order[0])
+    bounds = range_bounds(merged, time, bucket_count(events.sparkSession))
+    carried = running(merged, order=[order[0], "_event", *order[1:]], bucket_key=time, bounds=bounds,
+                      maxes={"_latest": "_known"}, by=by)
+    return carried.where("_event = 1").select(*events.columns, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
 def peak(history: DataFrame, value: str, order: list[str], columns: list[str]) -> DataFrame:
     """The row with the highest positive ``value``; ties go to the earliest in ``order``.
 

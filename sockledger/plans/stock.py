@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sockledger.operators.prefix import bucket_count, range_bounds, running
+from sockledger.operators.prefix import as_of, bucket_count, range_bounds, running
 from sockledger.plans.catalog import DECODE_CATALOG_FEED_SQL, decode_catalog_feed
-from sockledger.plans.common import PURCHASES, PURCHASES_CTE, SALES, SALES_CTE, distinct_orders, landed_orders
+from sockledger.plans.common import PURCHASES, PURCHASES_CTE, SALES, SALES_CTE, landed_orders
 from sockledger.schemas import MONEY, RECORD_ORDER
 
 CATALOG_VALUES = ["supplier_id", "supplier_name", "item_type", "buy_price"]
@@ -27,24 +27,14 @@ def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sale_margins(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sale's margin over the catalog price in force when it was made.
-
-    A sock's price changes are few, so they travel with the join as one sorted
-    list per sock and the sales themselves are never sorted by time.
-    """
-    in_order = Window.partitionBy("sock_id").orderBy(*RECORD_ORDER)
-    feed = decode_catalog_feed(spark, folder).where("topic = 'db_info_sales'")
-    changes = feed.withColumn(
-        "before", F.lag("buy_price").over(in_order)).where(~F.col("buy_price").eqNullSafe(F.col("before")))
-    prices = changes.groupBy(F.col("sock_id").alias("item_id")).agg(
-        F.array_sort(F.collect_list(F.struct(*RECORD_ORDER, "buy_price"))).alias("prices"))
-    in_force = F.filter("prices", lambda p: p["ts"] <= F.col("ts"))
-    sales = distinct_orders(spark, folder, SALES, ["ts", "item_id", "price", "qty"])
-    return (sales.join(prices, "item_id", "left")
-            .withColumn("buy_price", F.try_element_at(in_force, F.lit(-1))["buy_price"])
-            .withColumn("revenue", (F.col("price") * F.col("qty")).cast(MONEY))
-            .select("partition", "offset", "ts", "item_id", "revenue", "buy_price",
-                    (F.col("revenue") - F.col("buy_price") * F.col("qty")).cast(MONEY).alias("margin")))
+    """Every sale's margin over the catalog price in force when it was made."""
+    prices = decode_catalog_feed(spark, folder).where("topic = 'db_info_sales'").select(
+        F.col("sock_id").alias("item_id"), *RECORD_ORDER, "buy_price")
+    sales = landed_orders(spark, folder, SALES).select(*RECORD_ORDER, "item_id", "price", "qty")
+    revenue = (F.col("price") * F.col("qty")).cast(MONEY)
+    return as_of(sales, prices, by=["item_id"], order=RECORD_ORDER, values=["buy_price"]).select(
+        "partition", "offset", "ts", "item_id", revenue.alias("revenue"), "buy_price",
+        (revenue - F.col("buy_price") * F.col("qty")).cast(MONEY).alias("margin"))
 
 
 def _movements(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sockledger.operators.prefix import Ranges, bucket_of, range_bounds, running
+from sockledger.operators.prefix import Ranges, as_of, bucket_of, range_bounds, running
 
 
 def _rows(n=400, seed=7):
@@ -70,3 +70,16 @@ def test_bucket_numbers_never_decrease(spark):
     got = [r["b"] for r in df.select(bucket_of(F.col("v"), layout).alias("b")).orderBy("v").collect()]
     assert got == sorted(got)
     assert min(got) == 0 and max(got) == layout.count - 1
+
+
+def test_as_of_matches_brute_force(spark):
+    """Made-up prices and sales, most of them of one key, with equal times and keys without history."""
+    rng = random.Random(3)
+    row = lambda n, keys: (rng.choice(keys), rng.randint(0, 60), n)
+    history = [(*row(n, "aaab"), rng.randint(1, 9)) for n in range(80)]
+    events = [row(n, "aaaabc") for n in range(300)]
+    frame = lambda rows, extra: spark.createDataFrame(rows, f"key string, at int, seq int{extra}").withColumn("at", F.timestamp_seconds("at"))
+    found = as_of(frame(events + events[:20], ""), frame(history, ", price int"), ["key"], ["at", "seq"], ["price"])
+    best = lambda key, at: max(((t, n, price) for k, t, n, price in history if k == key and t <= at), default=(None,))[-1]
+    assert {r["seq"]: r["price"] for r in found.collect()} == {n: best(key, at) for key, at, n in events}
+    assert found.count() == len(events)
