@@ -158,6 +158,25 @@ def test_edited_passages_are_found(spark, share):
     assert found <= set(range(200)) and len(found) >= 190
 
 
+def test_common_passages_give_a_row_per_stretch(spark):
+    rng = random.Random(12)
+    line, page = words(rng, 55), words(rng, 400)
+    repeated = lambda: [word for _ in range(12) for word in line + words(rng, 70)]
+    rows = [(i, " ".join(repeated())) for i in range(60)]
+    rows += [(100 + i, " ".join(word if rng.random() < 0.98 else "edit" for word in page)) for i in range(60)]
+    found = passages.shared_passages(spark.createDataFrame(rows, TEXT).coalesce(1)).collect()
+    texts = dict(rows)
+    of_line = [r for r in found if r["doc_id"] < 100]
+    assert all(" ".join(line) in texts[r["doc_id"]][r["start"]:r["end"]] and r["first_id"] < r["doc_id"] for r in of_line)
+    assert Counter(r["doc_id"] for r in of_line) == {i: 12 for i in range(1, 60)}
+    covered = Counter()
+    for r in found:
+        if r["doc_id"] >= 100:
+            covered[r["doc_id"]] += r["end"] - r["start"]
+    assert len(covered) == 59 and len(found) - len(of_line) <= 65
+    assert all(length >= 0.9 * len(texts[i]) for i, length in covered.items())
+
+
 def test_passage_around_a_very_long_word(spark):
     rng = random.Random(10)
     for place in (3, 30, 57):
