@@ -101,13 +101,14 @@ def test_fuzzy_passages_are_found_and_cut(spark):
             (15, " ".join(words(rng, 50) + passage[:30] + words(rng, 50))), (16, "ha " * 400), (17, "ha " * 300), *odd_rows()]
     docs = spark.createDataFrame(rows, TEXT).withColumn("start", F.lit("clash"))
     found = {r["doc_id"]: r for r in passages.shared_passages(docs).collect()}
-    assert set(found) == {12, 13, 14}
+    assert set(found) == {12, 13, 14, 17}
     texts = dict(rows)
+    assert found[17]["first_id"] == 16 and texts[17][found.pop(17)["start"]:].split() == ["ha"] * 300  # one word over and over
     assert texts[12][found[12]["start"]:found[12]["end"]].split() == passage
     assert texts[13][found[13]["start"]:found[13]["end"]].split() == changed
     assert {r["first_id"] for r in found.values()} == {11} and found[13]["similarity"] == pytest.approx(1 - 2 / 60, abs=0.01)
     left = passages.without_passages(docs, passages.shared_passages(docs)).collect()
-    assert Counter(r["doc_id"] for r in left) == Counter(i for i, _ in rows if i != 14)
+    assert Counter(r["doc_id"] for r in left) == Counter(i for i, _ in rows if i not in (14, 17))
     assert all(r["text"] == texts[r["doc_id"]] for r in left if r["doc_id"] not in (12, 13))
     assert next(len(r["text"].split()) for r in left if r["doc_id"] == 12) == 430
 
