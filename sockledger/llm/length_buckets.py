@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sockledger.llm.exact_sums import whole_numbers
 from sockledger.llm.vector_blocks import best_in_blocks, finite
 
 #: Vectors in a bucket, coordinates looked at, and the cosine from which they are.
@@ -26,24 +27,24 @@ EXACT = 2.0**53
 SLACK = 1e-9
 
 
-def _products(vectors: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
-    """Whole-number products; those beyond 64 bits are held at the last 64-bit number."""
-    if exact:
-        return (vectors @ query).astype(np.int64)
-    whole = [sum(int(a) * int(b) for a, b in zip(v, query)) for v in vectors]
-    return np.array([min(max(x, -(2**63) + 1), 2**63 - 1) for x in whole], np.int64)
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Whole-number products that doubles hold exactly."""
+    return (vectors @ query).astype(np.int64)
 
 
 def search(queries: np.ndarray, vectors: np.ndarray, k: int, scale: float = 1024.0) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per query the verified vectors, which include its best ``k`` and all ties."""
-    queries, vectors = np.floor(queries * scale), np.floor(vectors * scale)
-    lengths = np.linalg.norm(vectors, axis=1)
+    whole, asked = whole_numbers(vectors, int(scale)), whole_numbers(queries, int(scale))
+    # beyond ordinary doubles, lengths need a longer exponent and products Python's numbers
+    kind = np.float64 if whole.dtype == asked.dtype == np.int64 else np.longdouble
+    queries, vectors = asked.astype(kind), whole.astype(kind)
+    lengths = np.sqrt((vectors * vectors).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
-    vectors, lengths = vectors[order], lengths[order]
+    vectors, lengths, whole = vectors[order], lengths[order], whole[order]
     directions = vectors / np.where(lengths > 0, lengths, 1)[:, None]
     found = []
-    for query in queries:
-        size = np.linalg.norm(query)
+    for query, numbers in zip(queries, asked):
+        size = np.sqrt((query * query).sum())
         exact = bool(size * lengths[0] < EXACT)
         direction = query / (size or 1)
         focus = np.argsort(-np.abs(direction))[:FOCUS]
@@ -66,11 +67,11 @@ def search(queries: np.ndarray, vectors: np.ndarray, k: int, scale: float = 1024
                 near = np.arange(start, min(start + BUCKET, len(vectors)))
             if len(near):
                 taken.append(near)
-                scores.append(_products(vectors[near], query, exact))
+                scores.append(_products(vectors[near], query) if exact else (whole[near].astype(object) * numbers.astype(object)).sum(axis=1))
                 reached = np.concatenate(scores)
                 if len(reached) >= k:
-                    least = float(np.partition(reached, -k)[-k])
-                    keep = reached >= least
+                    mark = np.partition(reached, -k)[-k] if exact else sorted(reached)[-k]
+                    least, keep = kind(mark), reached >= mark
                     taken, scores = [np.concatenate(taken)[keep]], [reached[keep]]
         found.append((order[np.concatenate(taken)], np.concatenate(scores)))
     return found
@@ -81,7 +82,8 @@ def top_products(vectors: DataFrame, every: int = 100, k: int = 10, id_col: str
     """The ``k`` largest whole-number products for every ``every``-th id.
 
     Components are ``floor(1024 * x)``.  Returns ``query_id, rank, vec_id, score``,
-    best first, ties to the smaller id.  Vectors that are null or hold a null or
+    best first, ties to the smaller id.  A product beyond 64 bits is given as the
+    64-bit number next to it, but ranked by its own value.  Vectors that are null or hold a null or
     non-finite component take no part, and vectors of different lengths do not
     meet.  Rows with a query's own id are not among its results.  Other input
     columns are not read.

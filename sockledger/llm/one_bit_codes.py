@@ -45,7 +45,13 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def search(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per query the vectors checked exactly, which hold its nearest with high probability."""
+    """Per query the vectors checked exactly, which hold its nearest with high probability.
+
+    Estimates are made of vectors and queries brought to a largest component of one,
+    so that those of any finite size fit.
+    """
+    given, asked = vectors, queries
+    vectors, queries = vectors / (np.abs(vectors).max() or 1), queries / np.maximum(np.abs(queries).max(axis=1, keepdims=True), np.finfo(float).tiny)
     bits, scale, spread, centre = encode(vectors)
     length, found = vectors.shape[1], []
     signs = 2 * np.unpackbits(bits, axis=1, count=length).astype(np.float32) - 1
@@ -58,7 +64,8 @@ def search(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[np.nd
             mark = exact(near).min() if len(near) == k else -np.inf
             reach = estimate + DEVIATIONS * np.linalg.norm(query) * spread
             checked = np.union1d(near, np.flatnonzero(reach >= mark))
-            found.append((checked, exact(checked)))
+            with np.errstate(over="ignore"):
+                found.append((checked, (given[checked] * asked[len(found)]).sum(axis=1)))
     return found
 
 

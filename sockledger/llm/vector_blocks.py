@@ -22,6 +22,20 @@ QUERIES, VECTORS = 4096, 8192
 Search = Callable[[np.ndarray, np.ndarray, int], list[tuple[np.ndarray, np.ndarray]]]
 
 
+#: Makes whole-number products of finite doubles positive, and how many bytes they have then.
+SHIFT, BYTES = 1 << 2200, 276
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> dict[str, object]:
+    """The ``k`` best ids and scores; ``beyond`` tells scores apart that do not fit 64 bits."""
+    if scores.dtype != object:
+        best = np.lexsort((ids, -scores))[:k]
+        return {"vec_id": ids[best], "score": scores[best], "beyond": b""}
+    best = sorted(range(len(ids)), key=lambda i: (-scores[i], ids[i]))[:k]
+    return {"vec_id": ids[best], "score": [int(min(max(scores[i], 1 - 2**63), 2**63 - 1)) for i in best],
+            "beyond": [(scores[i] + SHIFT).to_bytes(BYTES) for i in best]}
+
+
 def finite(vector: str) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")))), F.lit(False))
@@ -52,13 +66,11 @@ def best_in_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search,
             own = np.unique(given_ids, return_counts=True)[1].max()  # rows of its own id a query may find
             for query_id, (near, scores) in zip(ids[asks], search(matrix[asks], matrix[~asks], k + int(own))):
                 others = given_ids[near] != query_id
-                near_ids, scores = given_ids[near][others], scores[others]
-                best = np.lexsort((near_ids, -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near_ids[best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append(pd.DataFrame({"query_id": query_id, **_best(scores[others], given_ids[near][others], k)}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "beyond": []})
 
     found = asked.unionByName(given).groupBy("length", "part", "block").applyInPandas(
-        meet, f"query_id bigint, vec_id bigint, score {score}")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        meet, f"query_id bigint, vec_id bigint, score {score}, beyond binary")
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

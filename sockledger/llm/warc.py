@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|"
-                    r"ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-TAGS = re.compile(r"</?[a-z!?][^>]*>", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+                    r"ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
+# A tag ends at the next "<" too, so that one left open does not send the search to the page's end.
+TAGS = re.compile(r"</?[a-z!?][^<>]*>", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^<>]*>", re.I), re.compile("</title", re.I)
+ANCHORS = re.compile(r"<a\b[^<>]*", re.I)
+LINK = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))", re.I)
 COLUMNS = ("record_id string, warc_type string, refers_to string, target_uri string, date string, "
            "content_type string, block_digest string, block string, record string")
 
@@ -34,6 +36,19 @@ def plain_text(page: str) -> str:
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
+def page_title(page: str) -> str | None:
+    """The page's title, if it has one that ends."""
+    start = TITLE.search(page)
+    end = start and TITLE_END.search(page, start.end())
+    return html.unescape(page[start.end():end.start()]) if end else None
+
+
+def links(page: str) -> list[str]:
+    """Where the page's anchors lead, in order."""
+    found = (LINK.search(anchor[0]) for anchor in ANCHORS.finditer(page))
+    return [html.unescape("".join(link.groups(""))) for link in found if link]
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -55,10 +70,9 @@ def derive(record_id: str | None, target_uri: str | None, date: str | None, payl
     status, *headers = head.split("\r\n")
     source = record_id or f"{target_uri} {date}"
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
-    title = TITLE.search(body)
     facts = [("source-status", status), *((f"source-header-{name.strip().lower()}", value) for name, _, value in (h.partition(":") for h in headers)),
-             ("source-payload-digest", payload_digest or digest(body.encode())), ("title", html.unescape(title[1]) if title else None),
-             *(("outlink", html.unescape("".join(link))) for link in LINKS.findall(body))]
+             ("source-payload-digest", payload_digest or digest(body.encode())), ("title", page_title(body)),
+             *(("outlink", link) for link in links(body))]
     blocks = {"metadata": "".join(f"{name}: {_line(value)}\r\n" for name, value in facts if value), "conversion": plain_text(body)}
     kinds = {"metadata": "application/warc-fields", "conversion": "text/plain; charset=utf-8"}
     other = {"metadata": "conversion", "conversion": "metadata"}

@@ -6,7 +6,10 @@ All vectors, URLs and pages here are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import time
+from fractions import Fraction
 from glob import glob
+from math import floor
 
 import numpy as np
 import pytest
@@ -15,7 +18,7 @@ from sockledger.llm.length_buckets import top_products
 from sockledger.llm.one_bit_codes import nearest_by_codes
 from sockledger.llm.queries import URL_RULES, url_verdicts
 from sockledger.llm.url_filters import URL_VERDICTS_SQL, judge_urls, rule_table
-from sockledger.llm.warc import plain_text, warc_derivatives, write_records
+from sockledger.llm.warc import derive, plain_text, warc_derivatives, write_records
 from tests.oracle import assert_same
 
 VECTORS = "vec_id long, embedding array<double>, rank string"
@@ -62,6 +65,32 @@ def test_searches_with_few_or_huge_vectors(spark):
     assert top_products(none).count() == nearest_by_codes(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e39, 1e150, 1e306])
+def test_searches_with_components_of_any_finite_size(spark, size):
+    matrix = np.random.default_rng(8).standard_normal((400, 16))
+    matrix[::2] *= size / 8
+    rows = spark.createDataFrame([(i, row.tolist(), "") for i, row in enumerate(matrix)], VECTORS)
+    whole = [[floor(Fraction(x) * 1024) for x in row] for row in matrix]
+    exact = {}
+    for r in top_products(rows, every=100, k=10).orderBy("query_id", "rank").collect():
+        exact.setdefault(r["query_id"], []).append(r["vec_id"])
+    product = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    best = lambda q: sorted((i for i in range(400) if i != q), key=lambda i: (-product(q, i), i))
+    assert exact == {q: best(q)[:10] for q in range(0, 400, 100)}
+    if size < 1e100:  # larger products are infinite in double precision, and equal
+        found = {}
+        for r in nearest_by_codes(rows, every=20, k=20).collect():
+            found.setdefault(r["query_id"], set()).add(r["vec_id"])
+        assert sum(len(found[q] & {*best(q)[:20]}) for q in range(0, 400, 20)) >= 0.9 * 400
+
+
+def test_pages_of_unclosed_tags_take_linear_time():
+    start = time.monotonic()
+    for piece in ("<a ", "<a href", "<title>", "<div ", "<script>", "</", "<!--", "<a href='"):
+        derive("<urn:uuid:1>", "http://a/", None, None, "HTTP/1.1 200 OK\r\n\r\n" + piece * (2_000_000 // len(piece)))
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd"])
 def test_url_verdicts_match_sql(spark, folder, request):
     path = request.getfixturevalue(folder)
