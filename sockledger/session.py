@@ -2,8 +2,8 @@
 
 All time logic (clock hours, join tolerances) is defined in UTC, so sessions
 built here pin the session time zone.  Jobs that need reliable intermediate
-storage (stream checkpoints, stored pair tables, serving-table versions) place
-it under the cluster's shared checkpoint folder, read from the session.
+storage (stream checkpoints, stored orders and pairs, report updates) place it
+under the cluster's shared checkpoint folder, read from the session.
 """
 
 from __future__ import annotations
