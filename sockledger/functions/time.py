@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 HOUR = "1 hour"
 
 
-def hour_start(ts: Column) -> Column:
-    """Start of the half-open clock hour holding ``ts``."""
-    return F.window(ts, HOUR).start
-
-
-def hour_end(ts: Column) -> Column:
-    """End of the half-open clock hour holding ``ts``."""
-    return F.window(ts, HOUR).end
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division of a 64-bit integer column by a positive constant."""
     divisor_col = F.lit(divisor).cast("long")

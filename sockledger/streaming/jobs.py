@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from sockledger.functions.time import HOUR
 from sockledger.operators.hourly import hourly_sum
 from sockledger.operators.matching import DEFAULT_WITHIN_SECONDS, PROFIT_COLUMNS, match_orders, pair_profit
 from sockledger.operators.prefix import bucket_count, range_bounds, running
