@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sockledger.functions.money import text_to_cents
-from sockledger.functions.text import is_integer_text, is_price_text, is_valid_record, record_fields
+from sockledger.functions.text import SEPARATOR, is_integer_text, is_price_text, is_valid_record, record_fields
 from sockledger.schemas import ORDER_COLUMNS
 
 FIELD_COUNT = 6
@@ -113,3 +113,32 @@ def rejects_landed(raw: DataFrame, stream: str) -> DataFrame:
 def record_rejects(raw: DataFrame, stream: str) -> DataFrame:
     """One row per distinct invalid record of a stream, with its reason."""
     return distinct_records(rejects_landed(raw, stream))
+
+
+def repair_rejects(rejects: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Read rejected records whose fault has only one reading as the orders they were meant to be.
+
+    Mended are blanks around numbers, a decimal comma before the cents, and separators
+    inside a supplier's name, if ``suppliers`` (id, name) holds exactly that name.  The
+    order columns are null where ``repaired`` is false.
+    """
+    parts = record_fields(F.col("value"))
+    count = F.size(parts)
+    number = lambda i: F.regexp_replace(F.get(parts, i), r"\A[ \t]+|[ \t]+\z", "")
+    fields = rejects.select(
+        "*", number(F.lit(0)).alias("_item"), number(F.lit(1)).alias("_supplier"),
+        F.when(count >= FIELD_COUNT, F.array_join(F.slice(parts, 3, F.greatest(count - 5, F.lit(0))), SEPARATOR)).alias("_name"),
+        F.get(parts, count - 3).alias("_type"),
+        F.regexp_replace(number(count - 2), r",([0-9]{1,2})\z", ".$1").alias("_price"), number(count - 1).alias("_qty"),
+        (count > FIELD_COUNT).alias("_surplus"))
+    known = suppliers.select(F.col("id").alias("_id"), F.col("name").alias("_known")).distinct()
+    named = fields.join(known, F.col("_surplus") & (F.col("_supplier").try_cast("bigint") == F.col("_id"))
+                        & (F.col("_name") == F.col("_known")), "left")
+    repaired = (F.col("_name").isNotNull() & (~F.col("_surplus") | F.col("_known").isNotNull())
+                & is_integer_text(F.col("_item"), "bigint") & is_integer_text(F.col("_supplier"), "bigint")
+                & is_price_text(F.col("_price")) & is_integer_text(F.col("_qty"), "int"))
+    values = {"item_id": F.col("_item").try_cast("bigint"), "supplier_id": F.col("_supplier").try_cast("bigint"),
+              "supplier_name": F.col("_name"), "item_type": F.col("_type"), "price": text_to_cents(F.col("_price")),
+              "qty": F.col("_qty").try_cast("int")}
+    return named.withColumn("repaired", repaired).select(
+        *rejects.columns, "repaired", *[F.when(F.col("repaired"), v).alias(n) for n, v in values.items()])

@@ -13,13 +13,16 @@ the Spark plans with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sockledger.operators.catalog import FEED_TOPICS
 from sockledger.operators.matching import LABELS, match_orders, pair_profit
 from sockledger.operators.records import distinct_records, orders_landed
 from sockledger.sources.tables import read_table
 
 SALES = "sale_records"
 PURCHASES = "purchase_records"
+STREAMS = ("sale", "purchase")
 
 
 def landed_orders(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -37,6 +40,13 @@ def distinct_orders(spark: SparkSession, folder: str, table: str,
     return distinct_records(orders)
 
 
+def all_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed orders of both streams, told apart by ``stream``, with the feed ``topic`` that priced them."""
+    sales, purchases = (landed_orders(spark, folder, table).select(F.lit(stream).alias("stream"), F.lit(topic).alias("topic"), "*")
+                        for table, stream, topic in zip((SALES, PURCHASES), STREAMS, FEED_TOPICS))
+    return sales.unionByName(purchases)
+
+
 def profit_pairs(spark: SparkSession, folder: str, labels: tuple[str, ...] = LABELS) -> DataFrame:
     """Matched pairs of the sale and purchase tables with revenue, profit and the sale's ``labels``."""
     pairs = match_orders(landed_orders(spark, folder, SALES),
@@ -72,6 +82,13 @@ def orders_cte(table: str, name: str) -> str:
 SALES_CTE = orders_cte(SALES, "sales")
 PURCHASES_CTE = orders_cte(PURCHASES, "purchases")
 
+#: DuckDB CTE ``orders``: the valid orders of both streams and their feed topics.
+ORDERS_CTE = f"""{SALES_CTE}, {PURCHASES_CTE},
+orders AS (
+  SELECT 'sale' AS stream, 'db_info_sales' AS topic, * FROM sales
+  UNION ALL SELECT 'purchase', 'db_info_suppliers', * FROM purchases
+)"""
+
 #: DuckDB CTE ``pairs``: every sale and purchase of one item within 5 seconds.
 PAIRS_CTE = f"""{SALES_CTE},
 {PURCHASES_CTE},

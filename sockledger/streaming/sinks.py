@@ -88,6 +88,15 @@ def newest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(row).where("row IS NOT NULL").select("row.*")
 
 
+def log_changes(rows: DataFrame, path: str, keys: list[str], batch: int) -> None:
+    """Log the rows, one per key, that differ from what the log held before ``batch``.
+
+    So loading the same rows again, as the same batch or as a later one, changes nothing.
+    """
+    earlier = log_of(rows.sparkSession, path, rows.schema).where(F.col(BATCH) < batch)
+    log_rows(rows.subtract(newest(earlier, keys).drop(BATCH)), path, batch)
+
+
 def log_updates(rows: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
                 then: Callable[[int], None] | None = None) -> StreamingQuery:
     """Log the values that a streaming aggregate updates; ``then(batch)`` runs when they are there."""
