@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 #: Longest piece encoded in one go, first window either side of a join, and the
 #: number of neighbouring tokens that must be equal for two encodings to agree.
 PIECE, WINDOW, AGREE = 16_384, 64, 4
-#: Characters encoded before their tokens are handed on, and distinct stretches
-#: remembered between them; both bound a task's memory, not what it encodes.
-BATCH_CHARS, REMEMBERED = 1_000_000, 250_000
+#: Characters encoded before their tokens are handed on, how many distinct stretches are
+#: remembered between them, and the longest of these; they bound a task's memory (to
+#: about 150 MB for the remembered), not what it encodes.
+BATCH_CHARS, REMEMBERED, LONGEST = 1_000_000, 250_000, 64
 
 Tokens = tuple[list[int], list[tuple[int, int]]]
 
@@ -125,7 +126,7 @@ def encode_texts(texts: list[str], tokenizer, known: dict[str, bytes] | None = N
                  piece: int = PIECE) -> list[bytes]:
     """Ids of every text as little-endian 32-bit integers, as encoding each in one go gives them.
 
-    ``known`` keeps the ids of stretches between calls.
+    ``known`` keeps the ids of stretches of at most ``LONGEST`` characters between calls.
     """
     known = {} if known is None else known
     split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -138,7 +139,11 @@ def encode_texts(texts: list[str], tokenizer, known: dict[str, bytes] | None = N
     for word in new:
         if len(word) > piece:
             known[word] = np.asarray(encode_unsplit(word, tokenizer, piece), "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+    for word in new:
+        if len(word) > LONGEST:
+            del known[word]
+    return encoded
 
 
 @lru_cache(maxsize=2)
