@@ -10,6 +10,7 @@ judges what the heuristics were never told to look at.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -25,6 +26,12 @@ SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 OTHERS = b"0123456789\"'(),-.:;?" + SYMBOLS
 SPACE = b" \t\n\r\x0b\x0c"
+#: Bytes that go on with a character in UTF-8; without them, bytes count characters.
+CONTINUED = bytes(range(0x80, 0xC0))
+#: Marks that end a sentence in Latin, Arabic, Indic, Ethiopic and East Asian scripts.
+ENDS = tuple(mark.encode() for mark in ".?!؟۔।॥።。？！")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: no blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uff00-\uff65\U00020000-\U0003ffff]+")
 GOOD, BAD, NONE = 1, -1, 0
 HEURISTICS = 7
 
@@ -43,7 +50,8 @@ def votes(text: str | None) -> tuple[int, ...]:
     """What each heuristic says.
 
     They look at symbols, capitals, letters, repeated lines, words said again at
-    once, word length and sentences.
+    once, word length and sentences.  The last two have no opinion on texts that are
+    largely in scripts without blanks between words.
     """
     data = (text or "").encode()
     words = data.split()
@@ -52,15 +60,20 @@ def votes(text: str | None) -> tuple[int, ...]:
     share = lambda chars: 1 - len(data.translate(None, chars + SPACE)) / solid
     solid = len(data.translate(None, SPACE))
     lines = [line for line in data.split(b"\n") if line.strip()]
-    ends = sum(word[-1:] in b".?!" for word in words)
+    if text.isascii():
+        spaced, chars, ends = True, solid, sum(word[-1:] in b".?!" for word in words)
+    else:
+        chars = len(data.translate(None, CONTINUED + SPACE))
+        spaced = chars - sum(map(len, UNSPACED.findall(text))) > 0.7 * chars
+        ends = sum(word.endswith(ENDS) for word in words)
     return (
         _judge(share(SYMBOLS), (0, 0.01), (0, 0.04)),
         _judge(share(CAPITALS), (0, 0.1), (0, 0.25)),
         _judge(1 - share(OTHERS), (0.93, 1), (0.78, 1)),
         _judge(len(set(lines)) / len(lines), (0.9, 1), (0.7, 1)) if len(lines) > 2 else NONE,
         _judge(_stutter(words), (0, 0.03), (0, 0.1)),
-        _judge(solid / len(words), (3.5, 9), (2.5, 12)),
-        _judge(ends / len(words), (0.02, 0.3), (0.005, 0.5)) if len(words) > 20 else NONE,
+        _judge(chars / len(words), (3.5, 9), (2.5, 12)) if spaced else NONE,
+        _judge(ends / len(words), (0.02, 0.3), (0.005, 0.5)) if spaced and len(words) > 20 else NONE,
     )
 
 

@@ -302,3 +302,23 @@ def test_round_trips_of_odd_texts(spark, definition):
         assert r["token_ids"] == expected and r["n_tokens"] == len(expected)
         assert bpe.decode_ids(expected, definition) == tokenizer.decode(expected, skip_special_tokens=False)
     assert bpe.round_trip_digests(rows, word_tokenizer()).count() == 8
+
+
+def test_long_stretches_are_not_remembered(definition):
+    tokenizer = bpe.tokenizer_from(definition)
+    rng = random.Random(4)
+    blobs = ["".join(rng.choices("abcdefgh", k=10_000)) for _ in range(20)]
+    known = {}
+    for blob in blobs:
+        packed, = bpe.encode_texts([f"a short start {blob} end"], tokenizer, known)
+        assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(f"a short start {blob} end", add_special_tokens=False).ids
+    assert set(known) == {"a", "short", "start", "end"}
+
+
+@pytest.mark.parametrize("text", [
+    "今天天气很好，我们一起去公园散步。孩子们在湖边喂鸭子，老人们在树下下棋。晚上我们回家做饭，然后看了一部电影。" * 3,
+    "आज मौसम बहुत अच्छा है और हम सब पार्क में घूमने गए। बच्चे झील के पास खेल रहे थे। शाम को हम घर लौटे और साथ में खाना बनाया।",
+    "Сегодня была хорошая погода, и мы пошли гулять в парк. Дети кормили уток у озера. Вечером мы вернулись домой и вместе приготовили ужин.",
+], ids=["chinese", "hindi", "russian"])
+def test_clean_texts_of_any_script_get_no_bad_vote(text):
+    assert quality.BAD not in quality.votes(text)
