@@ -24,11 +24,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sockledger.functions.time import floor_div
 from sockledger.session import shuffle_partitions
 
 #: Quantile ranges of every layout; buckets are equal slices of them.  The search
 #: for a range is compiled code, so their number stays small.
 RANGES = 32
+#: Rows that a task gets at most on average: larger tables are dealt to more tasks
+#: than the session's shuffle parallelism.
+TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,16 +44,29 @@ class Ranges:
     consecutive cuts (found by binary search) and then in one of ``per_range``
     equal-width slices of it, so the number of buckets can follow the data
     (thousands of buckets for a large table) while the search stays small.
+    ``rows`` is the number of rows that the layout was made for.
     """
 
     cuts: tuple[int, ...]
     per_range: int = 1
+    rows: int = 0
 
     @property
     def count(self) -> int:
         return max(1, len(self.cuts) - 1) * self.per_range
 
 
+@dataclass(frozen=True)
+class Steps:
+    """Buckets of equal ``width``, for a key of which only so many rows can lie within one.
+
+    ``rows`` is the number of rows to lay out.
+    """
+
+    width: int
+    rows: int = 0
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Twice the shuffle parallelism, so that every task gets work."""
     return max(2, 2 * shuffle_partitions(spark))
@@ -58,17 +75,16 @@ def bucket_count(spark: SparkSession) -> int:
 def range_bounds(sample_of: DataFrame, key: Column, buckets: int) -> Ranges:
     """A layout of about ``buckets`` balanced buckets for the values of an integer key.
 
-    Approximate quantiles are computed by a distributed aggregation and
-    ``RANGES + 1`` numbers reach the driver.  Any layout gives correct results; a
-    good one only balances the work.
+    There are more of them for a table that needs more tasks.  Approximate quantiles
+    are computed by a distributed aggregation and ``RANGES + 1`` numbers reach the
+    driver.  Any layout gives correct results; a good one only balances the work.
     """
     probs = [i / RANGES for i in range(0, RANGES + 1)]
-    values = (sample_of.select(key.cast("double").alias("_k"))
-              .where(F.col("_k").isNotNull())
-              .approxQuantile("_k", probs, 1.0 / (4 * RANGES)))
-    cuts = tuple(sorted({int(v) for v in values}))
-    per_range = max(1, -(-buckets // max(1, len(cuts) - 1)))
-    return Ranges(cuts, per_range)
+    values, rows = sample_of.select(key.cast("long").alias("_k")).agg(
+        F.percentile_approx("_k", probs, 4 * RANGES), F.count("_k")).first()
+    cuts = tuple(sorted(set(values or ())))
+    per_range = max(1, -(-max(buckets, 2 * rows // TASK_ROWS) // max(1, len(cuts) - 1)))
+    return Ranges(cuts, per_range, rows)
 
 
 def bucket_of(key: Column, ranges: Ranges) -> Column:
@@ -104,14 +120,14 @@ def _window(by: list[str], order: list[str | Column], end) -> Window:
     return spec.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
-def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges,
+def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges | Steps,
             sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
             by: list[str] | None = None, exclusive: bool = False) -> DataFrame:
     """Add running sums and maxima in ``order`` within each ``by`` group.
 
     ``bucket_key`` is an integer column that is non-decreasing in ``order``
     (for example the timestamp in microseconds when ``order`` starts with it);
-    ``bounds`` is the bucket layout from :func:`range_bounds`.  With ``exclusive`` each row sees
+    ``bounds`` is the bucket layout, as a rule from :func:`range_bounds`.  With ``exclusive`` each row sees
     only the rows before it (null when there are none); otherwise itself too.
     Whole-row copies are counted once.
     """
@@ -124,9 +140,11 @@ def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges,
     # the shuffle, both windows and the final equi-join all use it, so the join
     # reuses the shuffle's partitioning and infers no not-null filter that would
     # make the two branches differ.
-    bucket = bucket_of(bucket_key, bounds).alias("_bucket")
+    bucket = (floor_div(bucket_key, bounds.width) if isinstance(bounds, Steps) else bucket_of(bucket_key, bounds)).alias("_bucket")
+    # A fixed number of tasks also keeps Spark from merging them by their compressed size.
+    tasks = [max(shuffle_partitions(df.sparkSession), -(-bounds.rows // TASK_ROWS))] if bounds.rows > TASK_ROWS else []
     data = (df.withColumn("_seg", F.struct(*[F.col(c) for c in by], bucket))
-            .repartition("_seg").distinct())
+            .repartition(*tasks, "_seg").distinct())
 
     within_w = _window(["_seg"], order, frame_end)
     within = data.select(

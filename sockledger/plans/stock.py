@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sockledger.operators.prefix import as_of, bucket_count, range_bounds, running
+from sockledger.operators.prefix import Steps, as_of, bucket_count, range_bounds, running
 from sockledger.plans.catalog import DECODE_CATALOG_FEED_SQL, decode_catalog_feed
 from sockledger.plans.common import PURCHASES, PURCHASES_CTE, SALES, SALES_CTE, landed_orders
 from sockledger.schemas import MONEY, RECORD_ORDER
 
+#: Units of an item that are costed together.  Every order moves one at least, so no
+#: task gets many more rows than this for one item, however much of it is sold.
+UNITS = 1 << 16
+
 CATALOG_VALUES = ["supplier_id", "supplier_name", "item_type", "buy_price"]
 
 
@@ -65,14 +69,16 @@ def fifo_profit(spark: SparkSession, folder: str) -> DataFrame:
     lies in, so a sale costs the difference between two such sums: no sale is
     joined with the purchases it spans.
     """
-    numbered = {}
+    numbered, rows_in = {}, {}
     for table in (PURCHASES, SALES):
         rows = landed_orders(spark, folder, table).where("qty > 0").select(
             "partition", "offset", "ts", "item_id", "price", F.col("qty").cast("bigint").alias("units"),
             (F.col("price") * F.col("qty")).cast(MONEY).alias("amount"))
         time = F.unix_micros("ts")
-        numbered[table] = running(rows, order=RECORD_ORDER, bucket_key=time, by=["item_id"],
-                                  bounds=range_bounds(rows, time, bucket_count(spark)), sums={"through": "units", "spent": "amount"})
+        bounds = range_bounds(rows, time, bucket_count(spark))
+        rows_in[table] = bounds.rows
+        numbered[table] = running(rows, order=RECORD_ORDER, bucket_key=time, by=["item_id"], bounds=bounds,
+                                  sums={"through": "units", "spent": "amount"})
     before = F.col("through") - F.col("units")
     lots = numbered[PURCHASES].select("item_id", before.alias("unit"), F.struct(
         before.alias("first"), "through", (F.col("spent") - F.col("amount")).cast(MONEY).alias("spent"), "price").alias("lot"))
@@ -81,7 +87,7 @@ def fifo_profit(spark: SparkSession, folder: str) -> DataFrame:
     asked = numbered[SALES].select("item_id", sale, ends.alias("end")).select("item_id", "sale", "end.*")
     points = asked.unionByName(lots, allowMissingColumns=True)
     found = running(points, order=["unit"], bucket_key=F.col("unit"), by=["item_id"], maxes={"at": "lot"},
-                    bounds=range_bounds(lots, F.col("unit"), bucket_count(spark))).where("sale IS NOT NULL")
+                    bounds=Steps(UNITS, rows_in[PURCHASES] + 2 * rows_in[SALES])).where("sale IS NOT NULL")
     unit = F.when(F.col("at").isNotNull(), F.least("unit", "at.through"))  # null: no such item was bought
     cost = F.col("at.spent") + (unit - F.col("at.first")) * F.col("at.price")
     return (found.groupBy("item_id", "sale").agg(

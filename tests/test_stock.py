@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sockledger.operators import prefix
 from sockledger.plans import audit, catalog, orders, stock
 from tests.oracle import assert_same
 
@@ -36,6 +37,26 @@ def test_fifo_costs_match_unit_by_unit(spark, odd, scratch_dir):
     assert assert_same(stock.fifo_profit(spark, scratch_dir), scratch_dir, stock.FIFO_PROFIT_SQL) > 0
 
 
+def test_sales_beyond_what_was_bought_are_dealt_to_many_buckets(spark, scratch_dir, monkeypatch):
+    # made up: one item of which far more was sold than bought
+    records = lambda count, price: spark.range(count).selectExpr(
+        "0 AS partition", "id AS offset", "timestamp_seconds(1700000000 + id) AS ts", f"'7;1;Acme;ankle;{price};10' AS value")
+    records(20, "2.00").write.parquet(f"{scratch_dir}/purchase_records.parquet")
+    records(400, "3.00").write.parquet(f"{scratch_dir}/sale_records.parquet")
+    monkeypatch.setattr(stock, "UNITS", 100)
+    largest = []
+
+    def watched(df, **how):
+        if how["order"] == ["unit"]:
+            bucket = prefix.floor_div(how["bucket_key"], how["bounds"].width)
+            largest.append(df.groupBy("item_id", bucket.alias("bucket")).count().agg(F.max("count")).first()[0])
+        return prefix.running(df, **how)
+
+    monkeypatch.setattr(stock, "running", watched)
+    found = stock.fifo_profit(spark, scratch_dir).agg(F.sum("costed_units"), F.sum("cost"), F.sum("profit"), F.count("*")).first()
+    assert tuple(found) == (200, 400, 200, 400) and largest[0] <= 30
+
+
 def test_open_versions_hold_the_latest_catalog(spark, odd):
     columns = ["topic", "sock_id", *stock.CATALOG_VALUES]
     newest = stock.catalog_history(spark, odd).where("valid_to IS NULL").select(*columns)
