@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from sockledger.operators import prefix
 from sockledger.operators.prefix import Ranges, as_of, bucket_of, range_bounds, running
 
 
@@ -83,3 +84,12 @@ def test_as_of_matches_brute_force(spark):
     best = lambda key, at: max(((t, n, price) for k, t, n, price in history if k == key and t <= at), default=(None,))[-1]
     assert {r["seq"]: r["price"] for r in found.collect()} == {n: best(key, at) for key, at, n in events}
     assert found.count() == len(events)
+
+
+def test_tasks_and_buckets_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "TASK_ROWS", 100)
+    rows = spark.range(5000).selectExpr("id AS k", "id AS v")
+    bounds = prefix.range_bounds(rows, F.col("k"), 4)
+    assert bounds.rows == 5000 and bounds.count >= 100
+    ran = prefix.running(rows, order=["k"], bucket_key=F.col("k"), bounds=bounds, sums={"total": "v"})
+    assert "REPARTITION_BY_NUM" in ran._jdf.queryExecution().toString() and ran.agg(F.max("total")).first()[0] == 4999 * 2500
