@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sockledger.operators.prefix import running
 from sockledger.plans import history, hourly, live, orders, pairs, refresh, serving, texts
 
 
@@ -65,3 +66,12 @@ def test_live_app_final_messages_match_batch(spark, sf_small):
              .where("report = 'revenue'").collect()}
     live_hours = {k: v for (rep, k), v in final.items() if rep == "hourly_revenue"}
     assert len(live_hours) == len(hours)
+
+
+def test_reports_share_their_passes_over_orders_and_pairs(spark, sf_small, monkeypatch):
+    passes = []
+    monkeypatch.setattr(refresh, "running", lambda df, **how: passes.append(how.get("by")) or running(df, **how))
+    messages = refresh.report_topics_publish(spark, sf_small)
+    assert messages.select("topic").distinct().count() == len(refresh.TOPICS)
+    # sales once, purchases overall and by type, pairs by type, by supplier and overall
+    assert len(passes) == 6
