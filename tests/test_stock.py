@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,10 @@ def test_open_versions_hold_the_latest_catalog(spark, odd):
 
 def test_margins_cover_all_revenue(spark, odd):
     assert stock.sale_margins(spark, odd).agg(F.sum("revenue")).first()[0] == orders.total_revenue(spark, odd).first()["revenue"]
+
+
+def test_margins_are_looked_up_in_more_tasks_as_sales_grow(spark, odd, monkeypatch):
+    monkeypatch.setattr(prefix, "TASK_ROWS", 100)
+    plan = stock.sale_margins(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"RepartitionByExpression \[_seg#\d+\], (\d+)", plan)]
+    assert tasks and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
