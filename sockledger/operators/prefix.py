@@ -72,6 +72,15 @@ def bucket_count(spark: SparkSession) -> int:
     return max(2, 2 * shuffle_partitions(spark))
 
 
+def dealt(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """Shuffle ``df`` by columns, into more tasks than usual where its number of ``rows`` needs them.
+
+    A fixed number of tasks also keeps Spark from merging them by their compressed size.
+    """
+    tasks = [max(shuffle_partitions(df.sparkSession), -(-rows // TASK_ROWS))] if rows > TASK_ROWS else []
+    return df.repartition(*tasks, *by)
+
+
 def range_bounds(sample_of: DataFrame, key: Column, buckets: int) -> Ranges:
     """A layout of about ``buckets`` balanced buckets for the values of an integer key.
 
@@ -141,10 +150,7 @@ def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges
     # reuses the shuffle's partitioning and infers no not-null filter that would
     # make the two branches differ.
     bucket = (floor_div(bucket_key, bounds.width) if isinstance(bounds, Steps) else bucket_of(bucket_key, bounds)).alias("_bucket")
-    # A fixed number of tasks also keeps Spark from merging them by their compressed size.
-    tasks = [max(shuffle_partitions(df.sparkSession), -(-bounds.rows // TASK_ROWS))] if bounds.rows > TASK_ROWS else []
-    data = (df.withColumn("_seg", F.struct(*[F.col(c) for c in by], bucket))
-            .repartition(*tasks, "_seg").distinct())
+    data = dealt(df.withColumn("_seg", F.struct(*[F.col(c) for c in by], bucket)), bounds.rows, "_seg").distinct()
 
     within_w = _window(["_seg"], order, frame_end)
     within = data.select(
@@ -157,7 +163,11 @@ def running(df: DataFrame, order: list[str], bucket_key: Column, bounds: Ranges
         *[F.sum(c).alias(f"_t_{n}") for n, c in sums.items()],
         *[F.max(c).alias(f"_t_{n}") for n, c in maxes.items()],
     )
-    before_w = _window([f"_seg.{c}" for c in by], ["_seg._bucket"], -1)
+    # Where most keys have few rows, there are almost as many segments as rows.
+    keys = [f"_key_{c}" for c in by]
+    if by:
+        totals = dealt(totals.select("*", *[F.col(f"_seg.{c}").alias(k) for c, k in zip(by, keys)]), bounds.rows, *keys)
+    before_w = _window(keys, ["_seg._bucket"], -1)
     offsets = totals.select(
         "_seg",
         F.sum("_t_rows").over(before_w).alias("_o_rows"),

@@ -75,3 +75,10 @@ def test_margins_are_looked_up_in_more_tasks_as_sales_grow(spark, odd, monkeypat
     plan = stock.sale_margins(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     tasks = [int(n) for n in re.findall(r"RepartitionByExpression \[_seg#\d+\], (\d+)", plan)]
     assert tasks and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_ranges_of_many_items_are_added_up_in_more_tasks_as_sales_grow(spark, odd, monkeypatch):
+    monkeypatch.setattr(prefix, "TASK_ROWS", 100)
+    plan = stock.sale_margins(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"RepartitionByExpression \[_key_item_id#\d+L?\], (\d+)", plan)]
+    assert tasks and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
