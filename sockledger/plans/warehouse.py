@@ -13,7 +13,7 @@ from sockledger.plans.stock import CATALOG_HISTORY_SQL, catalog_history
 from sockledger.schemas import MONEY, ORDER_COLUMNS, RAW_RECORDS, RECORD_KEY
 from sockledger.session import new_work_dir
 from sockledger.sources.tables import read_table
-from sockledger.streaming.sinks import BATCH, log_changes, log_of, newest
+from sockledger.streaming.sinks import held, log_changes
 
 ORDER_KEY = ["stream", *RECORD_KEY]
 VERSION_KEY = ["topic", "sock_id", "version"]
@@ -37,10 +37,9 @@ def load_warehouse(orders: DataFrame, versions: DataFrame, store: str, load: int
     """
     spark = orders.sparkSession
     log_changes(versions, f"{store}/catalog_versions", VERSION_KEY, load)
-    stored = log_of(spark, f"{store}/catalog_versions", versions.schema)
-    facts = order_facts(orders, newest(stored, VERSION_KEY))
-    log_changes(facts, f"{store}/orders", ORDER_KEY, load)
-    return newest(log_of(spark, f"{store}/orders", facts.schema), ORDER_KEY).drop(BATCH)
+    facts = order_facts(orders, held(spark, f"{store}/catalog_versions", versions.schema, VERSION_KEY))
+    log_changes(facts, f"{store}/orders", ORDER_KEY, load, orders.count())
+    return held(spark, f"{store}/orders", facts.schema, ORDER_KEY)
 
 
 def order_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sockledger.operators.prefix import dealt
+
 BATCH = "batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -88,13 +90,22 @@ def newest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(row).where("row IS NOT NULL").select("row.*")
 
 
-def log_changes(rows: DataFrame, path: str, keys: list[str], batch: int) -> None:
+def held(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """The newest row of each key in a large log, in as many tasks as it needs; or what it was ``before`` a batch."""
+    rows = spark.read.schema(_logged(schema)).parquet(made(spark, path))
+    rows = rows if before is None else rows.where(F.col(BATCH) < before)
+    return newest(dealt(rows, rows.count(), *keys), keys).drop(BATCH)
+
+
+def log_changes(rows: DataFrame, path: str, keys: list[str], batch: int, count: int = 0) -> None:
     """Log the rows, one per key, that differ from what the log held before ``batch``.
 
     So loading the same rows again, as the same batch or as a later one, changes nothing.
+    ``count`` is about how many rows there are: name it where they may be many.
     """
-    earlier = log_of(rows.sparkSession, path, rows.schema).where(F.col(BATCH) < batch)
-    log_rows(rows.subtract(newest(earlier, keys).drop(BATCH)), path, batch)
+    whole = lambda df: dealt(df.select("*", F.struct(*rows.columns).alias("_row")), count, "_row")
+    earlier = held(rows.sparkSession, path, rows.schema, keys, batch)
+    log_rows(whole(rows).distinct().join(whole(earlier), "_row", "left_anti").drop("_row"), path, batch)
 
 
 def log_updates(rows: DataFrame, path: str, checkpoint: str, trigger: str | None = None,

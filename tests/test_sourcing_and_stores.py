@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from sockledger.operators import prefix
 from sockledger.operators.offers import cheapest_over_time
 from sockledger.operators.records import record_rejects, repair_rejects
 from sockledger.plans import audit, forecast, orders, sourcing, warehouse
@@ -83,6 +85,14 @@ def test_loading_again_changes_no_table(spark, odd, scratch_dir):
     assert facts.where("stream = 'sale'").agg(F.sum("amount")).first()[0] == orders.total_revenue(spark, odd).first()["revenue"]
 
 
+def test_a_warehouse_is_read_in_more_tasks_as_it_grows(spark, odd, scratch_dir, monkeypatch):
+    monkeypatch.setattr(prefix, "TASK_ROWS", 500)
+    facts = warehouse.load_warehouse(all_landed_orders(spark, odd), catalog_history(spark, odd), scratch_dir, 0)
+    tasks = re.search(r"RepartitionByExpression \[stream#\d+, partition#\d+, offset#\d+L?\], (\d+)",
+                      facts._jdf.queryExecution().optimizedPlan().toString())
+    assert tasks and int(tasks[1]) >= facts.count() / 500 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_forecast_beats_the_day_before(spark, sf_mid):
     got = forecast.demand_forecast(spark, sf_mid).cache()
     hourly = forecast.hourly_units(distinct_orders(spark, sf_mid, SALES, ["ts", "item_id", "qty"]))
