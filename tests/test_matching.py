@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from sockledger.operators.matching import match_orders, unmatched_sales
 from sockledger.schemas import ORDERS
+from sockledger.streaming.packs import match_packs, purchase_packs, sale_packs
 
 BASE = datetime(2026, 3, 2, 0, 0, 0)
 
@@ -48,3 +49,14 @@ def test_bucketed_join_finds_exactly_the_brute_force_pairs(spark):
               for r in unmatched_sales(s_df, spark.createDataFrame(purchases, ORDERS)).collect()}
     paired_sales = {(a, b) for a, b, _, _ in got}
     assert lonely == {(s[0], s[1]) for s in sales} - paired_sales
+
+
+def test_packed_orders_meet_in_the_same_pairs(spark):
+    rng = random.Random(12)
+    items = [7] * 8 + [1, 2, -3]
+    sales, purchases = (spark.createDataFrame(_orders(rng, n, items), ORDERS).coalesce(1) for n in (900, 600))
+    packs = sale_packs(sales, 5), purchase_packs(purchases, 5)
+    assert max(side.count() for side in packs) <= 40
+    found, expected = match_packs(*packs, 5), match_orders(sales, purchases, distinct=True)
+    assert found.columns == expected.columns and expected.count() > 1000
+    assert sorted(found.collect()) == sorted(expected.collect())

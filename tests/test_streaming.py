@@ -16,7 +16,7 @@ from sockledger.operators import matching
 from sockledger.operators.hourly import flag_late, hourly_sum
 from sockledger.operators.prefix import range_bounds
 from sockledger.plans import history, hourly, live, orders, pairs, serving
-from sockledger.schemas import PAIRS, RAW_RECORDS
+from sockledger.schemas import ORDERS, PAIRS, RAW_RECORDS
 from sockledger.sources.jdbc import create_statement, upsert_statement
 from sockledger.sources.tables import read_table, stream_table, table_path
 from sockledger.streaming import app, jobs
@@ -185,6 +185,20 @@ def test_waiting_orders_expire_with_the_slowest_partition(spark, scratch_dir):
     assert waiting[2] > waiting[3]
 
 
+def test_waiting_orders_share_rows_of_state(spark, scratch_dir):
+    time = F.timestamp_seconds(F.lit(1_772_409_600) + F.col("id") % 300)
+    orders = spark.range(20_000, numPartitions=1).select(  # made up: five busy minutes of 400 items
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), time.alias("ts"), (F.col("id") % 400).alias("item_id"), F.lit(1).alias("supplier_id"),
+        F.lit("a").alias("supplier_name"), F.lit("b").alias("item_type"), F.lit("2.00").alias("price"), F.lit(1).alias("qty"))
+    orders = orders.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS])
+    for stream in live.STREAMS:
+        orders.write.parquet(f"{scratch_dir}/{stream}/orders")
+    query = jobs.pair_orders(spark, scratch_dir)
+    query.awaitTermination()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < 1000
+    assert rows_in(spark, f"{scratch_dir}/pairs", PAIRS).count() == matching.match_orders(orders, orders, distinct=True).count() > 20_000
+
+
 def test_landed_offsets_take_one_bit_each():
     held = {}
     processor = LandedOffsets()
