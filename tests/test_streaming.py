@@ -9,6 +9,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sockledger.schemas import ORDERS, PAIRS, RAW_RECORDS
 from sockledger.sources.jdbc import create_statement, upsert_statement
 from sockledger.sources.tables import read_table, stream_table, table_path
 from sockledger.streaming import app, jobs
-from sockledger.streaming.ingest import BLOCK, LandedOffsets, ingest, low_water
+from sockledger.streaming.ingest import BLOCK, LandedOffsets, LandedPacks, _packed, _unpacked, ingest, low_water
 from sockledger.streaming.sinks import log_of, log_rows, newest, rows_in, run_to_end
 from tests.oracle import same_rows, spark_rows
 
@@ -211,6 +212,25 @@ def test_landed_offsets_take_one_bit_each():
     assert len(held["bits"][0]) == BLOCK / 8
 
 
+def test_records_reach_their_state_in_packs():
+    offsets = [*range(BLOCK - 500, BLOCK + 500), BLOCK - 1, BLOCK]  # the last two come again
+    records = pa.RecordBatch.from_pydict({  # made up; a time or text may be missing
+        "partition": pa.array([o % 2 for o in offsets], pa.int32()), "offset": offsets, "micros": [o if o % 7 else None for o in offsets],
+        "value": [str(o) if o % 5 else None for o in offsets], "block": [o // BLOCK for o in offsets]})
+    packs = [pack for batch in _packed(iter([records])) for pack in batch.to_pylist()]
+    assert sorted((pack["partition"], pack["block"]) for pack in packs) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    found = []
+    for pack in packs:
+        held, processor = {}, LandedPacks()
+        processor.landed = SimpleNamespace(get=lambda: held.get("bits"), update=lambda value: held.update(bits=value))
+        for again in (False, True):
+            new = processor.handleInputRows((pack["partition"], pack["block"]), iter([pd.DataFrame({"records": [pack["records"]]})]), None)
+            rows = [row for part in new for batch in _unpacked(iter([pa.RecordBatch.from_pandas(part)])) for row in batch.to_pylist()]
+            assert not (again and rows)
+            found += rows
+    assert sorted(found, key=lambda row: row["offset"]) == records.drop_columns(["block"]).to_pylist()[:-2]
+
+
 def test_log_reads_a_repeated_batch_once(spark, scratch_dir):
     rows = lambda *values: spark.createDataFrame(list(values), "key string, value int")
     path, schema = f"{scratch_dir}/log", rows(("", 0)).schema
