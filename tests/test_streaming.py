@@ -217,7 +217,7 @@ def test_records_reach_their_state_in_packs():
     records = pa.RecordBatch.from_pydict({  # made up; a time or text may be missing
         "partition": pa.array([o % 2 for o in offsets], pa.int32()), "offset": offsets, "micros": [o if o % 7 else None for o in offsets],
         "value": [str(o) if o % 5 else None for o in offsets], "block": [o // BLOCK for o in offsets]})
-    packs = [pack for batch in _packed(iter([records])) for pack in batch.to_pylist()]
+    packs = [pack for batch in _packed(iter([records[:300], records[300:]])) for pack in batch.to_pylist()]
     assert sorted((pack["partition"], pack["block"]) for pack in packs) == [(0, 0), (0, 1), (1, 0), (1, 1)]
     found = []
     for pack in packs:
